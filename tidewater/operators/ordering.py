@@ -112,22 +112,63 @@ def midranks(
     )
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def exact_quantiles(
     df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-    names: Sequence[str] | None = None,
+    names: Sequence[str] | None = None, method: str = "auto",
 ) -> DataFrame:
     """Quantiles interpolated linearly at 0-based position (n - 1)p, per group.
 
-    Values are first collapsed to counts per (group, value), so each group's aggregation
-    buffer holds its distinct values only, and a hot group is pre-aggregated on every
-    map task before the shuffle.
+    Two exact methods, both starting from counts per (group, value):
+
+    * ``counts`` feeds the counts to Spark's ``percentile`` as frequencies; each group's
+      buffer then holds that group's distinct values. Chosen for integral columns, whose
+      distinct values stay few (prices, review counts).
+    * ``ranks`` computes running counts (split into value ranges) and reads the values at
+      the two positions around (n - 1)p, so no group is ever held in one buffer. Chosen
+      for fractional columns, where nearly every value is distinct.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    vc = value_counts(df, value, by, count="__t")
-    agg = vc.groupBy(*by).agg(
-        F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("__t")).alias("__q")
+    by = list(by)
+    if method == "auto":
+        method = "counts" if isinstance(df.schema[value].dataType, _INTEGRAL) else "ranks"
+    if method == "counts":
+        vc = value_counts(df, value, by, count="__t")
+        agg = vc.groupBy(*by).agg(
+            F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("__t"))
+            .alias("__q")
+        )
+        return agg.select(*by, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+    return _quantiles_by_rank(df, value, probs, by, names)
+
+
+def _quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float], by: list[str],
+                       names: list[str]) -> DataFrame:
+    vc = value_counts(df, value, by)
+    cum = running_totals(vc, [value], {"__c": F.col("t")}, by=by)
+    sizes = vc.groupBy(*by).agg(F.sum("t").alias("__n"))
+    joined = cum.join(sizes, on=by, how="inner") if by else attach_row(cum, sizes)
+    pa = F.array(*[F.lit(float(p)) for p in probs])
+    x = joined.select(*by, F.col(value).cast("double").alias("__v"), "__c", "t", "__n",
+                      F.posexplode(pa).alias("__i", "__p"))
+    pos = (F.col("__n") - 1) * F.col("__p")
+    lo, hi = F.floor(pos), F.ceil(pos)
+    start = F.col("__c") - F.col("t")
+    in_lo = (lo >= start) & (lo < F.col("__c"))
+    in_hi = (hi >= start) & (hi < F.col("__c"))
+    picked = x.where(in_lo | in_hi).groupBy(*by, "__i").agg(
+        F.max(F.when(in_lo, F.col("__v"))).alias("__vlo"),
+        F.max(F.when(in_hi, F.col("__v"))).alias("__vhi"),
+        F.first(pos).alias("__pos"),
+    )
+    q = F.col("__vlo") + (F.col("__pos") - F.floor("__pos")) * (F.col("__vhi") - F.col("__vlo"))
+    long = picked.select(*by, "__i", q.alias("__q"))
+    wide = long.groupBy(*by).agg(
+        *[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(n) for i, n in enumerate(names)]
     )
-    return agg.select(*by, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+    return wide
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
@@ -151,11 +192,14 @@ def positions(
     )
     if by:
         return expanded.join(sizes, on=list(by), how="inner")
-    return _attach_total(expanded, sizes)
+    return attach_row(expanded, sizes)
 
 
-def _attach_total(expanded: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Attach the one-row global size ``n`` to every row through a constant join key."""
-    return expanded.withColumn("__k", F.lit(0)).join(
-        F.broadcast(sizes.withColumn("__k", F.lit(0))), on="__k", how="inner"
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row global aggregate to every row of ``df``.
+
+    The single row is broadcast; its size is fixed by construction (a global aggregate).
+    """
+    return df.withColumn("__k", F.lit(0)).join(
+        F.broadcast(one_row.withColumn("__k", F.lit(0))), on="__k", how="inner"
     ).drop("__k")
