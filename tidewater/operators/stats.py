@@ -126,32 +126,37 @@ def _pair_frame(spark: SparkSession, group: str, pairs: Sequence[tuple]) -> Data
     return spark.createDataFrame(rows, schema)
 
 
-def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tuple]) -> DataFrame:
-    """Per pair (a, b): n_a, n_b, the rank sum of a in the pooled pair and the tie term.
+def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tuple],
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Per pair (a, b) and ``by`` key: n_a, n_b, a's rank sum in the pooled pair, tie term.
 
-    Each row of counts per (group, value) is routed to the pairs its group is in; the
-    pooled midranks of each pair come from a running count over its distinct values.
+    Each row of counts per (key, group, value) is routed to the pairs its group is in;
+    the pooled midranks of each pair come from a running count over its distinct values.
     """
+    by = list(by)
     spark = df.sparkSession
-    x = df.select(F.col(group).cast("string").alias(group), F.col(value).cast("double").alias("__x"))
-    vc = value_counts(x.where(F.col(group).isNotNull()), "__x", [group])
+    x = df.select(*by, F.col(group).cast("string").alias(group),
+                  F.col(value).cast("double").alias("__x"))
+    vc = value_counts(x.where(F.col(group).isNotNull()), "__x", by + [group])
     mapping = F.broadcast(_pair_frame(spark, group, pairs))
-    routed = vc.join(mapping, group).groupBy("__pair", "__x").agg(
+    routed = vc.join(mapping, group).groupBy(*by, "__pair", "__x").agg(
         F.sum(F.when(F.col("__role") == "a", F.col("t")).otherwise(0)).alias("__ta"),
         F.sum(F.when(F.col("__role") == "b", F.col("t")).otherwise(0)).alias("__tb"),
     ).withColumn("__tt", F.col("__ta") + F.col("__tb"))
-    cum = running_totals(routed, ["__x"], {"__c": F.col("__tt")}, by=["__pair"])
+    cum = running_totals(routed, ["__x"], {"__c": F.col("__tt")}, by=by + ["__pair"])
     mid = F.col("__c") - (F.col("__tt") - 1) / 2.0
     tt = F.col("__tt").cast("double")
-    sums = cum.groupBy("__pair").agg(
+    sums = cum.groupBy(*by, "__pair").agg(
         F.sum("__ta").cast("long").alias("n_a"), F.sum("__tb").cast("long").alias("n_b"),
         F.sum(F.col("__ta") * mid).alias("rank_sum_a"),
         F.sum(tt * tt * tt - tt).alias("tie_term"),
     )
     labels = spark.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "__pair int, group_a string, group_b string")
-    return F.broadcast(labels).join(sums, "__pair", "left").select(
-        "__pair", "group_a", "group_b",
+    joined = sums.join(F.broadcast(labels), "__pair", "right") if not by else sums.join(
+        F.broadcast(labels), "__pair")
+    return joined.select(
+        *by, "__pair", "group_a", "group_b",
         F.coalesce("n_a", F.lit(0)).alias("n_a"), F.coalesce("n_b", F.lit(0)).alias("n_b"),
         "rank_sum_a", "tie_term")
 
@@ -177,9 +182,10 @@ def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def mann_whitney(df: DataFrame, value: str, group: str, pairs: Sequence[tuple]) -> DataFrame:
+def mann_whitney(df: DataFrame, value: str, group: str, pairs: Sequence[tuple],
+                 by: Sequence[str] = ()) -> DataFrame:
     """Mann-Whitney U for each (a, b) pair of group levels, pooled midranks per pair."""
-    return mann_whitney_from_sums(rank_sums_by_pair(df, value, group, pairs))
+    return mann_whitney_from_sums(rank_sums_by_pair(df, value, group, pairs, by))
 
 
 def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
