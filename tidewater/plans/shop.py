@@ -294,6 +294,66 @@ def purchase_sequence(events: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- batch load
+
+
+SHOP_TABLES = ("catalog", "shop_users", "shop_orders", "order_lines", "shop_events")
+
+
+def event_checks(events: DataFrame) -> DataFrame:
+    """Add the parsed ``__date`` and a ``reason`` that is NULL for valid events."""
+    d = iso_date("event_date")
+    reason = (
+        F.when(F.col("event_date").isNull(), "missing event_date")
+        .when(d.isNull(), "malformed event_date")
+        .when(F.col("event").isNull(), "missing event")
+        .when(~F.col("event").isin(*FUNNEL_STEPS), "unknown event")
+    )
+    return events.withColumn("__date", d).withColumn("reason", reason)
+
+
+def load_shop_tables(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Read the raw shop tables with fixed schemas and write clean tables to ``target_dir``.
+
+    Events get a typed ``event_date``; invalid events (bad date, missing or unknown
+    event) go to ``quarantine_events`` with a reason, and redelivered events are written
+    once. Order lines are written once per distinct row. Orphan keys are kept. Returns a
+    load report with one row per input table. The output depends only on the input, so
+    a rerun into a new folder writes the same tables.
+    """
+    report = []
+    for name in ("catalog", "shop_users", "shop_orders"):
+        df = read_table(spark, source_dir, name)
+        df.write.mode("errorifexists").parquet(f"{target_dir}/{name}")
+        n = spark.read.parquet(f"{target_dir}/{name}").count()
+        report.append((name, n, n, 0))
+    lines = read_table(spark, source_dir, "order_lines")
+    lines.distinct().write.mode("errorifexists").parquet(f"{target_dir}/order_lines")
+    read_n = lines.count()
+    report.append(("order_lines", read_n, spark.read.parquet(f"{target_dir}/order_lines").count(), 0))
+    checked = event_checks(read_table(spark, source_dir, "shop_events"))
+    clean = checked.where(F.col("reason").isNull()).withColumn("event_date", F.col("__date")).drop(
+        "__date", "reason").dropDuplicates(["event_id"])
+    clean.sortWithinPartitions("event_date").write.mode("errorifexists").parquet(f"{target_dir}/shop_events")
+    bad = checked.where(F.col("reason").isNotNull()).drop("__date")
+    bad.write.mode("errorifexists").parquet(f"{target_dir}/quarantine_events")
+    totals = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("q")).first()
+    written = spark.read.parquet(f"{target_dir}/shop_events").count()
+    report.append(("shop_events", totals["n"], written, totals["q"]))
+    return spark.createDataFrame(
+        report, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
+
+
+def load_shop_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the shop tables from ``base_dir`` into a new run folder; return the report."""
+    import uuid
+
+    from tidewater.session import output_root
+
+    target = f"{output_root(spark)}/tidewater/load_shop_tables/{uuid.uuid4().hex}"
+    return load_shop_tables(spark, base_dir, target)
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -515,6 +575,21 @@ SELECT category, purchases,
 FROM c
 """
 
+LOAD_SHOP_TABLES_SQL = f"""
+SELECT 'catalog' AS table_name, count(*) AS rows_read, count(*) AS rows_written,
+       0 AS rows_quarantined FROM catalog
+UNION ALL SELECT 'shop_users', count(*), count(*), 0 FROM shop_users
+UNION ALL SELECT 'shop_orders', count(*), count(*), 0 FROM shop_orders
+UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)), 0
+UNION ALL SELECT 'shop_events', count(*),
+       count(DISTINCT CASE WHEN {_VALID_DATE_SQL} IS NOT NULL
+                            AND event IN ('view', 'cart', 'purchase') THEN event_id END),
+       count(*) FILTER (WHERE {_VALID_DATE_SQL} IS NULL OR event IS NULL
+                        OR event NOT IN ('view', 'cart', 'purchase'))
+FROM shop_events
+"""
+
 SHOP_INTEGRITY_CHECK_SQL = """
 SELECT 'orders_user' AS check_name, count(*) AS child_rows,
        count(*) FILTER (WHERE user_id IS NULL) AS null_keys,
