@@ -36,10 +36,14 @@ def _range_bounds(df: DataFrame, col: str, ranges: int) -> list[float]:
 
 
 def _range_index(col: str, bounds: list[float]) -> Column:
+    """Number of bounds below the value: the index of its range, 0 .. len(bounds)."""
     if not bounds:
         return F.lit(0)
-    arr = ", ".join(repr(b) for b in bounds)
-    return F.expr(f"size(filter(array({arr}), b -> b < CAST(`{col}` AS DOUBLE)))")
+    x = F.col(col).cast("double")
+    idx = F.lit(0)
+    for b in bounds:
+        idx = idx + F.when(x > F.lit(b), 1).otherwise(0)
+    return idx
 
 
 def running_totals(

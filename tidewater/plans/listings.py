@@ -356,12 +356,16 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             k = len(pairs)
             pairs.append((a, b))
             x, y = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
+            both = x.isNotNull() & y.isNotNull()
             aggs += [F.regr_sxy(y, x).alias(f"__sxy{k}"), F.regr_sxx(y, x).alias(f"__sxx{k}"),
-                     F.regr_syy(y, x).alias(f"__syy{k}"), F.regr_count(y, x).alias(f"__n{k}")]
+                     F.regr_syy(y, x).alias(f"__syy{k}"), F.regr_count(y, x).alias(f"__n{k}"),
+                     (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"__vx{k}"),
+                     (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"__vy{k}")]
     sums = df.agg(*aggs)
     structs = []
     for k, (a, b) in enumerate(pairs):
-        r = F.when((F.col(f"__n{k}") >= 2) & (F.col(f"__sxx{k}") > 0) & (F.col(f"__syy{k}") > 0),
+        r = F.when((F.col(f"__n{k}") >= 2) & F.col(f"__vx{k}") & F.col(f"__vy{k}")
+                   & (F.col(f"__sxx{k}") > 0) & (F.col(f"__syy{k}") > 0),
                    F.col(f"__sxy{k}") / F.sqrt(F.col(f"__sxx{k}") * F.col(f"__syy{k}")))
         r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
