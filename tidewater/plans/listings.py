@@ -367,7 +367,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         r = F.when((F.col(f"__n{k}") >= 2) & F.col(f"__vx{k}") & F.col(f"__vy{k}")
                    & (F.col(f"__sxx{k}") > 0) & (F.col(f"__syy{k}") > 0),
                    F.col(f"__sxy{k}") / F.sqrt(F.col(f"__sxx{k}") * F.col(f"__syy{k}")))
-        r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+        r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
         if a != b:
             structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
