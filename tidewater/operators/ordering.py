@@ -2,8 +2,8 @@
 
 A window with no ``partitionBy`` sorts the whole input in a single task. The running
 totals here avoid that: rows are cut into value ranges whose bounds come from an
-approximate quantile sketch (a fixed number of bounds, the only thing brought to the
-driver), each range is summed on its own, the range totals are turned into offsets
+approximate quantile sketch (a fixed number of bounds in a one-row aggregate that is
+broadcast to the rows), each range is summed on its own, the range totals are turned into offsets
 over a table of (group, range) rows, and the per-row running sum is finished by a
 window partitioned by (group, range). Equal order values always fall into the same
 range, so ties are never split across ranges.
@@ -25,24 +25,21 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
 
-def _range_bounds(df: DataFrame, col: str, ranges: int) -> list[float]:
-    """Approximate quantile bounds of ``col``: ``ranges - 1`` values, ascending, distinct."""
-    if ranges <= 1:
-        return []
+def _range_bounds(df: DataFrame, col: str, ranges: int) -> DataFrame:
+    """One-row frame: approximate quantile bounds of ``col`` as an array ``__bounds``."""
     probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 1000).alias("b")).first()
-    bounds = row["b"] if row is not None and row["b"] is not None else []
-    return sorted({float(b) for b in bounds if b is not None})
+    return df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 1000).alias("__bounds"))
 
 
-def _range_index(col: str, bounds: list[float]) -> Column:
-    """Number of bounds below the value: the index of its range, 0 .. len(bounds)."""
-    if not bounds:
-        return F.lit(0)
+def _range_index(col: str, ranges: int) -> Column:
+    """Number of bounds below the value: the index of its range, 0 .. ranges - 1.
+
+    Equal values always get the same index, so ties never straddle two ranges.
+    """
     x = F.col(col).cast("double")
     idx = F.lit(0)
-    for b in bounds:
-        idx = idx + F.when(x > F.lit(b), 1).otherwise(0)
+    for i in range(1, ranges):
+        idx = idx + F.when(x > F.element_at(F.col("__bounds"), i), 1).otherwise(0)
     return idx
 
 
@@ -71,10 +68,10 @@ def running_totals(
     for name, expr in sums.items():
         parts = parts.withColumn(f"__w_{name}", expr)
     if isinstance(first_type, _NUMERIC) and ranges > 1:
-        bounds = _range_bounds(df.select(order[0]), order[0], ranges)
+        parts = attach_row(parts, _range_bounds(df, order[0], ranges))
+        parts = parts.withColumn("__range", _range_index(order[0], ranges)).drop("__bounds")
     else:
-        bounds = []
-    parts = parts.withColumn("__range", _range_index(order[0], bounds))
+        parts = parts.withColumn("__range", F.lit(0))
     keys = by + ["__range"]
     totals = parts.groupBy(*keys).agg(*[F.sum(f"__w_{n}").alias(f"__t_{n}") for n in sums])
     before = Window.partitionBy(*by).orderBy("__range").rowsBetween(

@@ -67,18 +67,17 @@ def sales_funnel(events: DataFrame) -> DataFrame:
 
 
 def funnel_by_product(events: DataFrame) -> DataFrame:
-    """The funnel per ``product_id`` (NULL is a group), most buyers first.
+    """The funnel per ``product_id`` (NULL is a group).
 
     Every product seen in the log appears, with zero counts when none of its events is
-    a funnel step.
+    a funnel step. Rows are unordered: sort by ``purchase`` descending to rank by buyers
+    (a global sort of all products is left to the reader of the result).
     """
     flags = _step_flags(events, ["product_id"])
     totals = flags.groupBy("product_id").agg(
         *[F.sum(f"__{c}").alias(c) for c in _FUNNEL_COLS]
     )
-    return _funnel_rates(totals, ["product_id"]).orderBy(
-        F.desc("purchase"), F.asc_nulls_last("product_id")
-    )
+    return _funnel_rates(totals, ["product_id"])
 
 
 def shop_overview(users: DataFrame, orders: DataFrame, lines: DataFrame,
@@ -228,7 +227,7 @@ def daily_sales(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("__total").cast("decimal(22,2)").alias("total_price"),
         round_money(F.try_divide(F.col("__total"), F.col("__priced"))).alias("avg_price"),
         F.col("purchases").cast("long"),
-    ).orderBy(F.asc_nulls_last("event_date"))
+    )
 
 
 def popular_categories(events: DataFrame, catalog: DataFrame) -> DataFrame:
