@@ -21,7 +21,7 @@ from tidewater.operators.distributions import grouped_histogram, qq_normal
 from tidewater.operators.logit import fit_logits
 from tidewater.operators.ordering import exact_quantiles, running_totals, value_counts
 from tidewater.plans.listings import describe_columns, write_table
-from tidewater.session import output_root
+from tidewater.session import cut_lineage, output_root
 from tidewater.sources import SCHEMAS, read_table
 
 PROFILE_COLUMNS = ["clnt_tenure_yr", "clnt_tenure_mnth", "clnt_age", "gendr", "num_accts", "bal",
@@ -292,9 +292,13 @@ def client_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return client_conversion(log, arms)
 
 
-def _cohort_job(fn):
+def _cohort_job(fn, reuse: bool = False):
+    """Job over the cohort of ``base_dir``; with ``reuse`` the cohort is materialised once
+    because the job runs several passes over it."""
+
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(_cohort(spark, base_dir))
+        cohort = _cohort(spark, base_dir)
+        return fn(cut_lineage(cohort) if reuse else cohort)
 
     run.__name__ = f"{fn.__name__}_job"
     run.__doc__ = fn.__doc__
@@ -306,13 +310,13 @@ def experiment_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 arm_shares_job = _cohort_job(arm_shares)
-cohort_describe_job = _cohort_job(cohort_describe)
+cohort_describe_job = _cohort_job(cohort_describe, reuse=True)
 balance_qq_by_arm_job = _cohort_job(balance_qq_by_arm)
-covariate_balance_job = _cohort_job(covariate_balance)
-gender_by_arm_job = _cohort_job(gender_by_arm)
-covariate_histograms_job = _cohort_job(covariate_histograms)
-aa_test_job = _cohort_job(aa_test)
-aa_repeated_job = _cohort_job(aa_repeated)
-ab_report_job = _cohort_job(ab_report)
+covariate_balance_job = _cohort_job(covariate_balance, reuse=True)
+gender_by_arm_job = _cohort_job(gender_by_arm, reuse=True)
+covariate_histograms_job = _cohort_job(covariate_histograms, reuse=True)
+aa_test_job = _cohort_job(aa_test, reuse=True)
+aa_repeated_job = _cohort_job(aa_repeated, reuse=True)
+ab_report_job = _cohort_job(ab_report, reuse=True)
 logit_adjusted_job = _cohort_job(logit_adjusted)
 interaction_scan_job = _cohort_job(interaction_scan)

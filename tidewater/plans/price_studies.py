@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import box_stats, kde_1d, kde_2d, qq_normal, violin_stats
 from tidewater.plans.listings import _clean, density_segments, host_size_segments
+from tidewater.session import cut_lineage
 
 STUDY_COLUMNS = ["test", "group_a", "group_b", "statistic", "dof", "p_value", "effect"]
 DEFAULT_FOCUS = "Westmoor"
@@ -269,9 +270,17 @@ def study_host_scale(cleaned: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 
-def _job(fn):
+def _job(fn, reuse: bool = False):
+    """Job over the cleaned listings of ``base_dir``.
+
+    With ``reuse`` the cleaned listings are materialised once (checkpointed to the shared
+    folder when one is configured, cached otherwise), because the job runs several tests
+    over them and each would otherwise repeat the scan and de-duplication.
+    """
+
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(_clean(spark, base_dir))
+        cleaned = _clean(spark, base_dir)
+        return fn(cut_lineage(cleaned) if reuse else cleaned)
 
     run.__name__ = f"{fn.__name__}_job"
     run.__doc__ = fn.__doc__
@@ -281,18 +290,18 @@ def _job(fn):
 price_box_stats_job = _job(price_box_stats)
 price_qq_normal_job = _job(price_qq_normal)
 price_density_curve_job = _job(price_density_curve)
-price_violin_stats_job = _job(price_violin_stats)
+price_violin_stats_job = _job(price_violin_stats, reuse=True)
 location_density_map_job = _job(location_density_map)
 approx_price_quantiles_job = _job(approx_price_quantiles)
-price_normality_screen_job = _job(price_normality_screen)
-price_levene_job = _job(price_levene)
-price_mann_whitney_job = _job(price_mann_whitney)
-price_kruskal_job = _job(price_kruskal)
-pairwise_price_tests_job = _job(pairwise_price_tests)
-price_welch_ttest_job = _job(price_welch_ttest)
+price_normality_screen_job = _job(price_normality_screen, reuse=True)
+price_levene_job = _job(price_levene, reuse=True)
+price_mann_whitney_job = _job(price_mann_whitney, reuse=True)
+price_kruskal_job = _job(price_kruskal, reuse=True)
+pairwise_price_tests_job = _job(pairwise_price_tests, reuse=True)
+price_welch_ttest_job = _job(price_welch_ttest, reuse=True)
 price_effect_sizes_job = _job(price_effect_sizes)
-study_location_job = _job(study_location)
-study_room_type_job = _job(study_room_type)
-study_popularity_job = _job(study_popularity)
-study_density_job = _job(study_density)
-study_host_scale_job = _job(study_host_scale)
+study_location_job = _job(study_location, reuse=True)
+study_room_type_job = _job(study_room_type, reuse=True)
+study_popularity_job = _job(study_popularity, reuse=True)
+study_density_job = _job(study_density, reuse=True)
+study_host_scale_job = _job(study_host_scale, reuse=True)

@@ -415,21 +415,28 @@ def purchase_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_sequence(_t(spark, base_dir, "shop_events"))
 
 
-def approx_product_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per product and funnel step (HyperLogLog++ sketches).
-
-    Each sketch has a fixed size, so memory per product does not grow with the log.
+def approx_product_reach(events: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct users per product and funnel step, exact for small groups.
+
+    Every (product, step) first gets a HyperLogLog++ sketch of fixed size, so memory per
+    group does not grow with the log. Sketches are poor at a handful of users (two users
+    can share a register, turning 3 into 2), so groups estimated below ``exact_below``
+    are recounted exactly from their own events: that work is bounded by
+    ``exact_below`` users per group, and a hot product never takes this path.
     """
-    steps = events.where(F.col("product_id").isNotNull() & F.col("event").isin(*FUNNEL_STEPS))
-
-    def est(step: str) -> Column:
-        return F.approx_count_distinct(F.when(F.col("event") == step, F.col("user_id")), rsd)
-
-    return steps.groupBy("product_id").agg(
-        est("view").cast("long").alias("view_users"),
-        est("cart").cast("long").alias("cart_users"),
-        est("purchase").cast("long").alias("purchase_users"),
-    )
+    steps = events.where(F.col("product_id").isNotNull() & F.col("event").isin(*FUNNEL_STEPS)).select(
+        "product_id", "event", "user_id")
+    sketch = steps.groupBy("product_id", "event").agg(
+        F.approx_count_distinct("user_id", rsd).alias("__est"))
+    small = sketch.where(F.col("__est") < exact_below).select("product_id", "event")
+    exact = steps.join(small, ["product_id", "event"], "left_semi").groupBy("product_id", "event").agg(
+        F.count_distinct("user_id").alias("__exact"))
+    counts = sketch.join(exact, ["product_id", "event"], "left").select(
+        "product_id", "event", F.coalesce("__exact", "__est").alias("__n"))
+    return counts.groupBy("product_id").agg(*[
+        F.coalesce(F.max(F.when(F.col("event") == s, F.col("__n"))), F.lit(0)).cast("long").alias(c)
+        for s, c in zip(FUNNEL_STEPS, ("view_users", "cart_users", "purchase_users"))
+    ])
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
