@@ -62,14 +62,22 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir`` (one Parquet dataset per table)."""
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under ``base_dir`` (one dataset per table)."""
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV exports are read with a header row and
+    double-quoted fields (quoted commas and apostrophes in names survive). Records that
+    span lines need ``multiLine``, which stops Spark from splitting files, so it is not
+    the default.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
+    if fmt == "csv":
+        return reader.options(header=True, escape='"').csv(table_path(base_dir, name, "csv"))
     return reader.parquet(table_path(base_dir, name))
