@@ -81,3 +81,18 @@ def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     r = {(x.col_a, x.col_b): x.r for x in L.correlation_matrix(df, ["a", "b"]).collect()}
     assert r[("a", "b")] is None and r[("a", "a")] == 1.0
+
+
+def test_dashboard_slice_filters_and_empty_slice(spark):
+    import tempfile
+
+    from tidewater.plans import dashboard as D
+
+    raw = _listings(spark, [(1, 80, 1, 1), (2, 90, 3, 1), (3, 100, 5, 1)])
+    cleaned = L.clean_listings(raw)
+    k = D.dashboard_slice(spark, cleaned, tempfile.mkdtemp(prefix="tidewater-dash-") + "/s",
+                          room_types=["Private room"]).first()
+    assert (k.listings, k.hosts, k.neighbourhoods, k.avg_reviews) == (3, 3, 1, 3.0)
+    e = D.dashboard_slice(spark, cleaned, tempfile.mkdtemp(prefix="tidewater-dash-") + "/s",
+                          room_types=["Shared room"]).first()
+    assert (e.listings, e.hosts, e.neighbourhoods, e.avg_reviews) == (0, 0, 0, None)

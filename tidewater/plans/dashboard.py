@@ -106,10 +106,9 @@ def monthly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_activity(_clean(spark, base_dir))
 
 
-def dashboard_slice_job(spark: SparkSession, base_dir: str,
-                        room_types: Sequence[str] = ("Entire home/apt", "Private room"),
+def dashboard_slice_job(spark: SparkSession, base_dir: str, room_types: Sequence[str] = (),
                         districts: Sequence[str] = ()) -> DataFrame:
-    """Refresh the dashboard for whole homes and private rooms in every district."""
+    """Refresh the dashboard tables for a slice (empty lists: every room type and district)."""
     folder = f"{output_root(spark)}/tidewater/dashboard_slice/{uuid.uuid4().hex}"
     return dashboard_slice(spark, _clean(spark, base_dir), folder, room_types, districts)
 
@@ -152,5 +151,5 @@ WITH {CLEANED_CTE_SQL}
 SELECT count(*) AS listings, count(DISTINCT host_id) AS hosts,
        count(DISTINCT (neighbourhood_group, neighbourhood)) AS neighbourhoods,
        avg(number_of_reviews) AS avg_reviews
-FROM cleaned WHERE room_type IN ('Entire home/apt', 'Private room')
+FROM cleaned
 """
