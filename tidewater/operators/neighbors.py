@@ -67,19 +67,14 @@ class _Index:
         d = _pairwise(q, self.pivots)
         return d, np.argsort(d, axis=1, kind="stable")
 
-    def home_cells(self, order_row: np.ndarray, k: int, extra: int = 0) -> list[int]:
-        """Nearest cells until they hold k points, then ``extra`` more non-empty cells."""
-        out, total, more = [], 0, 0
-        for c in order_row:
-            if self.counts[c] == 0:
-                continue
-            if total >= k:
-                if more >= extra:
-                    break
-                more += 1
-            out.append(int(c))
-            total += self.counts[c]
-        return out
+    def home_mask(self, order: np.ndarray, k: int) -> np.ndarray:
+        """Per query row, the cells visited first: nearest non-empty cells until >= k points."""
+        sorted_counts = self.counts[order]
+        before = np.cumsum(sorted_counts, axis=1) - sorted_counts
+        take_sorted = (before < k) & (sorted_counts > 0)
+        mask = np.zeros_like(take_sorted)
+        np.put_along_axis(mask, order, take_sorted, axis=1)
+        return mask
 
 
 def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index, DataFrame]:
@@ -112,7 +107,7 @@ def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index,
     return _Index(pivots, counts, radii, block), cells
 
 
-def _route(queries: DataFrame, index: _Index, k: int, mode: str, extra: int = 0) -> DataFrame:
+def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
     """(query_id, features, cell) rows: home cells, or cells the bound cannot rule out."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,23 +115,20 @@ def _route(queries: DataFrame, index: _Index, k: int, mode: str, extra: int = 0)
             if pdf.empty:
                 continue
             d, order = index.order(_stack(pdf["features"]))
-            qid, feats, cell = [], [], []
-            for i in range(len(pdf)):
-                home = index.home_cells(order[i], k, extra)
-                if mode == "home":
-                    chosen = home
-                else:
-                    theta = pdf["theta"].iloc[i]
-                    slack = theta * (1 + 1e-9) + 1e-12
-                    skip = set(home)
-                    chosen = [c for c in np.nonzero(
-                        (d[i] - index.radii <= slack) & (index.counts > 0))[0] if c not in skip]
-                for c in chosen:
-                    qid.append(pdf["query_id"].iloc[i])
-                    feats.append(pdf["features"].iloc[i])
-                    cell.append(int(c))
-            if qid:
-                yield pd.DataFrame({"query_id": qid, "features": feats, "cell": np.asarray(cell, "int32")})
+            home = index.home_mask(order, k)
+            if mode == "home":
+                chosen = home
+            else:
+                theta = pdf["theta"].to_numpy(dtype="float64")
+                slack = theta * (1 + 1e-9) + 1e-12
+                chosen = (d - index.radii[None, :] <= slack[:, None]) & (index.counts[None, :] > 0) & ~home
+            rows, cells = np.nonzero(chosen)
+            if rows.size:
+                yield pd.DataFrame({
+                    "query_id": pdf["query_id"].to_numpy()[rows],
+                    "features": pdf["features"].to_numpy()[rows],
+                    "cell": cells.astype("int32"),
+                })
 
     return queries.mapInPandas(route, "query_id long, features array<double>, cell int")
 
@@ -165,25 +157,25 @@ def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, bloc
                                  "neighbor_id": pd.Series([], dtype="int64"),
                                  "distance": pd.Series([], dtype="float64"),
                                  "label": pd.Series([], dtype="object")})
+        tdf = tdf.sort_values("point_id", kind="stable")
         t = _stack(tdf["features"])
         tid = tdf["point_id"].to_numpy()
         tlab = tdf["label"].to_numpy()
         q = _stack(qdf["features"])
         qid = qdf["query_id"].to_numpy()
         kk = min(k, len(tid))
-        out_q, out_n, out_d, out_l = [], [], [], []
+        parts = []
         for s in range(0, len(qid), 64):
             d = _pairwise(q[s:s + 64], t)
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            for i in range(d.shape[0]):
-                idx = np.nonzero(d[i] <= kth[i])[0]
-                idx = idx[np.lexsort((tid[idx], d[i, idx]))][:kk]
-                out_q.extend([qid[s + i]] * len(idx))
-                out_n.extend(tid[idx])
-                out_d.extend(d[i, idx])
-                out_l.extend(tlab[idx])
-        return pd.DataFrame({"query_id": np.asarray(out_q, "int64"), "neighbor_id": np.asarray(out_n, "int64"),
-                             "distance": np.asarray(out_d, "float64"), "label": out_l})
+            # Training rows are in id order, so a stable sort breaks distance ties by id.
+            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
+            parts.append(pd.DataFrame({
+                "query_id": np.repeat(qid[s:s + 64], kk),
+                "neighbor_id": tid[idx].ravel(),
+                "distance": np.take_along_axis(d, idx, axis=1).ravel(),
+                "label": tlab[idx].ravel(),
+            }))
+        return pd.concat(parts, ignore_index=True)
 
     return train_side.groupBy("cell", "tb", "qb").cogroup(
         query_side.groupBy("cell", "tb", "qb")).applyInPandas(topk, _CAND_SCHEMA)
