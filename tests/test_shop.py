@@ -25,6 +25,9 @@ CASES = [
     ("popular_categories", shop.popular_categories_job, shop.POPULAR_CATEGORIES_SQL),
     ("shop_integrity_check", shop.shop_integrity_check_job, shop.SHOP_INTEGRITY_CHECK_SQL),
     ("purchase_sequence", shop.purchase_sequence_job, shop.PURCHASE_SEQUENCE_SQL),
+    ("funnel_by_category", shop.funnel_by_category_job, shop.FUNNEL_BY_CATEGORY_SQL),
+    ("monthly_order_value", shop.monthly_order_value_job, shop.MONTHLY_ORDER_VALUE_SQL),
+    ("load_shop_tables", shop.load_shop_tables_job, shop.LOAD_SHOP_TABLES_SQL),
 ]
 
 

@@ -293,6 +293,54 @@ def purchase_sequence(events: DataFrame) -> DataFrame:
     )
 
 
+def funnel_by_category(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The funnel per catalogue category over events of catalogue products.
+
+    Events are joined to the (small) catalogue first, then reduced to one row per
+    (category, user) with step flags, exactly as the per-product funnel.
+    """
+    cat = catalog.select("product_id", "category")
+    flags = _step_flags(events.join(cat, "product_id"), ["category"])
+    totals = flags.groupBy("category").agg(*[F.sum(f"__{c}").alias(c) for c in _FUNNEL_COLS])
+    return _funnel_rates(totals, ["category"])
+
+
+def monthly_order_value(orders: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month of order date: orders, distinct order lines, revenue and mean order value.
+
+    Lines count once per distinct row; revenue sums catalogue price times quantity over
+    lines with a quantity and a priced catalogue product. Orders without such a line still
+    count as orders (value 0 is not assumed: they add nothing to revenue and are left out
+    of the mean).
+    """
+    d = lines.distinct()
+    priced = d.where(F.col("quantity").isNotNull()).join(
+        catalog.select("product_id", "price").where(F.col("price").isNotNull()), "product_id")
+    per_order_value = priced.groupBy("order_id").agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("__value"))
+    per_order_lines = d.groupBy("order_id").agg(F.count(F.lit(1)).alias("__lines"))
+    o = orders.select("order_id", F.trunc("order_date", "month").alias("month"))
+    j = o.join(per_order_lines, "order_id", "left").join(per_order_value, "order_id", "left")
+    out = j.groupBy("month").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.coalesce(F.sum("__lines"), F.lit(0)).cast("long").alias("order_lines"),
+        F.sum("__value").cast("decimal(38,2)").alias("revenue"),
+        F.count("__value").alias("__valued"),
+    )
+    return out.select("month", "orders", "order_lines", "revenue",
+                      round_money(F.try_divide(F.col("revenue"), F.col("__valued")), 38)
+                      .alias("avg_order_value"))
+
+
+def funnel_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return funnel_by_category(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
+
+
+def monthly_order_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_order_value(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
+                               _t(spark, base_dir, "catalog"))
+
+
 # ---------------------------------------------------------------- batch load
 
 
@@ -596,6 +644,34 @@ UNION ALL SELECT 'shop_events', count(*),
 FROM shop_events
 """
 
+FUNNEL_BY_CATEGORY_SQL = """
+WITH c AS (
+  SELECT k.category,
+         count(DISTINCT CASE WHEN e.event = 'view' THEN e.user_id END) AS views,
+         count(DISTINCT CASE WHEN e.event = 'cart' THEN e.user_id END) AS carts,
+         count(DISTINCT CASE WHEN e.event = 'purchase' THEN e.user_id END) AS purchase
+  FROM shop_events e JOIN catalog k ON k.product_id = e.product_id GROUP BY k.category)
+SELECT category, views, carts, purchase,
+       CAST(100 * carts // nullif(views, 0) AS BIGINT) AS cart_conver,
+       CAST(100 * purchase // nullif(carts, 0) AS BIGINT) AS purchase_conver,
+       CAST(100 * purchase // nullif(views, 0) AS BIGINT) AS total_conver
+FROM c
+"""
+
+MONTHLY_ORDER_VALUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+v AS (SELECT d.order_id, sum(c.price * d.quantity) AS value FROM d
+      JOIN catalog c ON c.product_id = d.product_id
+      WHERE d.quantity IS NOT NULL AND c.price IS NOT NULL GROUP BY d.order_id),
+l AS (SELECT order_id, count(*) AS n FROM d GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, count(*) AS orders,
+       coalesce(sum(l.n), 0) AS order_lines, CAST(sum(v.value) AS DECIMAL(38,2)) AS revenue,
+       CAST((2 * CAST(sum(v.value) * 100 AS HUGEINT) + count(v.value))
+            // nullif(2 * count(v.value), 0) / 100.0 AS DECIMAL(38,2)) AS avg_order_value
+FROM shop_orders o LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN v ON v.order_id = o.order_id
+GROUP BY 1
+"""
+
 SHOP_INTEGRITY_CHECK_SQL = """
 SELECT 'orders_user' AS check_name, count(*) AS child_rows,
        count(*) FILTER (WHERE user_id IS NULL) AS null_keys,
