@@ -149,26 +149,24 @@ def _finish(terms, b, h, ll, n, sy, converged, it, note) -> LogitFit:
 
 def _newton_sums(design: DataFrame, beta: dict[str, np.ndarray], width: int,
                  active: set[str]) -> dict[str, tuple]:
-    eta = None
-    for m in active:
-        lin = None
-        for i in range(width):
-            term = F.col("x")[i] * F.lit(float(beta[m][i]))
-            lin = term if lin is None else lin + term
-        eta = F.when(F.col("model") == m, lin) if eta is None else eta.when(F.col("model") == m, lin)
-    rows = design.where(F.col("model").isin(*active)).withColumn("__eta", eta)
-    p = 1.0 / (1.0 + F.exp(-F.col("__eta")))
-    rows = rows.withColumn("__p", p).withColumn("__w", F.col("__p") * (1 - F.col("__p")))
+    """One pass: per model, information matrix, score, log-likelihood, n and sum of y."""
+    branches = []
+    for m in sorted(active):
+        lin = " + ".join(f"x[{i}] * {float(beta[m][i])!r}" for i in range(width))
+        branches.append(f"WHEN model = '{m}' THEN {lin}")
+    eta = "CASE " + " ".join(branches) + " END"
+    rows = design.where(F.col("model").isin(*active)).withColumn("__eta", F.expr(eta))
+    rows = rows.withColumn("__p", F.expr("1.0 / (1.0 + exp(-__eta))")).withColumn(
+        "__w", F.expr("__p * (1 - __p)"))
     # log(1 + exp(eta)) written to stay finite for large |eta|.
-    softplus = F.greatest(F.col("__eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("__eta"))))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"),
-            F.sum(F.col("y") * F.col("__eta") - softplus).alias("ll")]
+    aggs = ["count(1) AS n", "sum(y) AS sy",
+            "sum(y * __eta - (greatest(__eta, 0.0) + log1p(exp(-abs(__eta))))) AS ll"]
     for i in range(width):
-        aggs.append(F.sum((F.col("y") - F.col("__p")) * F.col("x")[i]).alias(f"g{i}"))
+        aggs.append(f"sum((y - __p) * x[{i}]) AS g{i}")
         for j in range(i, width):
-            aggs.append(F.sum(F.col("__w") * F.col("x")[i] * F.col("x")[j]).alias(f"h{i}_{j}"))
+            aggs.append(f"sum(__w * x[{i}] * x[{j}]) AS h{i}_{j}")
     out = {}
-    for r in rows.groupBy("model").agg(*aggs).collect():
+    for r in rows.groupBy("model").agg(*[F.expr(a) for a in aggs]).collect():
         h = np.zeros((width, width))
         g = np.zeros(width)
         for i in range(width):

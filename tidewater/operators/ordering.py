@@ -34,13 +34,13 @@ def _range_bounds(df: DataFrame, col: str, ranges: int) -> DataFrame:
 def _range_index(col: str, ranges: int) -> Column:
     """Number of bounds below the value: the index of its range, 0 .. ranges - 1.
 
-    Equal values always get the same index, so ties never straddle two ranges.
+    Equal values always get the same index, so ties never straddle two ranges. Written
+    as one SQL expression so the plan is built in a single call.
     """
-    x = F.col(col).cast("double")
-    idx = F.lit(0)
-    for i in range(1, ranges):
-        idx = idx + F.when(x > F.element_at(F.col("__bounds"), i), 1).otherwise(0)
-    return idx
+    x = f"CAST(`{col}` AS DOUBLE)"
+    terms = " + ".join(
+        f"CASE WHEN {x} > element_at(__bounds, {i}) THEN 1 ELSE 0 END" for i in range(1, ranges))
+    return F.expr(terms)
 
 
 def running_totals(

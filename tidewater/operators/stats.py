@@ -40,31 +40,26 @@ def levels(df: DataFrame, col: str) -> list:
 # ---------------------------------------------------------------- normality
 
 
-def _dagostino(n: Column, g1: Column, g2: Column) -> tuple[Column, Column]:
-    """D'Agostino-Pearson K^2 and p from n, population skewness and excess kurtosis."""
-    nd = n.cast("double")
-    y = g1 * F.sqrt((nd + 1) * (nd + 3) / (6.0 * (nd - 2)))
-    beta2 = (3.0 * (nd * nd + 27 * nd - 70) * (nd + 1) * (nd + 3)
-             / ((nd - 2) * (nd + 5) * (nd + 7) * (nd + 9)))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = 1.0 / F.sqrt(0.5 * F.ln(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    zs = delta * F.asinh(y / alpha)
-    b2 = g2 + 3.0
-    e = 3.0 * (nd - 1) / (nd + 1)
-    varb2 = 24.0 * nd * (nd - 2) * (nd - 3) / ((nd + 1) * (nd + 1) * (nd + 3) * (nd + 5))
-    x = (b2 - e) / F.sqrt(varb2)
-    sb1 = (6.0 * (nd * nd - 5 * nd + 2) / ((nd + 7) * (nd + 9))
-           * F.sqrt(6.0 * (nd + 3) * (nd + 5) / (nd * (nd - 2) * (nd - 3))))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
-    term1 = 1 - 2.0 / (9 * a)
-    denom = 1 + x * F.sqrt(2.0 / (a - 4))
-    term2 = F.signum(denom) * F.when(denom != 0, F.cbrt((1 - 2.0 / a) / F.abs(denom)))
-    zk = (term1 - term2) / F.sqrt(2.0 / (9 * a))
-    k2 = zs * zs + zk * zk
-    ok = (n >= 8) & g1.isNotNull() & g2.isNotNull() & ~F.isnan(g1) & ~F.isnan(g2)
-    k2 = F.when(ok, k2)
-    return k2, F.exp(-k2 / 2.0)
+def _k2_expr(n: str, g1: str, g2: str) -> str:
+    """SQL for the D'Agostino-Pearson K^2 statistic from n, population skewness and
+    excess kurtosis (the skewness and kurtosis z-scores, squared and summed)."""
+    nd = f"CAST({n} AS DOUBLE)"
+    y = f"({g1} * sqrt(({nd} + 1) * ({nd} + 3) / (6.0 * ({nd} - 2))))"
+    beta2 = (f"(3.0 * ({nd} * {nd} + 27 * {nd} - 70) * ({nd} + 1) * ({nd} + 3) "
+             f"/ (({nd} - 2) * ({nd} + 5) * ({nd} + 7) * ({nd} + 9)))")
+    w2 = f"(sqrt(2.0 * ({beta2} - 1)) - 1)"
+    zs = f"((1.0 / sqrt(0.5 * ln({w2}))) * asinh({y} / sqrt(2.0 / ({w2} - 1))))"
+    e = f"(3.0 * ({nd} - 1) / ({nd} + 1))"
+    varb2 = f"(24.0 * {nd} * ({nd} - 2) * ({nd} - 3) / (({nd} + 1) * ({nd} + 1) * ({nd} + 3) * ({nd} + 5)))"
+    x = f"((({g2}) + 3.0 - {e}) / sqrt({varb2}))"
+    sb1 = (f"(6.0 * ({nd} * {nd} - 5 * {nd} + 2) / (({nd} + 7) * ({nd} + 9)) "
+           f"* sqrt(6.0 * ({nd} + 3) * ({nd} + 5) / ({nd} * ({nd} - 2) * ({nd} - 3))))")
+    a = f"(6.0 + 8.0 / {sb1} * (2.0 / {sb1} + sqrt(1 + 4.0 / ({sb1} * {sb1}))))"
+    denom = f"(1 + {x} * sqrt(2.0 / ({a} - 4)))"
+    term2 = f"(signum({denom}) * CASE WHEN {denom} != 0 THEN cbrt((1 - 2.0 / {a}) / abs({denom})) END)"
+    zk = f"((1 - 2.0 / (9 * {a}) - {term2}) / sqrt(2.0 / (9 * {a})))"
+    ok = f"({n} >= 8 AND {g1} IS NOT NULL AND {g2} IS NOT NULL AND NOT isnan({g1}) AND NOT isnan({g2}))"
+    return f"CASE WHEN {ok} THEN {zs} * {zs} + {zk} * {zk} END"
 
 
 def normality(df: DataFrame, value: Column | str, by: Sequence[str] = (),
@@ -76,8 +71,9 @@ def normality(df: DataFrame, value: Column | str, by: Sequence[str] = (),
     v = F.col(value) if isinstance(value, str) else value
     m = df.groupBy(*by).agg(
         F.count(v).alias(f"{prefix}n"), F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2"))
-    k2, p = _dagostino(F.col(f"{prefix}n"), F.col("__g1"), F.col("__g2"))
-    return m.select(*by, f"{prefix}n", k2.alias(f"{prefix}k2"), p.alias(f"{prefix}p"))
+    k2 = F.expr(_k2_expr(f"`{prefix}n`", "__g1", "__g2"))
+    out = m.select(*by, f"{prefix}n", k2.alias(f"{prefix}k2"))
+    return out.withColumn(f"{prefix}p", F.exp(-F.col(f"{prefix}k2") / 2.0))
 
 
 # ---------------------------------------------------------------- variance
@@ -163,22 +159,22 @@ def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tup
 
 def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
     """U, both p-values, common-language effect and rank-biserial correlation."""
-    na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
-    n = na + nb
-    u = F.col("rank_sum_a") - na * (na + 1) / 2.0
-    prod = na * nb
-    sigma = F.sqrt(prod / 12.0 * ((n + 1) - F.col("tie_term") / (n * (n - 1))))
-    ok = (na > 0) & (nb > 0) & (sigma > 0)
-    z_g = F.when(ok, (F.col("u") - prod / 2.0 - 0.5) / sigma)
-    z_2 = F.when(ok, (F.greatest(F.col("u"), prod - F.col("u")) - prod / 2.0 - 0.5) / sigma)
-    out = sums.withColumn("u", F.when((na > 0) & (nb > 0), u))
-    out = out.withColumn("__zg", z_g).withColumn("__z2", z_2)
+    na, nb = "CAST(n_a AS DOUBLE)", "CAST(n_b AS DOUBLE)"
+    n = f"({na} + {nb})"
+    prod = f"({na} * {nb})"
+    sigma = f"sqrt({prod} / 12.0 * (({n} + 1) - tie_term / ({n} * ({n} - 1))))"
+    ok = f"({na} > 0 AND {nb} > 0 AND {sigma} > 0)"
+    out = sums.withColumn("u", F.expr(
+        f"CASE WHEN {na} > 0 AND {nb} > 0 THEN rank_sum_a - {na} * ({na} + 1) / 2.0 END"))
+    out = out.withColumn("__zg", F.expr(f"CASE WHEN {ok} THEN (u - {prod} / 2.0 - 0.5) / {sigma} END"))
+    out = out.withColumn("__z2", F.expr(
+        f"CASE WHEN {ok} THEN (greatest(u, {prod} - u) - {prod} / 2.0 - 0.5) / {sigma} END"))
+    out = out.withColumn("cles", F.expr(f"u / {prod}")).withColumn("rbc", F.expr(f"2.0 * u / {prod} - 1.0"))
     return out.select(
         *[c for c in sums.columns if c not in ("rank_sum_a", "tie_term")], "u",
         norm_sf_col("__zg").alias("p_greater"),
         F.least(F.lit(1.0), 2.0 * norm_sf_col("__z2")).alias("p_two_sided"),
-        (F.col("u") / prod).alias("cles"),
-        (2.0 * F.col("u") / prod - 1.0).alias("rbc"),
+        "cles", "rbc",
     )
 
 
