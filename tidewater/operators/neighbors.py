@@ -257,5 +257,6 @@ def adaptive_knn(train: DataFrame, queries: DataFrame, base_k: int = 3, max_k: i
 
 
 def fixed_knn(train: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Baseline classifier: unweighted majority of the ``k`` nearest training points."""
     nb = knn_join(train, queries, k)
     return majority_vote(nb, k).select(F.col("query_id").alias("point_id"), "prediction")

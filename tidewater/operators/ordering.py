@@ -173,6 +173,7 @@ def _quantiles_by_rank(df: DataFrame, value: str, probs: Sequence[float], by: li
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
+    """Median per group, interpolated between the two middle values."""
     return exact_quantiles(df, value, [0.5], by, [name])
 
 

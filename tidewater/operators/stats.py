@@ -216,6 +216,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def group_moments(df: DataFrame, value: Column | str, group: str) -> DataFrame:
+    """Count, mean and sample variance of ``value`` per level of ``group``."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     return df.where(F.col(group).isNotNull()).groupBy(group).agg(
         F.count(v).alias("__n"), F.avg(v).alias("__m"), F.var_samp(v).alias("__v"))
@@ -343,6 +344,7 @@ def proportions_ztest(df: DataFrame, outcome: str, group: str, a: str, b: str,
 
 
 def wilson_interval(successes: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:
+    """Lower and upper Wilson score bounds of a proportion (95% by default)."""
     p = successes / n
     z2 = z * z
     centre = p + z2 / (2 * n)

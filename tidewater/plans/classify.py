@@ -90,16 +90,19 @@ def _points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def knn_join_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the knn join job."""
     train, queries, _ = split_points(_points(spark, base_dir))
     return N.knn_join(train, queries, k)
 
 
 def approx_knn_join_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the approx knn join job."""
     train, queries, _ = split_points(_points(spark, base_dir))
     return N.knn_join(train, queries, k, exact=False)
 
 
 def local_density_k_job(spark: SparkSession, base_dir: str, base_k: int = 3, max_k: int = 20) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the local density k job."""
     train, queries, _ = split_points(_points(spark, base_dir))
     return N.local_density(N.knn_join(train, queries, max_k), base_k, max_k)
 
@@ -113,11 +116,13 @@ def adaptive_knn_predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fixed_knn_predict_job(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the fixed knn predict job."""
     train, queries, _ = split_points(_points(spark, base_dir))
     return N.fixed_knn(train, queries, k)
 
 
 def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`holdout_split` on the tables under ``base_dir``."""
     train, _, _ = split_points(_points(spark, base_dir))
     return holdout_split(train)
 
@@ -133,6 +138,7 @@ def _holdout_predictions(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
 
 
 def classification_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the classification metrics job."""
     part_train, test = _holdout_predictions(spark, base_dir)
     pred = N.adaptive_knn(part_train, test.select("point_id", "features")).join(
         test.select("point_id", "label"), "point_id")
@@ -140,6 +146,7 @@ def classification_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_classifiers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the tables under ``base_dir`` and run the compare classifiers job."""
     part_train, test = _holdout_predictions(spark, base_dir)
     q = test.select("point_id", "features")
     truth = test.select("point_id", "label", "density_group")

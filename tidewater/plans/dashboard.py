@@ -91,18 +91,22 @@ def dashboard_slice(spark: SparkSession, cleaned: DataFrame, target_dir: str,
 
 
 def dashboard_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`dashboard_kpis` on the tables under ``base_dir``."""
     return dashboard_kpis(_clean(spark, base_dir))
 
 
 def top_hosts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`top_hosts` on the tables under ``base_dir``."""
     return top_hosts(_clean(spark, base_dir))
 
 
 def price_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_breakdown` on the tables under ``base_dir``."""
     return price_breakdown(_clean(spark, base_dir))
 
 
 def monthly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`monthly_activity` on the tables under ``base_dir``."""
     return monthly_activity(_clean(spark, base_dir))
 
 

@@ -84,16 +84,19 @@ def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arm_shares(cohort: DataFrame) -> DataFrame:
+    """Clients per arm and each arm's share of the cohort."""
     counts = cohort.groupBy("variation").agg(F.count(F.lit(1)).cast("long").alias("clients"))
     total = cohort.agg(F.count(F.lit(1))).scalar()
     return counts.select("variation", "clients", (F.col("clients") / total).alias("share"))
 
 
 def cohort_describe(cohort: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of each covariate per arm."""
     return describe_columns(cohort, COVARIATES, key="covariate", by=["variation"])
 
 
 def balance_qq_by_arm(cohort: DataFrame) -> DataFrame:
+    """Normal Q-Q points of client balance per arm, to judge normality before testing."""
     return qq_normal(cohort.where(F.col("bal").isNotNull()), "bal", ["variation"], ordered="ordered_bal")
 
 
@@ -134,6 +137,7 @@ def gender_by_arm(cohort: DataFrame) -> DataFrame:
 
 
 def covariate_histograms(cohort: DataFrame, bins: int = 30) -> DataFrame:
+    """Per covariate, both arms' histograms on shared equal-width bins (counts, densities)."""
     long = _long_covariates(cohort, BALANCE_COVARIATES, ["variation"])
     h = grouped_histogram(long, "covariate", "variation", "value", bins)
     return h.select("covariate", "variation", "bin", "bin_lo", "bin_hi",
@@ -189,6 +193,7 @@ def aa_tests(cohort: DataFrame, seeds: Sequence[int] | int, control: str = "Cont
 
 
 def aa_test(cohort: DataFrame, seed: int = 1) -> DataFrame:
+    """One A/A split of the control arm: gender, six covariates and conversion tested."""
     return aa_tests(cohort, [seed]).select("metric", "statistic", "p_value")
 
 
@@ -288,6 +293,7 @@ def experiment_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`client_conversion` on the tables under ``base_dir``."""
     log, arms, _ = _inputs(spark, base_dir)
     return client_conversion(log, arms)
 
@@ -306,6 +312,7 @@ def _cohort_job(fn, reuse: bool = False):
 
 
 def experiment_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`experiment_cohort` on the tables under ``base_dir``."""
     return _cohort(spark, base_dir)
 
 

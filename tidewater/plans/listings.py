@@ -145,6 +145,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str], key: str = "column_name
 
 
 def listings_describe(raw: DataFrame) -> DataFrame:
+    """Summary statistics of the numeric columns of the cleaned listings."""
     return describe_columns(clean_listings(raw), NUMERIC_COLUMNS)
 
 
@@ -227,6 +228,7 @@ def star_schema_checks(cleaned: DataFrame, fact: DataFrame, hosts: DataFrame,
 
 
 def neighbourhood_counts(cleaned: DataFrame) -> DataFrame:
+    """Cleaned listings per (district, neighbourhood)."""
     return cleaned.groupBy(*LOCALITY).agg(F.count(F.lit(1)).alias("neighbourhood_listings"))
 
 
@@ -375,6 +377,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def listings_correlation(cleaned: DataFrame) -> DataFrame:
+    """Pearson correlations between price, stay, review and availability measures."""
     return correlation_matrix(cleaned, CORRELATION_COLUMNS)
 
 
@@ -438,6 +441,7 @@ def clean_listings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listings_missing_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`listings_missing_audit` on the tables under ``base_dir``."""
     return listings_missing_audit(_raw(spark, base_dir))
 
 
@@ -457,74 +461,92 @@ def listings_star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listings_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`listings_profile` on the tables under ``base_dir``."""
     return listings_profile(_raw(spark, base_dir))
 
 
 def listings_describe_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`listings_describe` on the tables under ``base_dir``."""
     return listings_describe(_raw(spark, base_dir))
 
 
 def price_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_quantiles` on the tables under ``base_dir``."""
     return price_quantiles(_raw(spark, base_dir))
 
 
 def frequent_neighbourhoods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`frequent_neighbourhoods` on the tables under ``base_dir``."""
     return frequent_neighbourhoods(_clean(spark, base_dir))
 
 
 def neighbourhood_price_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`neighbourhood_price_extremes` on the tables under ``base_dir``."""
     return neighbourhood_price_extremes(_clean(spark, base_dir))
 
 
 def price_tiers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_tiers` on the tables under ``base_dir``."""
     return price_tiers(_clean(spark, base_dir))
 
 
 def tier_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`tier_summary` on the tables under ``base_dir``."""
     return tier_summary(_clean(spark, base_dir))
 
 
 def density_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`density_segments` on the tables under ``base_dir``."""
     return density_segments(_clean(spark, base_dir))
 
 
 def host_size_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`host_size_segments` on the tables under ``base_dir``."""
     return host_size_segments(_clean(spark, base_dir))
 
 
 def rolling_reviews_by_price_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`rolling_reviews_by_price` on the tables under ``base_dir``."""
     return rolling_reviews_by_price(_clean(spark, base_dir))
 
 
 def price_zscores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_zscores` on the tables under ``base_dir``."""
     return price_zscores(_clean(spark, base_dir))
 
 
 def price_midranks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_midranks` on the tables under ``base_dir``."""
     return price_midranks(_clean(spark, base_dir))
 
 
 def listings_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`listings_correlation` on the tables under ``base_dir``."""
     return listings_correlation(_clean(spark, base_dir))
 
 
 def encoded_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`encoded_correlation` on the tables under ``base_dir``."""
     return encoded_correlation(_clean(spark, base_dir))
 
 
 def room_type_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`room_type_distribution` on the tables under ``base_dir``."""
     return room_type_distribution(_clean(spark, base_dir))
 
 
 def neighbourhood_size_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`neighbourhood_size_histogram` on the tables under ``base_dir``."""
     return neighbourhood_size_histogram(_clean(spark, base_dir))
 
 
 def price_quartile_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_quartile_table` on the tables under ``base_dir``."""
     return price_quartile_table(_clean(spark, base_dir))
 
 
 def price_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`price_histogram` on the tables under ``base_dir``."""
     return price_histogram(_clean(spark, base_dir))
 
 

@@ -59,24 +59,29 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def price_box_stats(cleaned: DataFrame) -> DataFrame:
+    """Box-plot numbers of price per district."""
     return box_stats(cleaned, "price", ["neighbourhood_group"])
 
 
 def price_qq_normal(cleaned: DataFrame) -> DataFrame:
+    """Normal Q-Q points of price per district with the fitted reference line."""
     return qq_normal(cleaned, "price", ["neighbourhood_group"], ordered="ordered_price")
 
 
 def price_density_curve(cleaned: DataFrame) -> DataFrame:
+    """Kernel density of log price per host-size group (200 points over the data range)."""
     seg = host_size_segments(cleaned).where(F.col("price") > 0)
     return kde_1d(seg, F.ln(F.col("price")), "host_size", grid=200, cut=0.0)
 
 
 def price_violin_stats(cleaned: DataFrame) -> DataFrame:
+    """Violin numbers of log price per host-size group: density plus box statistics."""
     seg = host_size_segments(cleaned).where(F.col("price") > 0)
     return violin_stats(seg, F.ln(F.col("price")), "host_size", grid=100, cut=2.0)
 
 
 def location_density_map(cleaned: DataFrame, grid: int = 200) -> DataFrame:
+    """Density surface of listing locations on a ``grid`` x ``grid`` lattice."""
     return kde_2d(cleaned, "longitude", "latitude", grid=grid, bw_adjust=0.5, cut=3.0)
 
 
@@ -111,6 +116,7 @@ def price_normality_screen(cleaned: DataFrame, alpha: float = 0.05) -> DataFrame
 
 
 def price_levene(cleaned: DataFrame) -> DataFrame:
+    """Levene tests of equal price variance across districts and across room types."""
     parts = [S.levene(cleaned, "price", f).select(F.lit(f).alias("factor"), "*")
              for f in ("neighbourhood_group", "room_type")]
     return parts[0].unionByName(parts[1])
@@ -121,6 +127,7 @@ def _ordered_pairs(values: Sequence[str]) -> list[tuple[str, str]]:
 
 
 def price_mann_whitney(cleaned: DataFrame) -> DataFrame:
+    """Mann-Whitney comparison of price for every ordered pair of room types."""
     pairs = _ordered_pairs(S.levels(cleaned, "room_type"))
     mw = S.mann_whitney(cleaned, "price", "room_type", pairs)
     return mw.select("group_a", "group_b", F.col("n_a").cast("long"), F.col("n_b").cast("long"),
@@ -128,6 +135,7 @@ def price_mann_whitney(cleaned: DataFrame) -> DataFrame:
 
 
 def price_kruskal(cleaned: DataFrame) -> DataFrame:
+    """Kruskal-Wallis tests of price across districts and across host-size groups."""
     by_district = S.kruskal_wallis(cleaned, "price", "neighbourhood_group")
     by_host = S.kruskal_wallis(host_size_segments(cleaned), "price", "host_size")
     return by_district.select(F.lit("neighbourhood_group").alias("factor"), "*").unionByName(
@@ -160,10 +168,12 @@ def pairwise_tests(df: DataFrame, value: str, group: str, alternative: str = "gr
 
 def pairwise_price_tests(cleaned: DataFrame, alternative: str = "greater",
                          focus: str = DEFAULT_FOCUS) -> DataFrame:
+    """Corrected Mann-Whitney tests of price for each pair of districts, focus first."""
     return pairwise_tests(cleaned, "price", "neighbourhood_group", alternative, focus)
 
 
 def price_welch_ttest(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
+    """Welch t-tests of raw and logged price, dense against sparse neighbourhoods."""
     seg = density_segments(cleaned, log_cut)
     raw = S.welch_ttest(seg, F.col("price").cast("double"), "density", "high", "low")
     log = S.welch_ttest(seg.where(F.col("price") > 0), _log_price(), "density", "high", "low")
@@ -172,6 +182,7 @@ def price_welch_ttest(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
 
 
 def price_effect_sizes(cleaned: DataFrame) -> DataFrame:
+    """Cohen's d and Hedges' g of price for every ordered pair of room types."""
     pairs = _ordered_pairs(S.levels(cleaned, "room_type"))
     return S.effect_sizes(cleaned, "price", "room_type", pairs).select(
         "group_a", "group_b", "cohen_d", "hedges_g")

@@ -333,10 +333,12 @@ def monthly_order_value(orders: DataFrame, lines: DataFrame, catalog: DataFrame)
 
 
 def funnel_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`funnel_by_category` on the tables under ``base_dir``."""
     return funnel_by_category(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
 
 
 def monthly_order_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`monthly_order_value` on the tables under ``base_dir``."""
     return monthly_order_value(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "order_lines"),
                                _t(spark, base_dir, "catalog"))
 
@@ -405,61 +407,75 @@ def load_shop_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`sales_funnel` on the tables under ``base_dir``."""
     return sales_funnel(_t(spark, base_dir, "shop_events"))
 
 
 def funnel_by_product_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`funnel_by_product` on the tables under ``base_dir``."""
     return funnel_by_product(_t(spark, base_dir, "shop_events"))
 
 
 def shop_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`shop_overview` on the tables under ``base_dir``."""
     return shop_overview(*(_t(spark, base_dir, n) for n in
                            ("shop_users", "shop_orders", "order_lines", "catalog")))
 
 
 def category_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`category_income` on the tables under ``base_dir``."""
     return category_income(_t(spark, base_dir, "catalog"), _t(spark, base_dir, "order_lines"))
 
 
 def top_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`top_buyers` on the tables under ``base_dir``."""
     return top_buyers(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
 
 
 def first_repeat_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`first_repeat_orders` on the tables under ``base_dir``."""
     return first_repeat_orders(_t(spark, base_dir, "shop_users"), _t(spark, base_dir, "shop_events"))
 
 
 def repeat_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`repeat_rate` on the tables under ``base_dir``."""
     return repeat_rate(_t(spark, base_dir, "shop_users"), _t(spark, base_dir, "shop_events"))
 
 
 def top_purchased_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`top_purchased` on the tables under ``base_dir``."""
     return top_purchased(_t(spark, base_dir, "shop_events"))
 
 
 def top_viewed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`top_viewed` on the tables under ``base_dir``."""
     return top_viewed(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
 
 
 def active_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`active_days` on the tables under ``base_dir``."""
     return active_days(_t(spark, base_dir, "shop_events"))
 
 
 def daily_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`daily_sales` on the tables under ``base_dir``."""
     return daily_sales(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
 
 
 def popular_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`popular_categories` on the tables under ``base_dir``."""
     return popular_categories(_t(spark, base_dir, "shop_events"), _t(spark, base_dir, "catalog"))
 
 
 def shop_integrity_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`shop_integrity_check` on the tables under ``base_dir``."""
     return shop_integrity_check(*(_t(spark, base_dir, n) for n in
                                   ("shop_users", "shop_orders", "order_lines", "catalog",
                                    "shop_events")))
 
 
 def purchase_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`purchase_sequence` on the tables under ``base_dir``."""
     return purchase_sequence(_t(spark, base_dir, "shop_events"))
 
 
@@ -498,10 +514,12 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def approx_product_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`approx_product_reach` on the tables under ``base_dir``."""
     return approx_product_reach(_t(spark, base_dir, "shop_events"))
 
 
 def approx_daily_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run :func:`approx_daily_active_users` on the tables under ``base_dir``."""
     return approx_daily_active_users(_t(spark, base_dir, "shop_events"))
 
 

@@ -11,8 +11,9 @@ current: a stateful de-duplication of (day, step, user) feeds a stateful count p
 in update mode, and every micro-batch appends its changed days, tagged with the batch
 id, to an updates table. The current funnel is the latest update of each day.
 
-Redelivered copies are identical rows, and "however late" rules out a watermark that
-would drop late first copies, so de-duplication state is keyed by event id and kept;
+Redelivered copies are identical rows and a first copy may arrive arbitrarily late, so a
+watermark (which would drop late first copies) is not used: de-duplication state is
+keyed by event id and kept;
 it is partitioned across the shuffle partitions and persisted with the checkpoint
 (a RocksDB state store suits very large key counts).
 """
@@ -82,6 +83,7 @@ def ingest_events(spark: SparkSession, source_dir: str, target_dir: str, file_gl
 
 
 def clean_events_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The clean events written so far under ``target_dir``."""
     schema = ("event_id bigint, user_id bigint, product_id bigint, event string, event_date date, "
               "event_time timestamp_ntz, received_at timestamp_ntz")
     return spark.read.schema(schema).parquet(f"{target_dir}/events")
