@@ -281,7 +281,8 @@ def purchase_sequence(events: DataFrame) -> DataFrame:
     """
     buys = purchases(events).select(
         "event_id", "user_id", "event_time", "event_date",
-        F.unix_micros(F.col("event_time").cast("timestamp")).alias("__ts"),
+        # Microseconds since the epoch read off the wall-clock value, with no time zone.
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)").alias("__ts"),
     )
     numbered = running_totals(
         buys, ["__ts", "event_id"], {}, by=["user_id"], row_number="purchase_no"
