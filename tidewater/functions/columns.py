@@ -43,3 +43,16 @@ def md5_bucket(seed: str | int | Column, key: str | Column) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     hexed = F.substring(F.md5(F.concat(s.cast("string"), F.lit(":"), k.cast("string"))), 1, 8)
     return F.conv(hexed, 16, 10).cast("long")
+
+
+def hash_split(seed: str | int | Column, key: str | Column, labels: list[str]) -> Column:
+    """Label chosen by ``md5_bucket(seed, key) mod len(labels)``: independent, equally likely.
+
+    With two labels the first goes to keys whose hash is even. The assignment depends
+    only on the seed and the key, never on row order or partitioning.
+    """
+    idx = md5_bucket(seed, key) % len(labels)
+    out = F.lit(labels[-1])
+    for i in range(len(labels) - 2, -1, -1):
+        out = F.when(idx == i, F.lit(labels[i])).otherwise(out)
+    return out

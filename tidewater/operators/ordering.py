@@ -205,3 +205,14 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("__k", F.lit(0)).join(
         F.broadcast(one_row.withColumn("__k", F.lit(0))), on="__k", how="inner"
     ).drop("__k")
+
+
+def surrogate_keys(df: DataFrame, cols: Sequence[str], order_col: str, key: str = "key") -> DataFrame:
+    """Distinct ``cols`` tuples numbered 0, 1, 2, ... by the smallest ``order_col`` of each.
+
+    NULL is a value of its own. The numbering depends on the data only, not on how rows
+    are stored, and is a running count split into ranges (no single-task sort).
+    """
+    firsts = df.groupBy(*cols).agg(F.min(order_col).alias("__first"))
+    numbered = running_totals(firsts, ["__first"], {}, row_number="__rn")
+    return numbered.select((F.col("__rn") - 1).cast("long").alias(key), *cols)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import md5_bucket
+from tidewater.functions.columns import hash_split
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import grouped_histogram, qq_normal
 from tidewater.operators.logit import fit_logits
@@ -164,8 +164,7 @@ def aa_tests(cohort: DataFrame, seeds: Sequence[int] | int, control: str = "Cont
 
     def with_rounds(df: DataFrame) -> DataFrame:
         out = df.withColumn("round", F.explode(F.sequence(F.lit(lo), F.lit(hi)))).where(seed_filter)
-        half = F.when(md5_bucket(F.col("round"), F.col("client_id")) % 2 == 0, "AA_1").otherwise("AA_2")
-        return out.withColumn("half", half)
+        return out.withColumn("half", hash_split(F.col("round"), F.col("client_id"), ["AA_1", "AA_2"]))
 
     # Numeric covariates: midranks once per (covariate, value), then rank sums per round.
     long = _long_covariates(ctrl, BALANCE_COVARIATES, ["client_id"]).where(F.col("value").isNotNull())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import strict_iso_date
 from tidewater.operators.distributions import histogram
-from tidewater.operators.ordering import exact_quantiles, midranks, running_totals
+from tidewater.operators.ordering import exact_quantiles, midranks, running_totals, surrogate_keys
 from tidewater.session import output_root
 from tidewater.sources import read_table
 
@@ -168,9 +168,7 @@ def locality_dimension(cleaned: DataFrame) -> DataFrame:
     The numbering is a running count over the pairs, split into id ranges, so it does
     not depend on storage order and never sorts all pairs in one task.
     """
-    pairs = cleaned.groupBy(*LOCALITY).agg(F.min("id").alias("__first"))
-    numbered = running_totals(pairs, ["__first"], {}, row_number="__rn")
-    return numbered.select((F.col("__rn") - 1).cast("long").alias("neigh_id"), *LOCALITY)
+    return surrogate_keys(cleaned, LOCALITY, "id", key="neigh_id")
 
 
 def hosts_dimension(cleaned: DataFrame) -> DataFrame:
