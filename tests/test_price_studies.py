@@ -123,3 +123,19 @@ def test_host_scale_study_uses_bonferroni(cleaned):
     sizes = set(pw.group_a) | set(pw.group_b)
     assert len(pw) == len(sizes) * (len(sizes) - 1) // 2
     assert got[got.test == "kruskal"].iloc[0].dof == len(sizes) - 1
+
+
+def test_location_density_matches_exact_sum(spark, small_dir):
+    got = P.location_density_map_job(spark, small_dir).toPandas().sort_values(["ix", "iy"])
+    pts = L._clean(spark, small_dir).select("longitude", "latitude").toPandas().to_numpy()
+    n = len(pts)
+    cov = np.cov(pts.T) * (0.5 * n ** (-1 / 6)) ** 2
+    inv = np.linalg.inv(cov)
+    g = np.stack([got.lon.to_numpy(), got.lat.to_numpy()], 1)
+    exact = np.zeros(len(g))
+    for s in range(0, len(g), 4000):
+        d = g[s:s + 4000, None, :] - pts[None, :, :]
+        exact[s:s + 4000] = np.exp(-0.5 * np.einsum("ijk,kl,ijl->ij", d, inv, d)).sum(1)
+    exact /= n * 2 * math.pi * math.sqrt(np.linalg.det(cov))
+    assert len(got) == 200 * 200
+    assert np.abs(got.density.to_numpy() - exact).max() <= 0.005 * exact.max()
