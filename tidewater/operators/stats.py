@@ -68,12 +68,25 @@ def normality(df: DataFrame, value: Column | str, by: Sequence[str] = (),
 
     Skewness and kurtosis are scale-invariant, so the values are not standardised first.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    m = df.groupBy(*by).agg(
-        F.count(v).alias(f"{prefix}n"), F.skewness(v).alias("__g1"), F.kurtosis(v).alias("__g2"))
-    k2 = F.expr(_k2_expr(f"`{prefix}n`", "__g1", "__g2"))
-    out = m.select(*by, f"{prefix}n", k2.alias(f"{prefix}k2"))
-    return out.withColumn(f"{prefix}p", F.exp(-F.col(f"{prefix}k2") / 2.0))
+    return normality_many(df, {prefix: F.col(value) if isinstance(value, str) else value}, by)
+
+
+def normality_many(df: DataFrame, values: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Several normality tests per group in one aggregation.
+
+    ``values`` maps a column-name prefix to the value tested; the result has
+    ``<prefix>n``, ``<prefix>k2`` and ``<prefix>p`` for each.
+    """
+    aggs = []
+    for prefix, v in values.items():
+        aggs += [F.count(v).alias(f"{prefix}n"), F.skewness(v).alias(f"__g1{prefix}"),
+                 F.kurtosis(v).alias(f"__g2{prefix}")]
+    m = df.groupBy(*by).agg(*aggs)
+    cols = []
+    for prefix in values:
+        k2 = F.expr(_k2_expr(f"`{prefix}n`", f"`__g1{prefix}`", f"`__g2{prefix}`"))
+        cols += [F.col(f"{prefix}n"), k2.alias(f"{prefix}k2"), F.exp(-k2 / 2.0).alias(f"{prefix}p")]
+    return m.select(*by, *cols)
 
 
 # ---------------------------------------------------------------- variance

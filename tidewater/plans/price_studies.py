@@ -104,9 +104,8 @@ def approx_price_quantiles(cleaned: DataFrame, probs: Sequence[float] = (0.25, 0
 
 def price_normality_screen(cleaned: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Per district: K^2 tests of raw and logged price and whether either looks normal."""
-    raw = S.normality(cleaned, F.col("price").cast("double"), ["neighbourhood_group"], prefix="r_")
-    log = S.normality(cleaned, _log_price(), ["neighbourhood_group"], prefix="l_")
-    j = raw.join(log, "neighbourhood_group")
+    j = S.normality_many(cleaned, {"r_": F.col("price").cast("double"), "l_": _log_price()},
+                         ["neighbourhood_group"])
     looks = F.when(F.col("r_p").isNull() & F.col("l_p").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.col("r_p") > alpha, F.lit(False)) | F.coalesce(F.col("l_p") > alpha, F.lit(False)))
     return j.select("neighbourhood_group", F.col("r_n").cast("long").alias("n"),
@@ -194,16 +193,16 @@ def price_effect_sizes(cleaned: DataFrame) -> DataFrame:
 def _normality_rows(df: DataFrame, group: str,
                     tests: Sequence[str] = ("normality_raw", "normality_log"),
                     groups: Sequence[str] | None = None) -> list[DataFrame]:
-    """K^2 rows per group; with ``groups`` given, absent groups get rows of NULLs."""
-    out = []
-    for test in tests:
-        value = _log_price() if test == "normality_log" else F.col("price").cast("double")
-        nt = S.normality(df, value, [group])
-        if groups is not None:
-            names = df.sparkSession.createDataFrame([(g,) for g in groups], f"`{group}` string")
-            nt = names.join(nt, group, "left")
-        out.append(_row(nt, test, F.col(group), None, F.col("k2"), None, F.col("p")))
-    return out
+    """K^2 rows per group (one aggregation for all tests); with ``groups`` given, absent
+    groups get rows of NULLs."""
+    values = {f"t{i}_": (_log_price() if test == "normality_log" else F.col("price").cast("double"))
+              for i, test in enumerate(tests)}
+    nt = S.normality_many(df, values, [group])
+    if groups is not None:
+        names = df.sparkSession.createDataFrame([(g,) for g in groups], f"`{group}` string")
+        nt = names.join(nt, group, "left")
+    return [_row(nt, test, F.col(group), None, F.col(f"t{i}_k2"), None, F.col(f"t{i}_p"))
+            for i, test in enumerate(tests)]
 
 
 def _levene_two(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
