@@ -159,3 +159,53 @@ def compare_classifiers_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "model", "density_group", "test_points", "accuracy",
         F.col("precision").alias("macro_precision"), F.col("recall").alias("macro_recall"),
         F.col("f1").alias("macro_f1"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Brute-force statements of the same results (every query against every training point),
+# used only as an independent check on small tables.
+
+POINTS_CTE_SQL = """
+v AS (SELECT * FROM feature_points
+      WHERE features IS NOT NULL AND len(features) = 20
+        AND len(list_filter(features, lambda x: x IS NULL)) = 0),
+t AS (SELECT point_id, features, label FROM v WHERE label IS NOT NULL),
+q AS (SELECT point_id, features FROM v WHERE label IS NULL),
+d AS (SELECT q.point_id AS query_id, t.point_id AS neighbor_id,
+             list_distance(q.features, t.features) AS distance, t.label
+      FROM q CROSS JOIN t),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank
+      FROM d)
+"""
+
+KNN_JOIN_SQL = f"""
+WITH {POINTS_CTE_SQL}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance, label FROM r WHERE rank <= 20
+"""
+
+LOCAL_DENSITY_K_SQL = f"""
+WITH {POINTS_CTE_SQL},
+s AS (SELECT query_id, avg(CASE WHEN rank <= 3 THEN 1.0 / (distance + 1e-5) END) AS density,
+             count(*) AS found
+      FROM r WHERE rank <= 20 GROUP BY query_id)
+SELECT query_id, density,
+       CAST(least(greatest(floor(3 * (1 + ln(1 + 1.0 / (density + 1e-5)))), 3), 20, found) AS INTEGER)
+         AS adaptive_k
+FROM s
+"""
+
+FIXED_KNN_PREDICT_SQL = f"""
+WITH {POINTS_CTE_SQL},
+c AS (SELECT query_id, label, count(*) AS n FROM r WHERE rank <= 5 GROUP BY ALL),
+w AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY n DESC, label) AS o FROM c)
+SELECT query_id AS point_id, label AS prediction FROM w WHERE o = 1
+"""
+
+HOLDOUT_SPLIT_SQL = """
+WITH v AS (SELECT point_id FROM feature_points
+           WHERE features IS NOT NULL AND len(features) = 20
+             AND len(list_filter(features, lambda x: x IS NULL)) = 0 AND label IS NOT NULL),
+h AS (SELECT point_id, ('0x' || substr(md5('42:' || point_id), 1, 8))::BIGINT AS h FROM v),
+o AS (SELECT point_id, row_number() OVER (ORDER BY h, point_id) AS rn, count(*) OVER () AS n FROM h)
+SELECT point_id, CASE WHEN rn <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS role FROM o
+"""

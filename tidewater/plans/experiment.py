@@ -326,3 +326,71 @@ aa_repeated_job = _cohort_job(aa_repeated, reuse=True)
 ab_report_job = _cohort_job(ab_report, reuse=True)
 logit_adjusted_job = _cohort_job(logit_adjusted)
 interaction_scan_job = _cohort_job(interaction_scan)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of the same results over the raw tables, used by the tests.
+
+COHORT_CTE_SQL = """
+conv AS (
+  SELECT w.client_id, a.variation, bool_or(w.process_step = 'confirm') AS converted
+  FROM web_log w JOIN experiment_arms a ON a.client_id = w.client_id
+  WHERE a.variation IS NOT NULL GROUP BY w.client_id, a.variation),
+cohort AS (
+  SELECT c.client_id, c.variation, c.converted, p.clnt_age, p.gendr, p.clnt_tenure_yr,
+         p.num_accts, p.bal, p.calls_6_mnth, p.logons_6_mnth
+  FROM conv c JOIN client_profiles p ON p.client_id = c.client_id
+  WHERE p.clnt_age IS NOT NULL AND p.gendr IS DISTINCT FROM 'X')
+"""
+
+EXPERIMENT_LOG_SQL = """
+SELECT DISTINCT w.client_id, w.visitor_id, w.visit_id, w.process_step, w.date_time, a.variation,
+       p.clnt_tenure_yr, p.clnt_tenure_mnth, p.clnt_age, p.gendr, p.num_accts, p.bal,
+       p.calls_6_mnth, p.logons_6_mnth
+FROM web_log w LEFT JOIN experiment_arms a ON a.client_id = w.client_id
+LEFT JOIN client_profiles p ON p.client_id = w.client_id
+"""
+
+CLIENT_CONVERSION_SQL = f"WITH {COHORT_CTE_SQL} SELECT client_id, variation, converted FROM conv"
+
+EXPERIMENT_COHORT_SQL = f"WITH {COHORT_CTE_SQL} SELECT * FROM cohort"
+
+ARM_SHARES_SQL = f"""
+WITH {COHORT_CTE_SQL}
+SELECT variation, count(*) AS clients, count(*) / sum(count(*)) OVER () AS share
+FROM cohort GROUP BY variation
+"""
+
+GENDER_BY_ARM_SQL = f"""
+WITH {COHORT_CTE_SQL},
+cells AS (SELECT variation, gendr, count(*) AS n FROM cohort GROUP BY ALL),
+arms AS (SELECT variation, count(*) AS total FROM cohort GROUP BY variation),
+genders AS (SELECT DISTINCT gendr FROM cohort)
+SELECT a.variation, g.gendr, coalesce(c.n, 0) AS clients, coalesce(c.n, 0) / a.total AS share
+FROM arms a CROSS JOIN genders g
+LEFT JOIN cells c ON c.variation = a.variation AND c.gendr IS NOT DISTINCT FROM g.gendr
+"""
+
+COHORT_DESCRIBE_SQL = f"WITH {COHORT_CTE_SQL}" + "\nUNION ALL\n".join(
+    f"SELECT variation, '{c}' AS covariate, count({c}) AS count, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, min({c}) AS min, quantile_cont({c}, 0.25) AS p25, "
+    f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max "
+    f"FROM cohort GROUP BY variation"
+    for c in COVARIATES
+)
+
+COVARIATE_HISTOGRAMS_SQL = f"WITH {COHORT_CTE_SQL}" + "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH x AS (SELECT variation, CAST({c} AS DOUBLE) AS v FROM cohort WHERE {c} IS NOT NULL),
+  b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+               CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x),
+  k AS (SELECT variation, least(CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER), 29) AS bin,
+               count(*) AS n FROM x, b GROUP BY ALL),
+  s AS (SELECT variation, count(*) AS total FROM x GROUP BY variation)
+  SELECT '{c}' AS covariate, s.variation, CAST(g.bin AS INTEGER) AS bin,
+         lo + g.bin * (hi - lo) / 30 AS bin_lo, lo + (g.bin + 1) * (hi - lo) / 30 AS bin_hi,
+         coalesce(k.n, 0) AS clients, coalesce(k.n, 0) / (s.total * (hi - lo) / 30) AS density
+  FROM s CROSS JOIN (SELECT range AS bin FROM range(30)) g CROSS JOIN b
+  LEFT JOIN k ON k.variation = s.variation AND k.bin = g.bin)"""
+    for c in BALANCE_COVARIATES
+)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import box_stats, kde_1d, kde_2d, qq_normal, violin_stats
-from tidewater.plans.listings import _clean, density_segments, host_size_segments
+from tidewater.plans.listings import CLEANED_CTE_SQL, _clean, density_segments, host_size_segments
 from tidewater.session import cut_lineage
 
 STUDY_COLUMNS = ["test", "group_a", "group_b", "statistic", "dof", "p_value", "effect"]
@@ -315,3 +315,30 @@ study_room_type_job = _job(study_room_type, reuse=True)
 study_popularity_job = _job(study_popularity, reuse=True)
 study_density_job = _job(study_density, reuse=True)
 study_host_scale_job = _job(study_host_scale, reuse=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PRICE_BOX_STATS_SQL = f"""
+WITH {CLEANED_CTE_SQL},
+q AS (SELECT neighbourhood_group, count(*) AS n, quantile_cont(price, 0.25) AS q1,
+             quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+      FROM cleaned GROUP BY 1)
+SELECT q.neighbourhood_group, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(CASE WHEN c.price >= q.q1 - 1.5 * (q.q3 - q.q1) THEN c.price END) AS lower_whisker,
+       max(CASE WHEN c.price <= q.q3 + 1.5 * (q.q3 - q.q1) THEN c.price END) AS upper_whisker,
+       count(*) FILTER (WHERE c.price < q.q1 - 1.5 * (q.q3 - q.q1)) AS outliers_low,
+       count(*) FILTER (WHERE c.price > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers_high
+FROM cleaned c JOIN q USING (neighbourhood_group)
+GROUP BY q.neighbourhood_group, q.n, q.q1, q.median, q.q3
+"""
+
+PRICE_EFFECT_SIZES_SQL = f"""
+WITH {CLEANED_CTE_SQL},
+m AS (SELECT room_type, count(*) AS n, avg(price) AS mean, var_samp(price) AS v
+      FROM cleaned GROUP BY room_type),
+p AS (SELECT a.room_type AS group_a, b.room_type AS group_b, a.n + b.n AS nn,
+             (a.mean - b.mean) / sqrt(((a.n - 1) * a.v + (b.n - 1) * b.v) / (a.n + b.n - 2)) AS d
+      FROM m a JOIN m b ON a.room_type <> b.room_type)
+SELECT group_a, group_b, d AS cohen_d, d * (1 - 3.0 / (4 * nn - 9)) AS hedges_g FROM p
+"""
