@@ -78,3 +78,16 @@ def test_compare_classifiers_rows(spark, small_dir):
     out = C.compare_classifiers_job(spark, small_dir).toPandas()
     assert set(out.model) == {"adaptive", "fixed"} and "all" in set(out.density_group)
     assert ((out.accuracy >= 0) & (out.accuracy <= 1)).all()
+
+
+def test_estimator_matches_function(spark, small_dir):
+    from tidewater.operators.knn_estimator import AdaptiveKNNClassifier
+
+    train, queries, _ = C.split_points(C._points(spark, small_dir))
+    model = AdaptiveKNNClassifier(baseK=3, maxK=20).fit(train)
+    got = {r.point_id: (r.k, r.prediction) for r in model.transform(queries).collect()}
+    exp = {r.point_id: (r.k, r.prediction) for r in N.adaptive_knn(train, queries).collect()}
+    assert got == exp and len(got) == queries.count()
+    empty = spark.createDataFrame([], "point_id long, features array<double>, label string")
+    with pytest.raises(ValueError):
+        AdaptiveKNNClassifier().fit(empty)
