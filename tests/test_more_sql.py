@@ -26,6 +26,10 @@ CASES = [
     ("local_density_k", C.local_density_k_job, C.LOCAL_DENSITY_K_SQL),
     ("fixed_knn_predict", C.fixed_knn_predict_job, C.FIXED_KNN_PREDICT_SQL),
     ("holdout_split", C.holdout_split_job, C.HOLDOUT_SPLIT_SQL),
+    ("adaptive_knn_predict", C.adaptive_knn_predict_job, C.ADAPTIVE_KNN_PREDICT_SQL),
+    ("price_normality_screen", P.price_normality_screen_job, P.PRICE_NORMALITY_SCREEN_SQL),
+    ("price_density_curve", P.price_density_curve_job, P.PRICE_DENSITY_CURVE_SQL),
+    ("price_violin_stats", P.price_violin_stats_job, P.PRICE_VIOLIN_STATS_SQL),
 ]
 
 

@@ -40,9 +40,12 @@ def levels(df: DataFrame, col: str) -> list:
 # ---------------------------------------------------------------- normality
 
 
-def _k2_expr(n: str, g1: str, g2: str) -> str:
+def k2_sql(n: str, g1: str, g2: str, sign: str = "signum") -> str:
     """SQL for the D'Agostino-Pearson K^2 statistic from n, population skewness and
-    excess kurtosis (the skewness and kurtosis z-scores, squared and summed)."""
+    excess kurtosis (the skewness and kurtosis z-scores, squared and summed).
+
+    ``sign`` names the SQL sign function of the target dialect.
+    """
     nd = f"CAST({n} AS DOUBLE)"
     y = f"({g1} * sqrt(({nd} + 1) * ({nd} + 3) / (6.0 * ({nd} - 2))))"
     beta2 = (f"(3.0 * ({nd} * {nd} + 27 * {nd} - 70) * ({nd} + 1) * ({nd} + 3) "
@@ -56,7 +59,7 @@ def _k2_expr(n: str, g1: str, g2: str) -> str:
            f"* sqrt(6.0 * ({nd} + 3) * ({nd} + 5) / ({nd} * ({nd} - 2) * ({nd} - 3))))")
     a = f"(6.0 + 8.0 / {sb1} * (2.0 / {sb1} + sqrt(1 + 4.0 / ({sb1} * {sb1}))))"
     denom = f"(1 + {x} * sqrt(2.0 / ({a} - 4)))"
-    term2 = f"(signum({denom}) * CASE WHEN {denom} != 0 THEN cbrt((1 - 2.0 / {a}) / abs({denom})) END)"
+    term2 = f"({sign}({denom}) * CASE WHEN {denom} != 0 THEN cbrt((1 - 2.0 / {a}) / abs({denom})) END)"
     zk = f"((1 - 2.0 / (9 * {a}) - {term2}) / sqrt(2.0 / (9 * {a})))"
     ok = f"({n} >= 8 AND {g1} IS NOT NULL AND {g2} IS NOT NULL AND NOT isnan({g1}) AND NOT isnan({g2}))"
     return f"CASE WHEN {ok} THEN {zs} * {zs} + {zk} * {zk} END"
@@ -84,7 +87,7 @@ def normality_many(df: DataFrame, values: dict[str, Column], by: Sequence[str] =
     m = df.groupBy(*by).agg(*aggs)
     cols = []
     for prefix in values:
-        k2 = F.expr(_k2_expr(f"`{prefix}n`", f"`__g1{prefix}`", f"`__g2{prefix}`"))
+        k2 = F.expr(k2_sql(f"`{prefix}n`", f"`__g1{prefix}`", f"`__g2{prefix}`"))
         cols += [F.col(f"{prefix}n"), k2.alias(f"{prefix}k2"), F.exp(-k2 / 2.0).alias(f"{prefix}p")]
     return m.select(*by, *cols)
 

@@ -209,3 +209,19 @@ h AS (SELECT point_id, ('0x' || substr(md5('42:' || point_id), 1, 8))::BIGINT AS
 o AS (SELECT point_id, row_number() OVER (ORDER BY h, point_id) AS rn, count(*) OVER () AS n FROM h)
 SELECT point_id, CASE WHEN rn <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS role FROM o
 """
+
+ADAPTIVE_KNN_PREDICT_SQL = f"""
+WITH {POINTS_CTE_SQL},
+s AS (SELECT query_id, avg(CASE WHEN rank <= 3 THEN 1.0 / (distance + 1e-5) END) AS density,
+             count(*) AS found
+      FROM r WHERE rank <= 20 GROUP BY query_id),
+k AS (SELECT query_id,
+             CAST(least(greatest(floor(3 * (1 + ln(1 + 1.0 / (density + 1e-5)))), 3), 20, found)
+                  AS INTEGER) AS k
+      FROM s),
+votes AS (SELECT r.query_id, k.k, r.label, sum(1.0 / (r.distance + 1e-5)) AS score, min(r.rank) AS best
+          FROM r JOIN k USING (query_id) WHERE r.rank <= k.k GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, best, label) AS o
+      FROM votes)
+SELECT query_id AS point_id, k, label AS prediction FROM o WHERE o = 1
+"""

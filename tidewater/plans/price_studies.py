@@ -342,3 +342,67 @@ p AS (SELECT a.room_type AS group_a, b.room_type AS group_b, a.n + b.n AS nn,
       FROM m a JOIN m b ON a.room_type <> b.room_type)
 SELECT group_a, group_b, d AS cohen_d, d * (1 - 3.0 / (4 * nn - 9)) AS hedges_g FROM p
 """
+
+_MOMENTS_SQL = """
+SELECT neighbourhood_group, count(*) AS n,
+       avg(d * d * d) / pow(avg(d * d), 1.5) AS g1, avg(d * d * d * d) / pow(avg(d * d), 2) - 3 AS g2
+FROM (SELECT neighbourhood_group, x - avg(x) OVER (PARTITION BY neighbourhood_group) AS d FROM {src})
+GROUP BY neighbourhood_group
+"""
+
+PRICE_NORMALITY_SCREEN_SQL = f"""
+WITH {CLEANED_CTE_SQL},
+xr AS (SELECT neighbourhood_group, CAST(price AS DOUBLE) AS x FROM cleaned),
+xl AS (SELECT neighbourhood_group, ln(price) AS x FROM cleaned WHERE price > 0),
+mr AS ({_MOMENTS_SQL.format(src="xr")}),
+ml AS ({_MOMENTS_SQL.format(src="xl")}),
+k AS (SELECT mr.neighbourhood_group, mr.n,
+             {S.k2_sql("mr.n", "mr.g1", "mr.g2", sign="sign")} AS k2_raw,
+             {S.k2_sql("ml.n", "ml.g1", "ml.g2", sign="sign")} AS k2_log
+      FROM mr LEFT JOIN ml USING (neighbourhood_group))
+SELECT neighbourhood_group, n, k2_raw, exp(-k2_raw / 2) AS p_raw, k2_log, exp(-k2_log / 2) AS p_log,
+       CASE WHEN k2_raw IS NULL AND k2_log IS NULL THEN NULL
+            ELSE coalesce(exp(-k2_raw / 2) > 0.05, false) OR coalesce(exp(-k2_log / 2) > 0.05, false)
+       END AS looks_normal
+FROM k
+"""
+
+_LOG_PRICE_BY_HOST_SIZE_SQL = """
+hc AS (SELECT host_id, count(*) AS c FROM cleaned GROUP BY host_id),
+x AS (SELECT CASE WHEN c.host_id IS NULL THEN 'unknown' WHEN hc.c < 10 THEN 'small'
+                  WHEN hc.c <= 50 THEN 'medium' ELSE 'big' END AS host_size, ln(c.price) AS x
+      FROM cleaned c LEFT JOIN hc USING (host_id) WHERE c.price > 0),
+s AS (SELECT host_size, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS bw,
+             min(x) AS mn, max(x) AS mx
+      FROM x GROUP BY host_size HAVING count(*) >= 2 AND stddev_samp(x) > 0)
+"""
+
+PRICE_DENSITY_CURVE_SQL = f"""
+WITH {CLEANED_CTE_SQL}, {_LOG_PRICE_BY_HOST_SIZE_SQL},
+g AS (SELECT s.*, t.range AS grid_index, mn + t.range * (mx - mn) / 199 AS gx
+      FROM s CROSS JOIN range(200) t)
+SELECT g.host_size, CAST(g.grid_index AS INTEGER) AS grid_index, g.gx AS grid_x,
+       sum(exp(-0.5 * ((g.gx - x.x) / g.bw) * ((g.gx - x.x) / g.bw))) / (g.n * g.bw * sqrt(2 * pi()))
+         AS density, g.bw AS bandwidth
+FROM g JOIN x USING (host_size)
+GROUP BY g.host_size, g.grid_index, g.gx, g.n, g.bw
+"""
+
+PRICE_VIOLIN_STATS_SQL = f"""
+WITH {CLEANED_CTE_SQL}, {_LOG_PRICE_BY_HOST_SIZE_SQL},
+g AS (SELECT s.*, t.range AS grid_index,
+             (mn - 2 * bw) + t.range * ((mx + 2 * bw) - (mn - 2 * bw)) / 99 AS gx
+      FROM s CROSS JOIN range(100) t),
+d AS (SELECT g.host_size, g.grid_index, g.gx,
+             sum(exp(-0.5 * ((g.gx - x.x) / g.bw) * ((g.gx - x.x) / g.bw))) / (g.n * g.bw * sqrt(2 * pi()))
+               AS density
+      FROM g JOIN x USING (host_size) GROUP BY g.host_size, g.grid_index, g.gx, g.n, g.bw),
+q AS (SELECT host_size, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM x GROUP BY host_size),
+w AS (SELECT q.host_size, min(CASE WHEN x.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN x.x END) AS lw,
+             max(CASE WHEN x.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN x.x END) AS uw
+      FROM q JOIN x USING (host_size) GROUP BY q.host_size)
+SELECT d.host_size, CAST(d.grid_index AS INTEGER) AS grid_index, d.gx AS grid_x, d.density,
+       q.q1, q.median, q.q3, w.lw AS lower_whisker, w.uw AS upper_whisker
+FROM d JOIN q USING (host_size) JOIN w USING (host_size)
+"""
