@@ -30,6 +30,8 @@ CASES = [
     ("price_normality_screen", P.price_normality_screen_job, P.PRICE_NORMALITY_SCREEN_SQL),
     ("price_density_curve", P.price_density_curve_job, P.PRICE_DENSITY_CURVE_SQL),
     ("price_violin_stats", P.price_violin_stats_job, P.PRICE_VIOLIN_STATS_SQL),
+    ("classification_metrics", C.classification_metrics_job, C.CLASSIFICATION_METRICS_SQL),
+    ("compare_classifiers", C.compare_classifiers_job, C.COMPARE_CLASSIFIERS_SQL),
 ]
 
 

@@ -225,3 +225,87 @@ o AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, be
       FROM votes)
 SELECT query_id AS point_id, k, label AS prediction FROM o WHERE o = 1
 """
+
+
+def _holdout_predictions_sql() -> str:
+    """CTEs ending in ``preds(model, point_id, density_group, truth, prediction)`` for the
+    adaptive and fixed classifiers on the default holdout."""
+    return """
+v AS (SELECT * FROM feature_points
+      WHERE features IS NOT NULL AND len(features) = 20
+        AND len(list_filter(features, lambda x: x IS NULL)) = 0),
+lab AS (SELECT point_id, features, label, density_group FROM v WHERE label IS NOT NULL),
+hs AS (SELECT *, ('0x' || substr(md5('42:' || point_id), 1, 8))::BIGINT AS hh FROM lab),
+os AS (SELECT *, row_number() OVER (ORDER BY hh, point_id) AS rn, count(*) OVER () AS n FROM hs),
+tr AS (SELECT point_id, features, label FROM os WHERE rn > ceil(0.2 * n)),
+te AS (SELECT point_id, features, label, density_group FROM os WHERE rn <= ceil(0.2 * n)),
+d AS (SELECT te.point_id AS query_id, tr.point_id AS neighbor_id,
+             list_distance(te.features, tr.features) AS distance, tr.label
+      FROM te CROSS JOIN tr),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id) AS rank FROM d),
+s AS (SELECT query_id, avg(CASE WHEN rank <= 3 THEN 1.0 / (distance + 1e-5) END) AS density,
+             count(*) FILTER (WHERE rank <= 20) AS found
+      FROM r GROUP BY query_id),
+k AS (SELECT query_id,
+             least(greatest(floor(3 * (1 + ln(1 + 1.0 / (density + 1e-5)))), 3), 20, found) AS k
+      FROM s),
+votes AS (SELECT r.query_id, r.label, sum(1.0 / (r.distance + 1e-5)) AS score, min(r.rank) AS best
+          FROM r JOIN k USING (query_id) WHERE r.rank <= k.k GROUP BY ALL),
+ad AS (SELECT query_id, label AS prediction,
+              row_number() OVER (PARTITION BY query_id ORDER BY score DESC, best, label) AS o
+       FROM votes),
+fc AS (SELECT query_id, label, count(*) AS c FROM r WHERE rank <= 5 GROUP BY ALL),
+fx AS (SELECT query_id, label AS prediction,
+              row_number() OVER (PARTITION BY query_id ORDER BY c DESC, label) AS o FROM fc),
+preds AS (
+  SELECT 'adaptive' AS model, te.point_id, te.density_group, te.label AS truth, ad.prediction
+  FROM te JOIN ad ON ad.query_id = te.point_id AND ad.o = 1
+  UNION ALL
+  SELECT 'fixed', te.point_id, te.density_group, te.label, fx.prediction
+  FROM te JOIN fx ON fx.query_id = te.point_id AND fx.o = 1)
+"""
+
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_holdout_predictions_sql()},
+p AS (SELECT * FROM preds WHERE model = 'adaptive'),
+classes AS (SELECT truth AS c FROM p UNION SELECT prediction FROM p),
+per AS (SELECT c AS class, count(*) FILTER (WHERE truth = c) AS support,
+               count(*) FILTER (WHERE truth = c AND prediction = c) AS tp,
+               count(*) FILTER (WHERE prediction = c) AS pc
+        FROM classes CROSS JOIN p GROUP BY c),
+m AS (SELECT class, support, CASE WHEN pc > 0 THEN tp / pc END AS precision,
+             CASE WHEN support > 0 THEN tp / support END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall > 0
+                     THEN 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+acc AS (SELECT avg(CASE WHEN truth = prediction THEN 1.0 ELSE 0.0 END) AS accuracy FROM p)
+SELECT class, support, precision, recall, f1, accuracy FROM f CROSS JOIN acc
+UNION ALL
+SELECT 'macro', sum(support), avg(precision), avg(recall), avg(f1), any_value(accuracy)
+FROM f CROSS JOIN acc
+"""
+
+COMPARE_CLASSIFIERS_SQL = f"""
+WITH {_holdout_predictions_sql()},
+p AS (SELECT model, density_group, truth, prediction FROM preds
+      UNION ALL SELECT model, 'all', truth, prediction FROM preds),
+classes AS (SELECT DISTINCT model, density_group, truth AS c FROM p
+            UNION SELECT DISTINCT model, density_group, prediction FROM p),
+per AS (SELECT cl.model, cl.density_group, cl.c,
+               count(*) FILTER (WHERE p.truth = cl.c) AS support,
+               count(*) FILTER (WHERE p.truth = cl.c AND p.prediction = cl.c) AS tp,
+               count(*) FILTER (WHERE p.prediction = cl.c) AS pc
+        FROM classes cl JOIN p ON p.model = cl.model AND p.density_group = cl.density_group
+        GROUP BY cl.model, cl.density_group, cl.c),
+m AS (SELECT model, density_group, CASE WHEN pc > 0 THEN tp / pc END AS precision,
+             CASE WHEN support > 0 THEN tp / support END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall > 0
+                     THEN 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+acc AS (SELECT model, density_group, count(*) AS test_points,
+               avg(CASE WHEN truth = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM p GROUP BY model, density_group)
+SELECT acc.model, acc.density_group, acc.test_points, acc.accuracy, avg(f.precision) AS macro_precision,
+       avg(f.recall) AS macro_recall, avg(f.f1) AS macro_f1
+FROM acc JOIN f USING (model, density_group)
+GROUP BY acc.model, acc.density_group, acc.test_points, acc.accuracy
+"""
