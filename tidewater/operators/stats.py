@@ -110,13 +110,14 @@ def levene(df: DataFrame, value: str, group: str) -> DataFrame:
         F.sum("t").alias("__n"), (F.sum(F.col("t") * F.col("__z")) / F.sum("t")).alias("__m"))
     within = z.join(g, group).groupBy(group, "__n", "__m").agg(
         F.sum(F.col("t") * (F.col("__z") - F.col("__m")) ** 2).alias("__ssw"))
+    # Between-group sum of squares from per-group totals: sum n*m^2 - (sum n*m)^2 / N.
     tot = within.agg(
         F.count(F.lit(1)).alias("groups"), F.sum("__n").alias("n"),
-        (F.sum(F.col("__n") * F.col("__m")) / F.sum("__n")).alias("__gm"),
+        F.sum(F.col("__n") * F.col("__m")).alias("__sm"),
+        F.sum(F.col("__n") * F.col("__m") * F.col("__m")).alias("__smm"),
         F.sum("__ssw").alias("__ssw"),
     )
-    gm = tot.select("__gm").scalar()
-    ssb = within.agg(F.sum(F.col("__n") * (F.col("__m") - gm) ** 2)).scalar()
+    ssb = F.col("__smm") - F.col("__sm") * F.col("__sm") / F.col("n")
     k, n = F.col("groups"), F.col("n")
     stat = F.when((F.col("__ssw") > 0) & (k > 1) & (n > k),
                   (ssb / (k - 1)) / (F.col("__ssw") / (n - k)))
