@@ -94,3 +94,24 @@ def test_interaction_scan_shape(spark, sf_dir):
     out = X.interaction_scan(_cohort(spark, sf_dir)).toPandas()
     assert len(out) == 6 * 9 and set(out["moderator"]) == set(X.MODERATORS)
     assert out["converged"].all()
+
+
+def test_adjusted_logit_matches_numpy_on_cohort(spark, sf_dir):
+    cohort = _cohort(spark, sf_dir).toPandas()
+    d = cohort[cohort.gendr.isin(["F", "M", "U"])].dropna(
+        subset=["clnt_age", "num_accts", "bal", "calls_6_mnth", "logons_6_mnth"])
+    x = np.column_stack([
+        np.ones(len(d)), (d.variation == "Test").astype(float), d.clnt_age,
+        (d.gendr == "M").astype(float), (d.gendr == "U").astype(float), d.num_accts, d.bal,
+        d.calls_6_mnth, d.logons_6_mnth]).astype(float)
+    y = d.converted.astype(float).to_numpy()
+    b = np.zeros(x.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ b))
+        b = b + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p))
+    got = X.logit_adjusted(_cohort(spark, sf_dir)).toPandas().set_index("term")
+    assert list(got.index) == X.ADJUSTED_TERMS and got["n"].iloc[0] == len(d)
+    assert np.allclose(got.loc[X.ADJUSTED_TERMS, "coef"], b, rtol=1e-6, atol=1e-9)
+    p = 1 / (1 + np.exp(-x @ b))
+    ll = (y * np.log(p) + (1 - y) * np.log(1 - p)).sum()
+    assert got["log_lik"].iloc[0] == pytest.approx(ll, rel=1e-9)
