@@ -115,3 +115,52 @@ def test_adjusted_logit_matches_numpy_on_cohort(spark, sf_dir):
     p = 1 / (1 + np.exp(-x @ b))
     ll = (y * np.log(p) + (1 - y) * np.log(1 - p)).sum()
     assert got["log_lik"].iloc[0] == pytest.approx(ll, rel=1e-9)
+
+
+def _u_two_sided(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
+    u = (a[:, None] > b[None, :]).sum() + 0.5 * (a[:, None] == b[None, :]).sum()
+    n1, n2 = len(a), len(b)
+    t = pd.Series(np.concatenate([a, b])).value_counts().to_numpy().astype(float)
+    n = n1 + n2
+    sigma = math.sqrt(n1 * n2 / 12 * ((n + 1) - (t ** 3 - t).sum() / (n * (n - 1))))
+    z = (max(u, n1 * n2 - u) - n1 * n2 / 2 - 0.5) / sigma
+    return u, min(1.0, math.erfc(z / math.sqrt(2)))
+
+
+def test_aa_test_matches_brute_force(spark, sf_dir):
+    import hashlib
+
+    cohort = _cohort(spark, sf_dir).toPandas()
+    ctrl = cohort[cohort.variation == "Control"].copy()
+    h = ctrl.client_id.map(lambda c: int(hashlib.md5(f"1:{c}".encode()).hexdigest()[:8], 16))
+    ctrl["half"] = np.where(h % 2 == 0, "AA_1", "AA_2")
+    got = X.aa_test(_cohort(spark, sf_dir), 1).toPandas().set_index("metric")
+    for c in X.BALANCE_COVARIATES:
+        a = ctrl[(ctrl.half == "AA_1") & ctrl[c].notna()][c].to_numpy(float)
+        b = ctrl[(ctrl.half == "AA_2") & ctrl[c].notna()][c].to_numpy(float)
+        u, p = _u_two_sided(a, b)
+        assert got.loc[c, "statistic"] == pytest.approx(u) and got.loc[c, "p_value"] == pytest.approx(p, rel=1e-7)
+    c1 = ctrl[ctrl.half == "AA_1"].converted
+    c2 = ctrl[ctrl.half == "AA_2"].converted
+    pp = (c1.sum() + c2.sum()) / (len(c1) + len(c2))
+    z = (c1.mean() - c2.mean()) / math.sqrt(pp * (1 - pp) * (1 / len(c1) + 1 / len(c2)))
+    assert got.loc["converted", "statistic"] == pytest.approx(z, rel=1e-9)
+    tab = pd.crosstab(ctrl.half, ctrl.gendr).to_numpy().astype(float)
+    e = tab.sum(1)[:, None] * tab.sum(0)[None, :] / tab.sum()
+    dof = (tab.shape[0] - 1) * (tab.shape[1] - 1)
+    diff = np.abs(tab - e)
+    if dof == 1:
+        diff = np.maximum(diff - 0.5, 0)
+    assert got.loc["gendr", "statistic"] == pytest.approx((diff ** 2 / e).sum(), rel=1e-9)
+
+
+def test_covariate_balance_matches_brute_force(spark, sf_dir):
+    cohort = _cohort(spark, sf_dir).toPandas()
+    got = X.covariate_balance(_cohort(spark, sf_dir)).toPandas().set_index("covariate")
+    for c in X.BALANCE_COVARIATES:
+        a = cohort[(cohort.variation == "Test") & cohort[c].notna()][c].to_numpy(float)
+        b = cohort[(cohort.variation == "Control") & cohort[c].notna()][c].to_numpy(float)
+        u, p = _u_two_sided(a, b)
+        assert got.loc[c, "statistic"] == pytest.approx(u) and got.loc[c, "p_value"] == pytest.approx(p, rel=1e-7)
+        assert got.loc[c, "median_a"] == pytest.approx(np.median(a))
+        assert got.loc[c, "median_b"] == pytest.approx(np.median(b))
