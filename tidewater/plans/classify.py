@@ -7,7 +7,6 @@ invalid points are reported and left out.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
