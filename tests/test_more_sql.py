@@ -14,6 +14,7 @@ from tidewater.plans import price_studies as P
 
 CASES = [
     ("experiment_log", X.experiment_log_job, X.EXPERIMENT_LOG_SQL),
+    ("conversion_by_segment", X.conversion_by_segment_job, X.CONVERSION_BY_SEGMENT_SQL),
     ("client_conversion", X.client_conversion_job, X.CLIENT_CONVERSION_SQL),
     ("experiment_cohort", X.experiment_cohort_job, X.EXPERIMENT_COHORT_SQL),
     ("arm_shares", X.arm_shares_job, X.ARM_SHARES_SQL),

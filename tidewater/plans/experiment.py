@@ -277,6 +277,33 @@ def interaction_scan(cohort: DataFrame) -> DataFrame:
     return cohort.sparkSession.createDataFrame(rows, schema)
 
 
+AGE_BANDS = ((None, 30, "under 30"), (30, 45, "30-44"), (45, 60, "45-59"), (60, None, "60 and over"))
+
+
+def conversion_by_segment(cohort: DataFrame) -> DataFrame:
+    """Conversion per arm within each gender and age band, with 95% Wilson intervals.
+
+    Age bands: under 30, 30-44, 45-59, 60 and over. NULL gender is a segment of its own.
+    Reading the treatment effect segment by segment complements the interaction scan.
+    """
+    age = F.col("clnt_age")
+    band = F.lit(None).cast("string")
+    for lo, hi, name in reversed(AGE_BANDS):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (age >= lo)
+        if hi is not None:
+            cond = cond & (age < hi)
+        band = F.when(cond, F.lit(name)).otherwise(band)
+    seg = cohort.withColumn("age_band", band).groupBy("gendr", "age_band", "variation").agg(
+        F.count(F.lit(1)).cast("long").alias("clients"),
+        F.count_if(F.col("converted")).cast("long").alias("converted"))
+    lo_, hi_ = S.wilson_interval(F.col("converted").cast("double"), F.col("clients").cast("double"))
+    return seg.select("gendr", "age_band", "variation", "clients", "converted",
+                      (F.col("converted") / F.col("clients")).alias("rate"),
+                      lo_.alias("ci_lower"), hi_.alias("ci_upper"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -326,6 +353,7 @@ aa_repeated_job = _cohort_job(aa_repeated, reuse=True)
 ab_report_job = _cohort_job(ab_report, reuse=True)
 logit_adjusted_job = _cohort_job(logit_adjusted)
 interaction_scan_job = _cohort_job(interaction_scan)
+conversion_by_segment_job = _cohort_job(conversion_by_segment)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -394,3 +422,19 @@ COVARIATE_HISTOGRAMS_SQL = f"WITH {COHORT_CTE_SQL}" + "\nUNION ALL\n".join(
   LEFT JOIN k ON k.variation = s.variation AND k.bin = g.bin)"""
     for c in BALANCE_COVARIATES
 )
+
+CONVERSION_BY_SEGMENT_SQL = f"""
+WITH {COHORT_CTE_SQL},
+s AS (SELECT gendr,
+             CASE WHEN clnt_age < 30 THEN 'under 30' WHEN clnt_age < 45 THEN '30-44'
+                  WHEN clnt_age < 60 THEN '45-59' ELSE '60 and over' END AS age_band,
+             variation, count(*) AS clients, count(*) FILTER (WHERE converted) AS converted
+      FROM cohort GROUP BY ALL),
+r AS (SELECT *, converted / clients AS p, 1.959963984540054 AS z FROM s)
+SELECT gendr, age_band, variation, clients, converted, p AS rate,
+       (p + z * z / (2 * clients) - z * sqrt(p * (1 - p) / clients + z * z / (4 * clients * clients)))
+         / (1 + z * z / clients) AS ci_lower,
+       (p + z * z / (2 * clients) + z * sqrt(p * (1 - p) / clients + z * z / (4 * clients * clients)))
+         / (1 + z * z / clients) AS ci_upper
+FROM r
+"""
