@@ -139,3 +139,14 @@ def test_location_density_matches_exact_sum(spark, small_dir):
     exact /= n * 2 * math.pi * math.sqrt(np.linalg.det(cov))
     assert len(got) == 200 * 200
     assert np.abs(got.density.to_numpy() - exact).max() <= 0.005 * exact.max()
+
+
+def test_welch_report_adds_power_and_bayes_factor(cleaned):
+    df, _ = cleaned
+    rep = P.welch_report(df, log_cut=3.0).toPandas().set_index("scale")
+    base = P.price_welch_ttest(df, log_cut=3.0).toPandas().set_index("scale")
+    for scale in ("raw", "log"):
+        r = rep.loc[scale]
+        assert r.t == pytest.approx(base.loc[scale, "t"])
+        assert r.power == pytest.approx(D.welch_power(abs(r.cohen_d), r.n_a, r.n_b), rel=1e-9)
+        assert r.bayes_factor == pytest.approx(D.jzs_bayes_factor(r.t, r.n_a, r.n_b), rel=1e-9)

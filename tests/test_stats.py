@@ -245,3 +245,25 @@ def test_kde_2d_within_tolerance(spark):
     q = np.einsum("ijk,kl,ijl->ij", d, inv, d)
     exact = np.exp(-0.5 * q).sum(1) / (n * 2 * math.pi * math.sqrt(np.linalg.det(cov)))
     assert np.max(np.abs(got["density"].to_numpy() - exact)) <= 0.005 * exact.max()
+
+
+def test_noncentral_t_and_power():
+    rng = np.random.default_rng(5)
+    n = 4_000_000
+    z, v = rng.normal(size=n), rng.chisquare(9.0, size=n)
+    mc = ((z + 1.2) / np.sqrt(v / 9.0) > 1.8).mean()
+    assert abs(D.nct_sf(1.8, 9.0, 1.2) - mc) < 4 * math.sqrt(mc * (1 - mc) / n)
+    assert D.nct_sf(1.3, 12.0, 0.0) == pytest.approx(D.t_sf(1.3, 12.0), rel=1e-9)
+    # 64 per group detect d = 0.5 with 80% power at 5% two-sided.
+    assert D.welch_power(0.5, 64, 64) == pytest.approx(0.8015, abs=5e-4)
+
+
+def test_jzs_bayes_factor_against_direct_quadrature():
+    t, n1, n2, r = 2.0, 20, 20, 0.707
+    nu, neff = n1 + n2 - 2, n1 * n2 / (n1 + n2)
+    g = np.linspace(1e-6, 2000.0, 4_000_001)
+    prior = r / math.sqrt(2 * math.pi) * g ** -1.5 * np.exp(-r * r / (2 * g))
+    like = (1 + neff * g) ** -0.5 * (1 + t * t / ((1 + neff * g) * nu)) ** (-(nu + 1) / 2)
+    bf = np.trapezoid(prior * like, g) / (1 + t * t / nu) ** (-(nu + 1) / 2)
+    assert D.jzs_bayes_factor(t, n1, n2) == pytest.approx(bf, rel=2e-3)
+    assert D.jzs_bayes_factor(0.0, 50, 50) < 1 < D.jzs_bayes_factor(4.0, 50, 50)

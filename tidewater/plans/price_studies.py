@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.distributions import jzs_bayes_factor_col, welch_power_col
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import box_stats, kde_1d, kde_2d, qq_normal, violin_stats
 from tidewater.plans.listings import CLEANED_CTE_SQL, _clean, density_segments, host_size_segments
@@ -180,6 +181,18 @@ def price_welch_ttest(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
         log.select(F.lit("log").alias("scale"), "*"))
 
 
+def welch_report(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
+    """The Welch comparison of dense and sparse neighbourhoods with power and Bayes factor.
+
+    Adds to :func:`price_welch_ttest` the two-sided power at 5% for the observed Cohen's d
+    (two-sample t law with pooled degrees of freedom) and the JZS Bayes factor BF10 of the
+    t statistic (Cauchy prior of scale 0.707).
+    """
+    base = price_welch_ttest(cleaned, log_cut)
+    return base.withColumn("power", welch_power_col(F.abs(F.col("cohen_d")), "n_a", "n_b")).withColumn(
+        "bayes_factor", jzs_bayes_factor_col("t", "n_a", "n_b"))
+
+
 def price_effect_sizes(cleaned: DataFrame) -> DataFrame:
     """Cohen's d and Hedges' g of price for every ordered pair of room types."""
     pairs = _ordered_pairs(S.levels(cleaned, "room_type"))
@@ -309,6 +322,7 @@ price_mann_whitney_job = _job(price_mann_whitney, reuse=True)
 price_kruskal_job = _job(price_kruskal, reuse=True)
 pairwise_price_tests_job = _job(pairwise_price_tests, reuse=True)
 price_welch_ttest_job = _job(price_welch_ttest, reuse=True)
+welch_report_job = _job(welch_report, reuse=True)
 price_effect_sizes_job = _job(price_effect_sizes)
 study_location_job = _job(study_location, reuse=True)
 study_room_type_job = _job(study_room_type, reuse=True)
