@@ -16,7 +16,7 @@ from tidewater.functions.columns import md5_bucket
 from tidewater.operators import neighbors as N
 from tidewater.operators.ordering import running_totals
 from tidewater.plans.listings import write_table
-from tidewater.session import output_root
+from tidewater.session import cut_lineage, output_root
 from tidewater.sources import read_table
 
 DIMENSIONS = 20
@@ -144,13 +144,23 @@ def classification_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return classification_report(pred).select("class", "support", "precision", "recall", "f1", "accuracy")
 
 
-def compare_classifiers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read the tables under ``base_dir`` and run the compare classifiers job."""
+def compare_classifiers_job(spark: SparkSession, base_dir: str, base_k: int = 3, max_k: int = 20,
+                            fixed_k: int = 5) -> DataFrame:
+    """Adaptive against fixed-k classification on the same holdout, overall and per group.
+
+    One neighbour join serves both models: the fixed model votes over the first
+    ``fixed_k`` of the ``max(max_k, fixed_k)`` nearest points the adaptive model uses.
+    """
     part_train, test = _holdout_predictions(spark, base_dir)
     q = test.select("point_id", "features")
     truth = test.select("point_id", "label", "density_group")
-    adaptive = N.adaptive_knn(part_train, q).select("point_id", "prediction").withColumn("model", F.lit("adaptive"))
-    fixed = N.fixed_knn(part_train, q, 5).withColumn("model", F.lit("fixed"))
+    nb = cut_lineage(N.knn_join(part_train, q, max(max_k, fixed_k)))
+    nb_adaptive = nb.where(F.col("rank") <= max_k)
+    adaptive = N.weighted_vote(nb_adaptive, N.local_density(nb_adaptive, base_k, max_k))
+    adaptive = adaptive.select(F.col("query_id").alias("point_id"), "prediction").withColumn(
+        "model", F.lit("adaptive"))
+    fixed = N.majority_vote(nb, fixed_k).select(F.col("query_id").alias("point_id"), "prediction").withColumn(
+        "model", F.lit("fixed"))
     preds = adaptive.unionByName(fixed).join(truth, "point_id")
     both = preds.unionByName(preds.withColumn("density_group", F.lit("all")))
     rep = classification_report(both, by=["model", "density_group"])
