@@ -150,3 +150,18 @@ def test_welch_report_adds_power_and_bayes_factor(cleaned):
         assert r.t == pytest.approx(base.loc[scale, "t"])
         assert r.power == pytest.approx(D.welch_power(abs(r.cohen_d), r.n_a, r.n_b), rel=1e-9)
         assert r.bayes_factor == pytest.approx(D.jzs_bayes_factor(r.t, r.n_a, r.n_b), rel=1e-9)
+
+
+def test_kruskal_both_factors(cleaned):
+    df, pdf = cleaned
+    got = P.price_kruskal(df).toPandas().set_index("factor")
+    sizes = pdf.groupby("host_id").id.transform("size")
+    pdf = pdf.assign(host_size=np.where(sizes < 10, "small", np.where(sizes <= 50, "medium", "big")))
+    for factor in ("neighbourhood_group", "host_size"):
+        ranks = pdf.price.rank(method="average")
+        n = len(pdf)
+        s = sum(ranks[pdf[factor] == g].sum() ** 2 / (pdf[factor] == g).sum() for g in pdf[factor].unique())
+        t = pdf.price.value_counts().to_numpy().astype(float)
+        h = (12 / (n * (n + 1)) * s - 3 * (n + 1)) / (1 - (t ** 3 - t).sum() / (n ** 3 - n))
+        assert got.loc[factor, "h"] == pytest.approx(h, rel=1e-9)
+        assert got.loc[factor, "dof"] == pdf[factor].nunique() - 1

@@ -26,7 +26,7 @@ from tidewater.functions.distributions import (
     t_ppf_col,
     t_two_sided_col,
 )
-from tidewater.operators.ordering import exact_quantiles, running_totals, value_counts
+from tidewater.operators.ordering import attach_row, exact_quantiles, running_totals, value_counts
 
 Z_95 = 1.959963984540054
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -201,30 +201,32 @@ def mann_whitney(df: DataFrame, value: str, group: str, pairs: Sequence[tuple],
     return mann_whitney_from_sums(rank_sums_by_pair(df, value, group, pairs, by))
 
 
-def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Tie-corrected Kruskal-Wallis H across the levels of ``group``.
+def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Tie-corrected Kruskal-Wallis H across the levels of ``group``, per ``by`` key.
 
-    Columns: groups, n, h, dof, p_value.
+    Columns: by, groups, n, h, dof, p_value. Several factors can be tested in one pass
+    by stacking them under a ``by`` key.
     """
-    x = df.select(group, F.col(value).cast("double").alias("__x")).where(
+    by = list(by)
+    x = df.select(*by, group, F.col(value).cast("double").alias("__x")).where(
         F.col(group).isNotNull() & F.col("__x").isNotNull())
-    vc = value_counts(x, "__x", [group])
-    pooled = vc.groupBy("__x").agg(F.sum("t").alias("__tt"))
-    cum = running_totals(pooled, ["__x"], {"__c": F.col("__tt")})
-    mid = cum.select("__x", "__tt", (F.col("__c") - (F.col("__tt") - 1) / 2.0).alias("__mr"))
-    per_group = vc.join(mid, "__x").groupBy(group).agg(
+    vc = value_counts(x, "__x", by + [group])
+    pooled = vc.groupBy(*by, "__x").agg(F.sum("t").alias("__tt"))
+    cum = running_totals(pooled, ["__x"], {"__c": F.col("__tt")}, by=by)
+    mid = cum.select(*by, "__x", "__tt", (F.col("__c") - (F.col("__tt") - 1) / 2.0).alias("__mr"))
+    per_group = vc.join(mid, by + ["__x"]).groupBy(*by, group).agg(
         F.sum("t").alias("__n"), F.sum(F.col("t") * F.col("__mr")).alias("__r"))
     tt = F.col("__tt").cast("double")
-    ties = mid.agg(F.sum(tt * tt * tt - tt).alias("__ties"))
-    tie_sum = ties.scalar()
-    tot = per_group.agg(
+    ties = mid.groupBy(*by).agg(F.sum(tt * tt * tt - tt).alias("__ties"))
+    tot = per_group.groupBy(*by).agg(
         F.count(F.lit(1)).alias("groups"), F.sum("__n").alias("n"),
         F.sum(F.col("__r") * F.col("__r") / F.col("__n")).alias("__s"),
     )
+    tot = tot.join(ties, by) if by else attach_row(tot, ties)
     nd = F.col("n").cast("double")
-    corr = 1 - tie_sum / (nd * nd * nd - nd)
+    corr = 1 - F.col("__ties") / (nd * nd * nd - nd)
     h = F.when(corr > 0, (12.0 / (nd * (nd + 1)) * F.col("__s") - 3 * (nd + 1)) / corr)
-    out = tot.select(F.col("groups").cast("long"), F.col("n").cast("long"), h.alias("h"),
+    out = tot.select(*by, F.col("groups").cast("long"), F.col("n").cast("long"), h.alias("h"),
                      (F.col("groups") - 1).cast("long").alias("dof"))
     return out.withColumn("p_value", F.when(F.col("h").isNotNull(), chi2_sf_col("h", "dof")))
 

@@ -135,11 +135,17 @@ def price_mann_whitney(cleaned: DataFrame) -> DataFrame:
 
 
 def price_kruskal(cleaned: DataFrame) -> DataFrame:
-    """Kruskal-Wallis tests of price across districts and across host-size groups."""
-    by_district = S.kruskal_wallis(cleaned, "price", "neighbourhood_group")
-    by_host = S.kruskal_wallis(host_size_segments(cleaned), "price", "host_size")
-    return by_district.select(F.lit("neighbourhood_group").alias("factor"), "*").unionByName(
-        by_host.select(F.lit("host_size").alias("factor"), "*"))
+    """Kruskal-Wallis tests of price across districts and across host-size groups.
+
+    Both factors are stacked under a ``factor`` key and tested in one pass.
+    """
+    seg = host_size_segments(cleaned).select("id", "host_size")
+    rows = cleaned.select("id", "price", "neighbourhood_group").join(seg, "id")
+    stacked = rows.select("price", F.explode(F.array(
+        F.struct(F.lit("neighbourhood_group").alias("factor"), F.col("neighbourhood_group").alias("level")),
+        F.struct(F.lit("host_size").alias("factor"), F.col("host_size").alias("level")),
+    )).alias("s")).select("s.factor", "s.level", "price")
+    return S.kruskal_wallis(stacked, "price", "level", by=["factor"])
 
 
 def _unordered_pairs(values: Sequence[str], focus: str | None = None) -> list[tuple[str, str]]:
