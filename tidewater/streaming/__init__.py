@@ -1,0 +1 @@
+"""Structured Streaming jobs over the storefront click log (see ``events``)."""
