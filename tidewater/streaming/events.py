@@ -13,9 +13,8 @@ id, to an updates table. The current funnel is the latest update of each day.
 
 Redelivered copies are identical rows and a first copy may arrive arbitrarily late, so a
 watermark (which would drop late first copies) is not used: de-duplication state is
-keyed by event id and kept;
-it is partitioned across the shuffle partitions and persisted with the checkpoint
-(a RocksDB state store suits very large key counts).
+keyed by event id and kept; it is partitioned across the shuffle partitions and
+persisted with the checkpoint (a RocksDB state store suits very large key counts).
 """
 
 from __future__ import annotations
