@@ -34,7 +34,9 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_BYTES = 16_000_000
 """Text in one group; each document counts as 1,000 bytes more, which bounds their number."""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+SIGNS = b".,;:!?*&#%$"
+"""Signs that a tokenizer keeps apart from the letters before them, as one run."""
 
 PIECE_TYPE = ArrayType(
     StructType(
@@ -52,28 +54,47 @@ PIECE_TYPE = ArrayType(
 class WordTokenizer:
     """Token ids of texts, word by word, with the ids of recent words kept.
 
-    Only for tokenizers that drop white space and never join tokens across it. Ids are
-    little-endian unsigned 32-bit integers.
+    Only for tokenizers that ignore case, drop white space and never join tokens across it, nor
+    across the border between letters and other signs, and that mark the last token of a word
+    with ``</w>``. Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one thread
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
+        words = (text if b"<|" in text else text.lower()).split()
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False
-            )
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Add words to those known; letters and the signs after them are looked up apart."""
+        parts = {w: (body, w[len(body) :]) for w in words if (body := w.rstrip(SIGNS)) and len(body) < len(w)}
+        split = {w: p for w, p in parts.items() if p[0].decode("utf-8", "replace").isalpha()}
+        missing = words.difference(split).union(*split.values()).difference(self.known)
+        texts = {w: w.decode("utf-8", "replace") for w in missing}
+        plain = [w for w, text in texts.items() if text.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(map(texts.get, plain)), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
+        if len(ends) == len(plain):
+            data, stops = ids.tobytes(), (4 * ends).tolist()
+            self.known.update(zip(plain, map(data.__getitem__, map(slice, [0, *stops], stops))))
+            missing = missing.difference(plain)
+        for word in missing:
+            found = self.tokenizer.encode(texts[word], add_special_tokens=False).ids
+            self.known[word] = np.array(found, "<u4").tobytes()
+        self.known.update((w, self.known[body] + self.known[signs]) for w, (body, signs) in split.items())
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
