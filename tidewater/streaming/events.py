@@ -124,17 +124,22 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
+def _event_files(base_dir: str) -> str:
+    """The click log as a pattern, which a stream accepts for one file and for a folder of parts."""
+    return f"{base_dir}/shop_events.parque[t]"
+
+
 def event_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the whole click log into a new clean events table and return it."""
     target = _run_folder(spark, "event_stream_ingest")
-    ingest_events(spark, base_dir, target, file_glob="shop_events.parquet")
+    ingest_events(spark, _event_files(base_dir), target)
     return clean_events_table(spark, target)
 
 
 def streaming_daily_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the whole click log through the daily funnel and return the current table."""
     target = _run_folder(spark, "streaming_daily_funnel")
-    run_daily_funnel(spark, base_dir, target, file_glob="shop_events.parquet")
+    run_daily_funnel(spark, _event_files(base_dir), target)
     return current_daily_funnel(spark, target)
 
 
