@@ -174,6 +174,11 @@ def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tup
         "rank_sum_a", "tie_term")
 
 
+def _at_most_one(p: Column) -> Column:
+    """A p-value cut at 1; NULL stays NULL, which ``least`` alone would turn into 1."""
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p))
+
+
 def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
     """U, both p-values, common-language effect and rank-biserial correlation."""
     na, nb = "CAST(n_a AS DOUBLE)", "CAST(n_b AS DOUBLE)"
@@ -190,7 +195,7 @@ def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
     return out.select(
         *[c for c in sums.columns if c not in ("rank_sum_a", "tie_term")], "u",
         norm_sf_col("__zg").alias("p_greater"),
-        F.least(F.lit(1.0), 2.0 * norm_sf_col("__z2")).alias("p_two_sided"),
+        _at_most_one(2.0 * norm_sf_col("__z2")).alias("p_two_sided"),
         "cles", "rbc",
     )
 
@@ -304,10 +309,11 @@ def adjust_pvalues(df: DataFrame, p: str) -> DataFrame:
     m = F.count(F.lit(1)).over(Window.partitionBy())
     asc = Window.orderBy(F.asc_nulls_last(p), F.monotonically_increasing_id())
     ranked = df.withColumn("__m", m).withColumn("__i", F.row_number().over(asc))
-    step = F.least(F.lit(1.0), (F.col("__m") - F.col("__i") + 1) * F.col(p))
+    step = _at_most_one((F.col("__m") - F.col("__i") + 1) * F.col(p))
     run = Window.orderBy("__i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranked.withColumn("p_holm", F.max(step).over(run)).withColumn(
-        "p_bonf", F.least(F.lit(1.0), F.col("__m") * F.col(p))).drop("__m", "__i")
+    return ranked.withColumn(
+        "p_holm", F.when(F.col(p).isNotNull(), F.max(step).over(run))
+    ).withColumn("p_bonf", _at_most_one(F.col("__m") * F.col(p))).drop("__m", "__i")
 
 
 # ---------------------------------------------------------------- contingency and proportions
@@ -359,7 +365,7 @@ def proportions_ztest(df: DataFrame, outcome: str, group: str, a: str, b: str,
     se = F.sqrt(pp * (1 - pp) * (1.0 / F.col("__na") + 1.0 / F.col("__nb")))
     z = F.when((F.col("__na") > 0) & (F.col("__nb") > 0) & (se > 0), (pa - pb) / se)
     out = agg.select(*by, z.alias("z_stat"))
-    return out.withColumn("p_value", F.least(F.lit(1.0), 2.0 * norm_sf_col(F.abs(F.col("z_stat")))))
+    return out.withColumn("p_value", _at_most_one(2.0 * norm_sf_col(F.abs(F.col("z_stat")))))
 
 
 def wilson_interval(successes: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:

@@ -226,7 +226,8 @@ def _normality_rows(df: DataFrame, group: str,
 
 def _levene_two(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
     lv = S.levene(df.where(F.col(group).isin(a, b)), "price", group)
-    return _row(lv, "levene", a, b, F.col("statistic"), F.col("df2"), F.col("p_value"))
+    return _row(lv, "levene", a, b, F.col("statistic"),
+                F.when(F.col("p_value").isNotNull(), F.col("df2")), F.col("p_value"))
 
 
 def _mw_row(df: DataFrame, group: str, a: str, b: str, alternative: str, test: str = "mann_whitney"
