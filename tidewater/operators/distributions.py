@@ -22,9 +22,13 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def _bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
-    """0-based equal-width bin; the upper edge folds into the last bin."""
+    """0-based equal-width bin; the upper edge folds into the last bin.
+
+    The division can round across an edge, so its result is held against the edges themselves.
+    """
     raw = F.floor((x - lo) / width).cast("int")
-    return F.least(raw, F.lit(bins - 1))
+    shift = F.when(x < lo + raw * width, -1).when(x >= lo + (raw + 1) * width, 1).otherwise(0)
+    return F.least(raw + shift, F.lit(bins - 1))
 
 
 def histogram(

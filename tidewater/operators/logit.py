@@ -116,7 +116,7 @@ def fit_logits(
                 done.add(m)
                 continue
             if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta[m][:k]))) or it == max_iter:
-                converged = it < max_iter and np.max(np.abs(beta[m][:k])) < 30
+                converged = it < max_iter
                 fits[m] = _finish(models[m], beta[m][:k], h, ll, n, sy, converged, it,
                                   "" if converged else "no convergence or separation")
                 done.add(m)

@@ -412,8 +412,9 @@ COVARIATE_HISTOGRAMS_SQL = f"WITH {COHORT_CTE_SQL}" + "\nUNION ALL\n".join(
   WITH x AS (SELECT variation, CAST({c} AS DOUBLE) AS v FROM cohort WHERE {c} IS NOT NULL),
   b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
                CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x),
-  k AS (SELECT variation, least(CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER), 29) AS bin,
-               count(*) AS n FROM x, b GROUP BY ALL),
+  k AS (SELECT variation, e.range AS bin, count(*) AS n FROM x, b, range(30) e
+        WHERE v >= lo + e.range * ((hi - lo) / 30)
+          AND (e.range = 29 OR v < lo + (e.range + 1) * ((hi - lo) / 30)) GROUP BY ALL),
   s AS (SELECT variation, count(*) AS total FROM x GROUP BY variation)
   SELECT '{c}' AS covariate, s.variation, CAST(g.bin AS INTEGER) AS bin,
          lo + g.bin * (hi - lo) / 30 AS bin_lo, lo + (g.bin + 1) * (hi - lo) / 30 AS bin_hi,

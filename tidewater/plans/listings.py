@@ -49,11 +49,12 @@ def clean_listings(raw: DataFrame, cap: int = 1000, min_reviews: int = 10,
     becomes a date (malformed text fails the job) and a missing ``reviews_per_month``
     becomes 0.
     """
-    kept = distinct_listings(raw).where(
+    # Copies pass or fail together, so filtering comes first and reaches the scan.
+    kept = distinct_listings(raw.where(
         (F.col("price") != 0)
         & (F.col("minimum_nights") <= max_nights)
         & ((F.col("price") <= cap) | (F.col("number_of_reviews") >= min_reviews))
-    )
+    ))
     return kept.withColumn("last_review", strict_iso_date("last_review")).withColumn(
         "reviews_per_month", F.coalesce(F.col("reviews_per_month"), F.lit(0.0))
     ).select(*raw.columns)
@@ -207,7 +208,8 @@ def star_schema_checks(cleaned: DataFrame, fact: DataFrame, hosts: DataFrame,
     """Orphan counts of fact keys against both dimensions and rows lost by the join back.
 
     A listing is lost when no row of fact x hosts x locality equals it on every column
-    (NULL matching NULL).
+    (NULL matching NULL). Listings whose neighbourhood isn't in the reference table are
+    locality orphans; for them the two locality names are left out of the comparison.
     """
     host_orphans = fact.join(hosts.select("host_id").distinct(), "host_id", "left_anti").count()
     loc_orphans = fact.join(locality.select("neigh_id"), "neigh_id", "left_anti").count()
@@ -217,6 +219,8 @@ def star_schema_checks(cleaned: DataFrame, fact: DataFrame, hosts: DataFrame,
     cond = None
     for c in cleaned.columns:
         term = cleaned[c].eqNullSafe(rebuilt[f"__r_{c}"])
+        if c in LOCALITY:
+            term = term | rebuilt[f"__r_{c}"].isNull()
         cond = term if cond is None else cond & term
     lost = cleaned.join(rebuilt, cond, "left_anti").count()
     return {"host_orphans": host_orphans, "locality_orphans": loc_orphans, "rows_lost": lost}
@@ -738,8 +742,9 @@ WITH {CLEANED_CTE_SQL},
 x AS (SELECT ln(count(*)) AS x FROM cleaned GROUP BY neighbourhood_group, neighbourhood),
 b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM x),
-k AS (SELECT least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER), 9) AS bin, count(*) AS n
-      FROM x, b GROUP BY 1)
+k AS (SELECT e.range AS bin, count(*) AS n FROM x, b, range(10) e
+        WHERE x >= lo + e.range * ((hi - lo) / 10)
+          AND (e.range = 9 OR x < lo + (e.range + 1) * ((hi - lo) / 10)) GROUP BY ALL)
 SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * (hi - lo) / 10 AS bin_lo,
        lo + (g.bin + 1) * (hi - lo) / 10 AS bin_hi, coalesce(k.n, 0) AS neighbourhoods
 FROM (SELECT range AS bin FROM range(10)) g CROSS JOIN b LEFT JOIN k ON k.bin = g.bin
@@ -748,8 +753,9 @@ FROM (SELECT range AS bin FROM range(10)) g CROSS JOIN b LEFT JOIN k ON k.bin =
 PRICE_HISTOGRAM_SQL = f"""
 WITH {CLEANED_CTE_SQL},
 b AS (SELECT CAST(min(price) AS DOUBLE) AS lo, CAST(max(price) AS DOUBLE) AS hi FROM cleaned),
-k AS (SELECT least(CAST(floor((price - lo) / ((hi - lo) / 10)) AS INTEGER), 9) AS bin,
-             count(*) AS n FROM cleaned, b GROUP BY 1)
+k AS (SELECT e.range AS bin, count(*) AS n FROM cleaned, b, range(10) e
+        WHERE price >= lo + e.range * ((hi - lo) / 10)
+          AND (e.range = 9 OR price < lo + (e.range + 1) * ((hi - lo) / 10)) GROUP BY ALL)
 SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * (hi - lo) / 10 AS bin_lo,
        lo + (g.bin + 1) * (hi - lo) / 10 AS bin_hi, coalesce(k.n, 0) AS listings
 FROM (SELECT range AS bin FROM range(10)) g CROSS JOIN b LEFT JOIN k ON k.bin = g.bin

@@ -136,7 +136,7 @@ def top_buyers(events: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     out = per_user.select(
         "user_id",
         F.col("products").cast("long").alias("products"),
-        round_money(F.try_divide(F.col("__total"), F.col("__priced"))).alias("avg_check"),
+        round_money(F.try_divide(F.col("__total").cast("decimal(22,2)"), F.col("__priced"))).alias("avg_check"),
     )
     return out.orderBy(
         F.desc("products"), F.desc_nulls_first("avg_check"), F.asc("user_id")
@@ -225,7 +225,7 @@ def daily_sales(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_day.select(
         "event_date",
         F.col("__total").cast("decimal(22,2)").alias("total_price"),
-        round_money(F.try_divide(F.col("__total"), F.col("__priced"))).alias("avg_price"),
+        round_money(F.try_divide(F.col("__total").cast("decimal(22,2)"), F.col("__priced"))).alias("avg_price"),
         F.col("purchases").cast("long"),
     )
 
@@ -329,7 +329,7 @@ def monthly_order_value(orders: DataFrame, lines: DataFrame, catalog: DataFrame)
         F.count("__value").alias("__valued"),
     )
     return out.select("month", "orders", "order_lines", "revenue",
-                      round_money(F.try_divide(F.col("revenue"), F.col("__valued")), 38)
+                      round_money(F.try_divide(F.col("revenue").cast("decimal(22,2)"), F.col("__valued")), 38)
                       .alias("avg_order_value"))
 
 
