@@ -34,7 +34,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_BYTES = 16_000_000
 """Text in one group; each document counts as 1,000 bytes more, which bounds their number."""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 SIGNS = b".,;:!?*&#%$"
 """Signs that a tokenizer keeps apart from the letters before them, as one run."""
 
