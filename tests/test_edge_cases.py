@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.distributions import chi2_sf, f_sf, norm_ppf, norm_ppf_col, t_two_sided
 from tidewater.operators import distributions, stats
+from tidewater.operators.distributions import kde_2d
+from tidewater.operators.knn_estimator import AdaptiveKNNClassifier
 from tidewater.plans import experiment, listings, price_studies, shop
 from tidewater.sources import SCHEMAS
 from tidewater.streaming import events
@@ -60,3 +66,43 @@ def test_mean_rounds_once(spark):
     total = F.lit("50.00").cast("decimal(38,2)").cast("decimal(22,2)")
     mean = shop.round_money(F.try_divide(total, F.lit(10_001)))
     assert str(spark.range(1).select(mean.alias("m")).first()["m"]) == "0.00"
+
+
+def test_normal_quantile_column_matches_scalar(spark):
+    probs = [1e-300, 1e-12, 1e-5, 0.02, 0.075, 0.3, 0.5, 0.8, 0.93, 0.999, 1 - 1e-12]
+    df = spark.createDataFrame([(p,) for p in [*probs, 0.0, 1.0, None]], "p double")
+    got = [r[0] for r in df.coalesce(1).select(norm_ppf_col("p")).collect()]
+    assert got[: len(probs)] == pytest.approx([norm_ppf(p) for p in probs], rel=1e-13, abs=1e-15)
+    assert got[len(probs) :] == [None] * 3
+
+
+@pytest.mark.parametrize("dof", [1, 2, 7, 150, 40_000])
+def test_tail_probabilities_match_quadrature(dof):
+    for x in (0.3 * dof, dof, dof + 3 * (2 * dof) ** 0.5):
+        u = np.linspace(np.log(x), np.log(max(x, dof) + 60 * (2 * dof) ** 0.5 + 200), 400_001)
+        density = np.exp(dof / 2 * (u - np.log(2)) - np.exp(u) / 2 - math.lgamma(dof / 2))
+        assert chi2_sf(x, dof) == pytest.approx(np.trapezoid(density, u), rel=1e-7)
+    # Squares of Student's t follow the F law, and F tails mirror each other.
+    assert t_two_sided(2.1, dof) == pytest.approx(f_sf(2.1**2, 1, dof), rel=1e-10)
+    assert f_sf(1.3, dof, 9) == pytest.approx(1 - f_sf(1 / 1.3, 9, dof), rel=1e-9)
+
+
+def test_estimator_leaves_out_invalid_points(spark):
+    rows = [(i, [float(i), 1.0], "A" if i < 5 else "B") for i in range(10)]
+    odd = [(20, None, "A"), (21, [1.0], "A"), (22, [None, 1.0], "B")]
+    points = spark.createDataFrame(rows + odd, "point_id long, features array<double>, label string")
+    out = AdaptiveKNNClassifier(baseK=1, maxK=2).fit(points).transform(points)
+    assert {r["point_id"]: r["prediction"] for r in out.collect()} == {i: label for i, _, label in rows}
+
+
+def test_density_of_correlated_points_is_close_to_exact(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=400)
+    y = 0.98 * x + math.sqrt(1 - 0.98**2) * rng.normal(size=400)
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "x double, y double")
+    got = kde_2d(df, "x", "y", grid=60).toPandas()
+    cov = np.cov(x, y) * (0.5 * 400 ** (-1 / 6)) ** 2
+    off = got[["lon", "lat"]].to_numpy()[:, None, :] - np.column_stack([x, y])[None]
+    exact = np.exp(-0.5 * np.einsum("ijk,kl,ijl->ij", off, np.linalg.inv(cov), off)).mean(1)
+    exact /= 2 * math.pi * math.sqrt(np.linalg.det(cov))
+    assert np.abs(got["density"] - exact).max() < 0.005 * exact.max()

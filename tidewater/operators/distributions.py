@@ -219,7 +219,7 @@ def kde_2d(
     plus ``cut``.
 
     Scale: points are first spread by linear binning onto a fine lattice whose spacing is
-    at most an eighth of a kernel deviation, then summed per fine cell; from there on the
+    at most an eighth of the kernel's deviation along either axis, then summed per fine cell; from there on the
     work depends on the lattice, not on the number of points. Each output tile of
     ``tile`` x ``tile`` points is evaluated with NumPy from the fine cells within the
     kernel's reach (a truncation radius chosen so that the dropped mass stays below 0.1%
@@ -250,9 +250,11 @@ def kde_2d(
     gx0, gx1 = s["x0"] - cut * sx, s["x1"] + cut * sx
     gy0, gy1 = s["y0"] - cut * sy, s["y1"] + cut * sy
     dgx, dgy = (gx1 - gx0) / (grid - 1), (gy1 - gy0) / (grid - 1)
-    # Fine lattice for binning: at least 4 cells per output cell and 8 per kernel deviation.
-    mx = int(max(4 * (grid - 1), math.ceil(8 * (gx1 - gx0) / sx)))
-    my = int(max(4 * (grid - 1), math.ceil(8 * (gy1 - gy0) / sy)))
+    # Fine lattice for binning: at least 4 cells per output cell and 8 per deviation of the
+    # kernel along an axis, which correlation makes narrower than the kernel as a whole.
+    narrow = math.sqrt(det / (kxx * kyy))
+    mx = int(max(4 * (grid - 1), math.ceil(8 * (gx1 - gx0) / (sx * narrow))))
+    my = int(max(4 * (grid - 1), math.ceil(8 * (gy1 - gy0) / (sy * narrow))))
     fx, fy = (gx1 - gx0) / mx, (gy1 - gy0) / my
     radius = math.sqrt(2.0 * math.log(1000.0 * n))
     reach_x, reach_y = radius * sx, radius * sy
