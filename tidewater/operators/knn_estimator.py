@@ -3,8 +3,9 @@
 ``AdaptiveKNNClassifier(baseK=3, maxK=20).fit(train)`` keeps a reference to the
 training points (the model is lazy: a nearest-neighbour model is its training data);
 ``model.transform(queries)`` adds the chosen ``k`` and the ``prediction`` to every valid
-query row. Fitting an empty training set fails, as does transforming with no training
-points.
+query row. Points whose features are NULL, hold a NULL or have another length than most
+training points are invalid and left out on both sides. Fitting a training set without valid
+points fails, as does transforming with no training points.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.neighbors import adaptive_knn
+from tidewater.operators.neighbors import adaptive_knn, valid_points
 
 
 class _AdaptiveKNNParams(Params):
@@ -49,18 +50,20 @@ class AdaptiveKNNClassifier(Estimator, _AdaptiveKNNParams):
             F.col(self.getOrDefault("featuresCol")).cast("array<double>").alias("features"),
             F.col(self.getOrDefault("labelCol")).cast("string").alias("label"),
         ).where(F.col("label").isNotNull())
-        if train.limit(1).count() == 0:
+        dims = train.where(F.col("features").isNotNull()).agg(F.mode(F.size("features"))).first()[0]
+        if dims is None:
             raise ValueError("cannot fit on an empty training set")
-        model = AdaptiveKNNModel(train)
+        model = AdaptiveKNNModel(train.where(valid_points(train, dims)), dims)
         return self._copyValues(model)
 
 
 class AdaptiveKNNModel(Model, _AdaptiveKNNParams):
     """Model: classifies each query row against the training points it was fitted on."""
 
-    def __init__(self, train: DataFrame | None = None) -> None:
+    def __init__(self, train: DataFrame | None = None, dims: int = 0) -> None:
         super().__init__()
         self._train = train
+        self._dims = dims
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self._train is None:
@@ -69,5 +72,6 @@ class AdaptiveKNNModel(Model, _AdaptiveKNNParams):
         queries = dataset.select(
             F.col(id_col).alias("point_id"),
             F.col(self.getOrDefault("featuresCol")).cast("array<double>").alias("features"))
+        queries = queries.where(valid_points(queries, self._dims))
         pred = adaptive_knn(self._train, queries, self.getOrDefault("baseK"), self.getOrDefault("maxK"))
         return dataset.join(pred.withColumnRenamed("point_id", id_col), id_col)

@@ -54,6 +54,13 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.asarray(np.stack(col.to_numpy()), dtype="float64")
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 64) -> Iterator[pd.DataFrame]:
+    """The batches' rows, few at a time, as each is compared with all pivots at once."""
+    for pdf in batches:
+        for start in range(0, len(pdf), rows):
+            yield pdf.iloc[start:start + rows]
+
+
 class _Index:
     """Pivots and per-cell statistics of a training set (all bounded in size)."""
 
@@ -86,9 +93,7 @@ def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index,
     pivots = np.asarray([r["features"] for r in rows], dtype="float64")
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _slices(batches):
             d = _pairwise(_stack(pdf["features"]), pivots)
             cell = np.argmin(d, axis=1)
             out = pdf[["point_id", "features", "label"]].copy()
@@ -111,9 +116,7 @@ def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
     """(query_id, features, cell) rows: home cells, or cells the bound cannot rule out."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _slices(batches):
             d, order = index.order(_stack(pdf["features"]))
             home = index.home_mask(order, k)
             if mode == "home":
