@@ -242,19 +242,14 @@ def popular_categories(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _integrity(name: str, child: DataFrame, key: str, parent: DataFrame, pkey: str) -> DataFrame:
     keys = child.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    parents = parent.select(F.col(pkey).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    orphans = keys.where(F.col("__k").isNotNull()).join(parents, "__k", "left_anti")
-    totals = keys.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__n"))), F.lit(0)).alias("null_keys"),
-    )
-    orphan_rows = orphans.agg(F.coalesce(F.sum("__n"), F.lit(0))).scalar()
-    return totals.select(
-        F.lit(name).alias("check_name"),
-        F.col("child_rows").cast("long"),
-        F.col("null_keys").cast("long"),
-        orphan_rows.cast("long").alias("orphan_rows"),
-    )
+    parents = parent.select(F.col(pkey).alias("__k"), F.lit(True).alias("__known")).distinct()
+    rows = lambda found: F.coalesce(F.sum(F.when(found, F.col("__n"))), F.lit(0)).cast("long")
+    missing = F.col("__k").isNull()
+    return keys.join(parents, "__k", "left").agg(
+        rows(F.lit(True)).alias("child_rows"),
+        rows(missing).alias("null_keys"),
+        rows(~missing & F.col("__known").isNull()).alias("orphan_rows"),
+    ).select(F.lit(name).alias("check_name"), "child_rows", "null_keys", "orphan_rows")
 
 
 def shop_integrity_check(users: DataFrame, orders: DataFrame, lines: DataFrame,
@@ -480,26 +475,17 @@ def purchase_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_sequence(_t(spark, base_dir, "shop_events"))
 
 
-def approx_product_reach(events: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct users per product and funnel step, exact for small groups.
+def approx_product_reach(events: DataFrame, log_entries: int = 12) -> DataFrame:
+    """Estimated distinct users per product and funnel step, in one pass over the log.
 
-    Every (product, step) first gets a HyperLogLog++ sketch of fixed size, so memory per
-    group does not grow with the log. Sketches are poor at a handful of users (two users
-    can share a register, turning 3 into 2), so groups estimated below ``exact_below``
-    are recounted exactly from their own events: that work is bounded by
-    ``exact_below`` users per group, and a hot product never takes this path.
+    Every (product, step) gets a theta sketch of at most 2^``log_entries`` hashes, so memory
+    per group does not grow with the log. A sketch that is not full counts exactly; beyond
+    that the standard error is about 1.6%.
     """
-    steps = events.where(F.col("product_id").isNotNull() & F.col("event").isin(*FUNNEL_STEPS)).select(
-        "product_id", "event", "user_id")
-    sketch = steps.groupBy("product_id", "event").agg(
-        F.approx_count_distinct("user_id", rsd).alias("__est"))
-    small = sketch.where(F.col("__est") < exact_below).select("product_id", "event")
-    exact = steps.join(small, ["product_id", "event"], "left_semi").groupBy("product_id", "event").agg(
-        F.count_distinct("user_id").alias("__exact"))
-    counts = sketch.join(exact, ["product_id", "event"], "left").select(
-        "product_id", "event", F.coalesce("__exact", "__est").alias("__n"))
-    return counts.groupBy("product_id").agg(*[
-        F.coalesce(F.max(F.when(F.col("event") == s, F.col("__n"))), F.lit(0)).cast("long").alias(c)
+    steps = events.where(F.col("product_id").isNotNull() & F.col("event").isin(*FUNNEL_STEPS))
+    return steps.groupBy("product_id").agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.col("event") == s, F.col("user_id")), log_entries))
+        .cast("long").alias(c)
         for s, c in zip(FUNNEL_STEPS, ("view_users", "cart_users", "purchase_users"))
     ])
 
