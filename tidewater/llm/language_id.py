@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from tidewater.llm.text import fold, read_table
+from tidewater.llm.text import fold, read_table, text_function
 
 OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
 BLOCK = 8192
@@ -96,7 +96,7 @@ def language_guess(text: str, model: Dictionaries) -> Column:
         arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
         return pa.StructArray.from_arrays(arrays, names=GUESS_TYPE.names)
 
-    return F.arrow_udf(guess, GUESS_TYPE)(text)
+    return text_function(guess, GUESS_TYPE)(text)
 
 
 def fit_dictionaries(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tidewater.llm.text import read_table, utf8
+from tidewater.llm.text import read_table, text_function, utf8
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -127,7 +127,7 @@ def token_pieces(text: str, definition: str, keep_ids: bool = False) -> Column:
         kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
         return pa.array(rows, pa.list_(pa.struct(kinds | {"ids": pa.binary()})))
 
-    return F.arrow_udf(cut, PIECE_TYPE)(text)
+    return text_function(cut, PIECE_TYPE)(text)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

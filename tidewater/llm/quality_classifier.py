@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tidewater.llm.quality_rules import MEASURES, measure_text
-from tidewater.llm.text import fold, labelled, read_table, utf8
+from tidewater.llm.text import fold, labelled, read_table, text_function, utf8
 
 N_STATISTICS = 12
 
@@ -55,14 +55,14 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
 
 
 def _statistics_column(texts: pa.Array) -> pa.Array:
-    x = text_statistics(utf8(texts))
+    x = text_statistics(list(utf8(texts)))
     ends = pa.array(np.arange(0, x.size + 1, N_STATISTICS, dtype=np.int32))
     return pa.ListArray.from_arrays(ends, pa.array(x.ravel()))
 
 
 def statistics(text: str) -> Column:
     """The transformed statistics of a text column as an array of doubles."""
-    return F.arrow_udf(_statistics_column, ArrayType(DoubleType()))(text)
+    return text_function(_statistics_column, ArrayType(DoubleType()))(text)
 
 
 @dataclass(frozen=True)

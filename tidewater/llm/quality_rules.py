@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import read_table, utf8
+from tidewater.llm.text import read_table, text_function, utf8
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -116,7 +116,7 @@ def _measure_texts(texts: pa.Array) -> pa.Array:
 
 def text_measures(text: str) -> Column:
     """The counts of ``MEASURES`` for a text column, as one struct."""
-    return F.arrow_udf(_measure_texts, MEASURES_TYPE)(text)
+    return text_function(_measure_texts, MEASURES_TYPE)(text)
 
 
 def rule_votes(measures: str) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidewater.session import output_root
 
@@ -14,9 +16,28 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than ASCII white space. ``bytes.split()`` cuts alike."""
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow column as UTF-8 bytes; null becomes empty."""
-    return column.cast(pa.binary()).fill_null(b"").to_pylist()
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow column as UTF-8 bytes, few at a time; null becomes empty."""
+    for start in range(0, len(column), 256):
+        yield from column.slice(start, 256).cast(pa.binary()).fill_null(b"").to_pylist()
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python about 8 MB at a time, unless the session names a size itself.
+
+    A batch exists several times over, in the JVM and in Python, and for each running task.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
+def text_function(function: Callable[[pa.Array], pa.Array], returns: DataType | str) -> Callable[[str], Column]:
+    """An Arrow function on text columns, called with batches of bounded size."""
+    bound_batches(SparkSession.active())
+    return F.arrow_udf(function, returns)
 
 
 def word_count(text: Column) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from tidewater.llm.text import fold, labelled, read_table, utf8
+from tidewater.llm.text import bound_batches, fold, labelled, read_table, text_function, utf8
 from tidewater.session import cut_lineage
 
 STANDS_FOR = {
@@ -164,20 +164,26 @@ class TermReader:
 def fit_characters(docs: DataFrame) -> CharacterModel:
     """Count characters over the plain words of all texts."""
 
+    def characters(words: Counter[bytes]) -> pa.RecordBatch:
+        plain: Counter[str] = Counter()
+        for word, n in words.items():
+            inner = word.decode("utf-8", "replace").lower().strip(OUTER + "!")
+            if inner.isalpha():
+                plain[inner] += n
+        found = character_counts(plain)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["key", "n"]
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[bytes] = Counter()
         for batch in batches:
-            words: Counter[bytes] = Counter()
             for text in utf8(batch["text"]):
                 words.update(text.lower().split())
-            plain: Counter[str] = Counter()
-            for word, n in words.items():
-                inner = word.decode("utf-8", "replace").lower().strip(OUTER + "!")
-                if inner.isalpha():
-                    plain[inner] += n
-            found = character_counts(plain)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["key", "n"]
-            )
+            if len(words) > CACHED_WORDS:
+                yield characters(words)
+                words.clear()
+        yield characters(words)
 
     counted = docs.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rare = counted.filter("n >= 5 or length(key) < 3").collect()
@@ -210,7 +216,7 @@ def term_strength(text: str, shared: Broadcast) -> Column:
         reader = _strength_reader(shared)
         return pa.array([sum(sorted(reader.read(t))[-TOP_TERMS:]) / TOP_TERMS for t in utf8(texts)], pa.float64())
 
-    return F.arrow_udf(strength, DoubleType())(text)
+    return text_function(strength, DoubleType())(text)
 
 
 def restored(text: str, shared: Broadcast) -> Column:
@@ -219,7 +225,7 @@ def restored(text: str, shared: Broadcast) -> Column:
     def restore_all(texts: pa.Array) -> pa.Array:
         return pa.array([restored_text(t, shared.value.characters) for t in texts.to_pylist()], pa.string())
 
-    return F.arrow_udf(restore_all, StringType())(text)
+    return text_function(restore_all, StringType())(text)
 
 
 def fit_terms(known: DataFrame, characters: CharacterModel) -> dict[str, float]:
@@ -230,13 +236,22 @@ def fit_terms(known: DataFrame, characters: CharacterModel) -> dict[str, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TermReader(characters, terms)
+        counts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+
+        def told() -> pa.RecordBatch:
+            keys = list(counts[0] | counts[1])
+            columns = [pa.array(keys, pa.string()), *(pa.array([c[k] for k in keys], pa.int64()) for c in counts)]
+            return pa.RecordBatch.from_arrays(columns, names=["term", "clean", "toxic"])
+
         for batch in batches:
-            counts = (Counter(), Counter())
             for text, label in zip(utf8(batch["text"]), batch["label"].to_pylist(), strict=True):
                 counts[label].update({t for word in reader.read(text) for t in word})
                 counts[label][""] += 1
-            keys = list(counts[0] | counts[1])
-            yield pa.RecordBatch.from_pydict({"term": keys, "clean": [counts[0][k] for k in keys], "toxic": [counts[1][k] for k in keys]})
+            if len(counts[0]) + len(counts[1]) > CACHED_WORDS:
+                yield told()
+                for side in counts:
+                    side.clear()
+        yield told()
 
     counted = known.select("text", "label").mapInArrow(count, "term string, clean long, toxic long")
     sums = cut_lineage(counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic > 3 or term = ''"))
@@ -255,6 +270,7 @@ def fit_terms(known: DataFrame, characters: CharacterModel) -> dict[str, float]:
 
 def fit_toxicity(docs: DataFrame, known: DataFrame) -> ToxicityModel:
     """Learn characters from all of ``docs``, and terms and curve from ``known`` (text, label)."""
+    bound_batches(docs.sparkSession)
     characters = fit_characters(docs)
     weights = fit_terms(known, characters)
     model = ToxicityModel(characters, weights)
