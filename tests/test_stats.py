@@ -267,3 +267,12 @@ def test_jzs_bayes_factor_against_direct_quadrature():
     bf = np.trapezoid(prior * like, g) / (1 + t * t / nu) ** (-(nu + 1) / 2)
     assert D.jzs_bayes_factor(t, n1, n2) == pytest.approx(bf, rel=2e-3)
     assert D.jzs_bayes_factor(0.0, 50, 50) < 1 < D.jzs_bayes_factor(4.0, 50, 50)
+
+
+@pytest.mark.parametrize("per_group", [1_500_000, 15_000_000, 500_000_000])
+def test_power_of_large_groups_follows_the_normal_law(per_group):
+    shift = 2.0
+    found = D.welch_power(shift / math.sqrt(per_group / 2), per_group, per_group)
+    cut = 1.959963984540054
+    expected = 0.5 * (math.erfc((cut - shift) / math.sqrt(2)) + math.erfc((cut + shift) / math.sqrt(2)))
+    assert found == pytest.approx(expected, abs=1e-5)
