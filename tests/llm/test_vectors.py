@@ -38,3 +38,16 @@ def test_no_vectors(spark):
 def test_forest_keeps_groups_whole():
     linked = np.ones((50, 60), bool)
     assert len(cover_tree.forest(linked)) == 109
+
+
+def test_each_vector_length_is_searched(spark):
+    rng = np.random.default_rng(4)
+    pairs = [(length, rng.normal(size=length)) for length in (8, 5) for _ in range(100)]
+    vectors = [[1.0, 2.0, 3.0], *(v.tolist() for _, x in pairs for v in (x, x + 0.001))]
+    found = cover_tree.near_duplicate_vectors(
+        spark.createDataFrame(list(enumerate(vectors)), "id long, embedding array<double>"), cosine=0.9999
+    )
+    got = {r["id"]: (r["n_links"], r["component_id"]) for r in found.collect()}
+    for i in range(1, len(vectors), 2):
+        assert got[i] == got[i + 1] == (1, i)
+    assert got[0] == (0, 0)

@@ -12,18 +12,20 @@ cells and the cells into blocks of at most about ``BLOCK`` vectors. A vector is
 cells within its reach, and each pair of blocks is walked by one task. Where vectors lie too far
 apart for balls to separate them, leaves stay large and are compared by matrix products.
 
-Equal vectors are compared once and counted as often as they occur. Vectors that are null, zero,
-or hold null or non-finite components link with nothing; nor do vectors of another length than
-that of the sample's first vector.
+Equal vectors are compared once and counted as often as they occur. Vectors of each length have
+cells of their own and are compared among themselves. Vectors that are null, zero, or hold null or
+non-finite components link with nothing.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
@@ -129,10 +131,10 @@ def _join_blocks(cosine: float):
         counts = np.zeros(len(node), np.int64)
         links: list[tuple[int, int]] = []
         sides = [np.flatnonzero(first), np.flatnonzero(~first)]
-        if first.all():
+        if table["low"][0] == table["high"][0]:
             tree = build_tree(x, sides[0])
             pairs = close_leaves(tree, tree, distance)
-        elif len(sides[0]):
+        elif len(sides[0]) and len(sides[1]):
             pairs = close_leaves(build_tree(x, sides[0]), build_tree(x, sides[1]), distance)
         else:
             pairs = []
@@ -165,19 +167,44 @@ def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True) if len(x) else x
 
 
+def by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that occurs, the places of the vectors that have it, and their unit rows."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        yield length, at, unit_rows(vectors if len(at) == len(lengths) else vectors.take(pa.array(at)))
+
+
+def distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distances between unit rows and centres."""
+    return np.sqrt(np.maximum(0, 2 - 2 * x @ centres.T))
+
+
 def comparable(vector: str) -> Column:
     """Whether a vector has a direction: not null, all components finite, some not zero."""
     finite = F.forall(vector, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v))
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def sample_cells(points: DataFrame, count: int) -> np.ndarray:
-    """Centres of at most ``MAX_CELLS`` cells: the largest balls of a tree over a bounded sample."""
-    share = F.xxhash64("node") / F.lit(2.0**64) + 0.5 < F.lit(SAMPLE / max(count, 1))
-    rows = points.filter(share).select("embedding").limit(2 * SAMPLE).collect() or points.limit(1).collect()
-    length = len(rows[0]["embedding"])
-    x = np.array([r["embedding"] for r in rows if len(r["embedding"]) == length], float)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+def sample_cells(points: DataFrame, counts: dict[int, int]) -> dict[int, np.ndarray]:
+    """Centres of the cells for each vector length, given how many vectors have it.
+
+    A length with few vectors has one cell, whose centre may lie anywhere.
+    """
+    centres = {length: np.eye(1, length) for length in counts}
+    shares = [F.lit(x) for length, n in counts.items() if n > LEAF for x in (length, SAMPLE / n)]
+    if shares:
+        share = F.try_element_at(F.create_map(*shares), F.size("embedding"))
+        sample: dict[int, list] = {}
+        for row in points.filter(F.xxhash64("node") / F.lit(2.0**64) + 0.5 < share).select("embedding").collect():
+            sample.setdefault(len(row["embedding"]), []).append(row["embedding"])
+        centres |= {length: largest_balls(np.array(rows, float)) for length, rows in sample.items()}
+    return centres
+
+
+def largest_balls(x: np.ndarray) -> np.ndarray:
+    """Centres of at most ``MAX_CELLS`` balls at the top of a tree over the rows of ``x``."""
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
     leaves = [build_tree(x, np.arange(len(x)))]
     while inner := [n for n in leaves if n.children]:
         widest = max(inner, key=lambda n: n.reach)
@@ -193,30 +220,39 @@ def similar_vectors(points: DataFrame, cosine: float) -> DataFrame:
     Rows with positive ``links`` count a vector's partners, copies included; the others are links
     that join everything linked.
     """
-    count = points.count()
-    if not count:
+    lengths = points.groupBy(F.size("embedding").alias("length")).count().collect()
+    if not lengths:
         return points.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("copies").alias("links"))
-    centres = sample_cells(points, count)
-    same_length = points.filter(F.size("embedding") == centres.shape[1])
+    centres = sample_cells(points, {r["length"]: r["count"] for r in lengths})
+    first_cell, cell_count = {}, 0
+    for length, own_centres in centres.items():
+        first_cell[length] = cell_count
+        cell_count += len(own_centres)
     near = StructType([StructField("cell", IntegerType()), StructField("away", DoubleType())])
 
     def nearest(vectors: pa.Array) -> pa.Array:
-        away = np.sqrt(np.maximum(0, 2 - 2 * unit_rows(vectors) @ centres.T)) if len(vectors) else np.zeros((0, 1))
-        return pa.StructArray.from_arrays(
-            [pa.array(away.argmin(1), pa.int32()), pa.array(away.min(1))], names=["cell", "away"]
-        )
+        cell, away = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        for length, at, x in by_length(vectors):
+            far = distances(x, centres[length])
+            cell[at], away[at] = first_cell[length] + far.argmin(1), far.min(1)
+        return pa.StructArray.from_arrays([pa.array(cell), pa.array(away)], names=["cell", "away"])
 
-    celled = cut_lineage(same_length.withColumn("near", F.arrow_udf(nearest, near)("embedding")))
+    celled = cut_lineage(points.withColumn("near", F.arrow_udf(nearest, near)("embedding")))
     cells = celled.groupBy("near.cell").agg(F.max("near.away").alias("reach"), F.count("*").alias("n")).collect()
-    reach = np.full(len(centres), -np.inf)
-    blocks = np.ones(len(centres), int)
+    reach = np.full(cell_count, -np.inf)
+    blocks = np.ones(cell_count, int)
     for c in cells:
         reach[c["cell"]], blocks[c["cell"]] = c["reach"], -(-c["n"] // BLOCK)
     limit = reach + np.sqrt(2 - 2 * cosine) + 1e-6
 
     def within(vectors: pa.Array) -> pa.Array:
-        away = np.sqrt(np.maximum(0, 2 - 2 * unit_rows(vectors) @ centres.T)) if len(vectors) else []
-        return pa.array([np.flatnonzero(row <= limit).tolist() for row in away], pa.list_(pa.int32()))
+        cells: list[list[int]] = [[] for _ in range(len(vectors))]
+        for length, at, x in by_length(vectors):
+            first = first_cell[length]
+            own_limit = limit[first : first + len(centres[length])]
+            for i, far in zip(at.tolist(), distances(x, centres[length]), strict=True):
+                cells[i] = (first + np.flatnonzero(far <= own_limit)).tolist()
+        return pa.array(cells, pa.list_(pa.int32()))
 
     partners = F.arrow_udf(within, ArrayType(IntegerType()))("embedding")
     block_count = F.array(*(F.lit(int(b)) for b in blocks))
