@@ -14,8 +14,10 @@ its own beginning. A text that is null or has no letter has no language.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from tidewater.llm.text import fold, read_table, text_function
 
 OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
 BLOCK = 8192
+STRETCH = 50
+"""Words of a text that are looked at together to tell whether they repeat."""
 GUESS_TYPE = StructType(
     [
         StructField("language", StringType()),
@@ -99,30 +103,53 @@ def language_guess(text: str, model: Dictionaries) -> Column:
     return text_function(guess, GUESS_TYPE)(text)
 
 
+def varied_text(texts: Iterable[bytes], room: int) -> bytes:
+    """Up to ``room`` bytes of the texts, less stretches that mostly repeat words or earlier phrases.
+
+    Texts that consist of such stretches only are taken as they are.
+    """
+    kept, spare, size = [], b"", 0
+    seen: set[tuple[bytes, ...]] = set()
+    for text in texts:
+        spare = spare or text[:room]
+        words = text.split()
+        for start in range(0, len(words), STRETCH):
+            stretch = words[start : start + STRETCH]
+            phrases = {tuple(stretch[i : i + 3]) for i in range(len(stretch))} - seen
+            if 2 * min(len(set(stretch)), len(phrases)) > len(stretch):
+                seen |= phrases
+                kept.append(b" ".join(stretch))
+                size += len(kept[-1]) + 1
+            if size > room:
+                return b" ".join(kept)[:room]
+    return b" ".join(kept) or spare
+
+
 def fit_dictionaries(
     docs: DataFrame, sample_docs: int = 200, dictionary_bytes: int = 200_000
 ) -> Dictionaries:
     """Fill a dictionary per value of ``lang`` from about ``sample_docs`` documents each.
 
     The sample is the share of documents with the smallest hashes of their texts, so it is the
-    same in every run; copies of one text count once, and texts that mostly repeat their own
-    words are left out, as they would fill a dictionary with few words.
+    same in every run; copies of one text count once, and stretches that mostly repeat are left
+    out, as they would fill a dictionary with few words. Every language with a letter to learn from
+    gets a dictionary.
     """
-    named = docs.filter("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    named = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    distinct = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(r["n"], 1) for r in named.groupBy("lang").agg(distinct).collect()}
     if not sizes:
         return Dictionaries((), ())
     place = F.xxhash64("text") / F.lit(2.0**64) + 0.5
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample_docs / n)))
     sample = named.filter(place < share[F.col("lang")]).select("lang", "text", place.alias("place"))
-    texts: dict[str, dict[bytes, None]] = {name: {} for name in sorted(sizes)}
-    for row in sample.distinct().orderBy("lang", "place", "text").toLocalIterator():
-        text = letters_only(row["text"])
-        words = text.split()
-        if 2 * len(set(words)) > len(words):
-            texts[row["lang"]][text] = None
-    contents = {k: b" ".join(v)[:dictionary_bytes] for k, v in texts.items()}
-    filled = {k: v for k, v in contents.items() if len(v) >= 8}
+    rows = sample.distinct().orderBy("lang", "place", "text").toLocalIterator()
+    contents = {
+        name: varied_text((letters_only(row["text"]) for row in own), dictionary_bytes)
+        for name, own in groupby(rows, lambda row: row["lang"])
+    }
+    # An encoder takes no dictionary of under 8 bytes.
+    filled = {k: v if len(v) >= 8 else b" ".join([v] * 8) for k, v in contents.items() if v}
     return Dictionaries(tuple(filled), tuple(filled.values()))
 
 
