@@ -268,8 +268,14 @@ def fit_terms(known: DataFrame, characters: CharacterModel) -> dict[str, float]:
     return {r["term"]: r["weight"] for r in rows}
 
 
+def fitted_sample(known: DataFrame) -> DataFrame:
+    """About ``MAX_FITTED`` of the rows; copies of a text are drawn one by one, by their ``doc_id``."""
+    place = F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5
+    return known.filter(place < F.lit(MAX_FITTED / max(known.count(), 1)))
+
+
 def fit_toxicity(docs: DataFrame, known: DataFrame) -> ToxicityModel:
-    """Learn characters from all of ``docs``, and terms and curve from ``known`` (text, label)."""
+    """Learn characters from all of ``docs``, and terms and curve from ``known`` (doc_id, text, label)."""
     bound_batches(docs.sparkSession)
     characters = fit_characters(docs)
     weights = fit_terms(known, characters)
@@ -277,8 +283,7 @@ def fit_toxicity(docs: DataFrame, known: DataFrame) -> ToxicityModel:
     if not weights:
         return ToxicityModel(characters, weights, 0.0, 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    share = F.xxhash64("text") / F.lit(2.0**64) + 0.5 < F.lit(MAX_FITTED / max(known.count(), 1))
-    rows = known.filter(share).select(term_strength("text", shared).alias("x"), "label").collect()
+    rows = fitted_sample(known).select(term_strength("text", shared).alias("x"), "label").collect()
     x, y = np.array([[r["x"], 1.0] for r in rows]), np.array([r["label"] for r in rows], float)
     curve = np.zeros(2)
     for _ in range(50):  # Newton's method with a slight pull to zero, which bounds separable data
@@ -296,7 +301,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
     known = labelled(docs.filter(~held_out), read_table(spark, tables_dir, "labels"), "toxic")
-    model = fit_toxicity(docs, known.select("text", "label"))
+    model = fit_toxicity(docs, known.select("doc_id", "text", "label"))
     shared = spark.sparkContext.broadcast(model)
     strength = docs.select("doc_id", held_out.alias("held_out"), term_strength("text", shared).alias("strength"))
     score = 1 / (1 + F.exp(-(F.col("strength") * model.slope + model.offset)))
