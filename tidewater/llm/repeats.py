@@ -54,8 +54,12 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and hash of each stretch of a text given as bytes."""
+def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and hash of each stretch of a text given as bytes.
+
+    The last array tells where the hash occurs again within a window, as it does if the stretch
+    holds two equal windows.
+    """
     found = []
     up, down = _powers(MULTIPLIER), _powers(pow(MULTIPLIER, -1, 1 << 64))
     for at in range(0, len(text) - PASSAGE + 1, CHUNK):
@@ -65,9 +69,12 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = (sums[GRAM:] - sums[:-GRAM]) * down[: len(sums) - GRAM]
         low = (low ^ (low >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         low ^= low >> np.uint64(32)
+        again = np.zeros(len(low), bool)
         width = 1
         while width < WINDOWS:
-            low = np.minimum(low[:-width], low[width:])
+            a, b = low[:-width], low[width:]
+            again = (a == b) | np.where(a < b, again[:-width], again[width:])
+            low = np.minimum(a, b)
             width *= 2
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         size = np.diff(np.append(first, len(low)))
@@ -75,9 +82,9 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = np.repeat(first, pieces) + WINDOWS * inner
         size = np.minimum(np.repeat(size, pieces) - WINDOWS * inner, WINDOWS)
-        found.append((start + at, size, low[start].view(np.int64)))
+        found.append((start + at, size, low[start].view(np.int64), np.logical_or.reduceat(again, start)))
     if not found:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -177,18 +184,19 @@ def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     partner any more and travel under hashes of their own.
     """
     for batch in batches:
-        keys, docs, places = [], [], []
+        keys, docs, places, doubles = [], [], [], []
         for doc, text in zip(batch["doc"].to_pylist(), utf8(batch["text"])):
-            start, _, key = stretches(np.frombuffer(text, np.uint8))
+            start, _, key, again = stretches(np.frombuffer(text, np.uint8))
             keys.append(key)
+            doubles.append(again)
             docs.append(np.full(len(key), doc))
             places.append(start + _variant(text))
         if not keys:
             continue
         key, doc, place = map(np.concatenate, (keys, docs, places))
         _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        repeated = count[group] > 1
-        own = repeated & (first[group] != np.arange(len(key)))
+        repeated = (count[group] > 1) | np.concatenate(doubles)
+        own = first[group] != np.arange(len(key))
         key = np.where(own, key ^ (place * np.int64(0x5851F42D4C957F2D) + doc), key)
         yield pa.RecordBatch.from_arrays(
             [pa.array(key), pa.array(doc), pa.array(place), pa.array(1 + repeated.astype(np.int32))],
@@ -205,7 +213,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = []
         for doc, packed, places in zip(*(batch[c].to_pylist() for c in ("doc", "packed", "places"))):
             text = zlib.decompress(packed)
-            start, size, key = stretches(np.frombuffer(text, np.uint8))
+            start, size, key, _ = stretches(np.frombuffer(text, np.uint8))
             variant = _variant(text)
             wanted = np.isin(start + variant, places)
             for s, n, k in zip(start[wanted].tolist(), size[wanted].tolist(), key[wanted].tolist()):
