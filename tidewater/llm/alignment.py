@@ -43,7 +43,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """Where byte-level tokenizers of this family split a text before merging."""
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 LANE_TOKENS = 512
 """Tokens after which a text is entered anew, if both tokenizers end a token around there."""
 BLOCK_TOKENS = 1_000_000
@@ -129,13 +129,26 @@ class PairEncoder:
         return np.frombuffer(b"".join(a), np.uint32), np.frombuffer(b"".join(b), np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        """Add words to those known; words that change have no pieces."""
-        for word, pieces in zip(words, self.pieces.encode([w[1:] for w in words], num_threads=1)):
-            # Long runs of white space overflow the faster library's stack.
-            if len(word) < 10_000:
-                ids = self.byte_level.encode_ordinary(word)
-            else:
-                ids = self.any_length.encode(word, add_special_tokens=False).ids
+        """Add words to those known, most in one go; words that a tokenizer changes have no pieces."""
+        # Long runs of white space overflow the faster library's stack.
+        plain = [w for w in words if len(w) < 10_000 and not w[-1].isspace()]
+        text = "".join(plain)
+        pieces = self.pieces.encode(text[1:], num_threads=1)
+        if b"".join(map(self.piece_bytes.__getitem__, pieces)) == text.encode():
+            ends = np.cumsum([len(word.encode()) for word in plain])
+            sides = []
+            for ids, lengths in (
+                (self.byte_level.encode_ordinary(text), self.byte_lengths),
+                (pieces, self.piece_lengths),
+            ):
+                data = np.array(ids, np.uint32)
+                stops = (4 * (np.searchsorted(np.cumsum(lengths[data]), ends) + 1)).tolist()
+                sides.append(map(data.tobytes().__getitem__, map(slice, [0, *stops], stops)))
+            self.known.update(zip(plain, zip(*sides)))
+            words = set(words).difference(plain)
+        for word in words:
+            ids = self.any_length.encode(word, add_special_tokens=False).ids
+            pieces = self.pieces.encode(word[1:], num_threads=1)
             same = b"".join(map(self.piece_bytes.__getitem__, pieces)) == word.encode()
             self.known[word] = array("I", ids).tobytes(), array("I", pieces if same else ()).tobytes()
 
@@ -250,17 +263,28 @@ def align_documents(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+@lru_cache(maxsize=8)
+def _numerals(count: int, mark: str) -> np.ndarray:
+    return np.array([f"{i}{mark}" for i in range(count)], "S")
+
+
 def _group_digests(found: Aligned) -> list[str]:
     """SHA-256 of each text's groups: ids of both sides, joined by ``,`` within a side, ``|`` and ``;``."""
-    texts = []
-    for ids, cuts in ((found.ids_a, found.cut_a), (found.ids_b, found.cut_b)):
-        numbers = list(map(str, ids.tolist()))
-        ends = (cuts + 1).tolist()
-        texts.append([",".join(numbers[i:j]) for i, j in zip([0, *ends], ends)])
-    groups = list(map("|".join, zip(*texts)))
-    bounds = np.searchsorted(found.cut_a, found.starts_a).tolist()
+    groups_a, groups_b = (np.diff(cut, prepend=-1) for cut in (found.cut_a, found.cut_b))
+    before_a = np.repeat(found.cut_b + 1 - groups_b, groups_a)  # tokens of the other side written earlier
+    before_b = np.repeat(found.cut_a + 1, groups_b)
+    most = int(max(found.ids_a.max(), found.ids_b.max())) + 1
+    written = np.empty(len(found.ids_a) + len(found.ids_b), f"S{len(str(most)) + 1}")
+    for ids, before, cut, mark in (
+        (found.ids_a, before_a, found.cut_a, "|"),
+        (found.ids_b, before_b, found.cut_b, ";"),
+    ):
+        numerals = _numerals(most, ",")[ids]
+        numerals[cut] = _numerals(most, mark)[ids[cut]]
+        written[np.arange(len(ids)) + before] = numerals
+    bounds = (found.starts_a + found.starts_b).tolist()
     return [
-        hashlib.sha256(";".join(groups[i:j]).encode()).hexdigest() if j > i else ""
+        hashlib.sha256(written[i:j].tobytes().translate(None, b"\0")[:-1]).hexdigest() if j > i else ""
         for i, j in zip(bounds, bounds[1:])
     ]
 
