@@ -21,13 +21,13 @@ the text are told apart by their texts' checksums, in that order.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +37,16 @@ PASSAGE = 100
 GRAM = 37
 """Length of the strings whose hashes deal the windows out."""
 WINDOWS = PASSAGE - GRAM + 1
-"""Strings of that length in a window, a power of two; also the most windows in a stretch."""
+"""Strings of that length in a window, a power of two."""
+STRETCH = 60
+"""Windows in a stretch at most; its text is then shorter than 160 bytes, which saves a round of sorting."""
 CHUNK = 1 << 17
-INDEX_BYTES = 250000
+INDEX_BYTES = 200_000
 """Text indexed at a time; more only if a single hash has more."""
 GROUP_BYTES = 8_000_000
 """Text of the collection for each group of stretches."""
+START = 5
+"""Bytes that suffixes are first sorted by; with a place in the text they fit one number."""
 MULTIPLIER = 0x9E3779B97F4A7C15
 NO_ID = -(2**63)
 
@@ -78,10 +82,10 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
             width *= 2
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         size = np.diff(np.append(first, len(low)))
-        pieces = -(-size // WINDOWS)
+        pieces = -(-size // STRETCH)
         inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(first, pieces) + WINDOWS * inner
-        size = np.minimum(np.repeat(size, pieces) - WINDOWS * inner, WINDOWS)
+        start = np.repeat(first, pieces) + STRETCH * inner
+        size = np.minimum(np.repeat(size, pieces) - STRETCH * inner, STRETCH)
         found.append((start + at, size, low[start].view(np.int64), np.logical_or.reduceat(again, start)))
     if not found:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
@@ -108,16 +112,16 @@ def run_index(text: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """The run-length index of a text: places of run heads, of the suffixes above, and match lengths.
 
     ``text`` holds a 0 after each of its strings and bytes plus one elsewhere; ``stop`` is the place of
-    the 0 after each position. Suffixes are sorted by their first 4 characters, then by twice as
-    many each time; strings that end alike are ordered by place.
+    the 0 after each position. Suffixes are sorted by their first characters, then by twice as many
+    each time; strings that end alike are ordered by place.
     """
     n = len(text)
     left = stop - np.arange(n)
-    key, width = text.astype(np.int64), 1
-    for width in (1, 2):
-        after = np.append(key[width:], np.zeros(width, np.int64))
-        key = key << (9 * width) | np.where(left >= width, after, 0)
-    ranks, width = [], 4
+    key = text.astype(np.int64)
+    for width in range(1, START):
+        after = np.append(text[width:], np.zeros(width, text.dtype))
+        key = key << 9 | np.where(left >= width, after, 0)
+    ranks, width = [], START
     while True:
         order, dense = _sorted_places(key)
         if dense[-1] == n - 1:
@@ -136,7 +140,7 @@ def run_index(text: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for width, rank in reversed(ranks):
         a, b = np.minimum(place + length, n - 1), np.minimum(above + length, n - 1)
         length += width * (rank[a] == rank[b])
-    for _ in range(3):
+    for _ in range(START - 1):
         a, b = np.minimum(place + length, n - 1), np.minimum(above + length, n - 1)
         length += text[a] == text[b]
     top = order[0]
@@ -212,7 +216,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         rows = []
         for doc, packed, places in zip(*(batch[c].to_pylist() for c in ("doc", "packed", "places"))):
-            text = zlib.decompress(packed)
+            text = zstandard.decompress(packed)
             start, size, key, _ = stretches(np.frombuffer(text, np.uint8))
             variant = _variant(text)
             wanted = np.isin(start + variant, places)
@@ -266,10 +270,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, packed, found in zip(*(batch[c].to_pylist() for c in ("doc", "packed", "found"))):
-            text = zlib.decompress(packed)
+            text = zstandard.decompress(packed)
+            if not found:
+                rows.append((doc, len(text), 0, 0, text))
+                continue
             variant = _variant(text)
             edges = np.zeros(len(text) + 1, np.int32)
-            for span in found or ():
+            for span in found:
                 start = span["place"] - variant
                 if 0 <= start < len(text):
                     edges[start] += 1
@@ -296,7 +303,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = listed.withColumn("times", F.expr("sum(times) over (partition by key)")).filter("times > 1")
     places = repeated.groupBy("doc").agg(F.collect_set("place").alias("places"))
     # Both joins below read the same shuffled texts.
-    pack = text_function(lambda column: pa.array([zlib.compress(t, 1) for t in utf8(column)], pa.binary()), "binary")
+    pack = text_function(lambda column: pa.array([zstandard.compress(t, 1) for t in utf8(column)], pa.binary()), "binary")
     packed = texts.select("doc", pack("text").alias("packed"))
     cut = packed.join(places.hint("merge"), "doc").mapInArrow(_cut_stretches, CUT_SCHEMA)
     known_copy = F.xxhash64("doc", "place")
