@@ -68,7 +68,7 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_listings(_raw(spark, base_dir))
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
+def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for this run's output tables (never an existing path)."""
     return f"{output_root(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
@@ -439,7 +439,7 @@ def price_histogram(cleaned: DataFrame, bins: int = 10, log: bool = False,
 
 def clean_listings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the cleaned listings table to a new run folder and return it."""
-    return write_table(_clean(spark, base_dir), f"{_run_folder(spark, 'clean_listings')}/listings")
+    return write_table(_clean(spark, base_dir), f"{run_folder(spark, 'clean_listings')}/listings")
 
 
 def listings_missing_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +451,7 @@ def listings_star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write fact, hosts and locality tables; fail if joining them back loses rows."""
     cleaned = _clean(spark, base_dir)
     fact, hosts, locality = star_schema(cleaned, read_table(spark, base_dir, "neighbourhoods"))
-    folder = _run_folder(spark, "listings_star_schema")
+    folder = run_folder(spark, "listings_star_schema")
     fact_w = write_table(fact, f"{folder}/fact")
     hosts_w = write_table(hosts, f"{folder}/hosts")
     loc_w = write_table(locality, f"{folder}/locality")
@@ -555,13 +555,13 @@ def price_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def locality_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the locality table to a new run folder and return it."""
     dim = locality_dimension(_clean(spark, base_dir))
-    return write_table(dim, f"{_run_folder(spark, 'locality_dimension')}/locality")
+    return write_table(dim, f"{run_folder(spark, 'locality_dimension')}/locality")
 
 
 def hosts_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the hosts table, check every cleaned listing's host is in it, return it."""
     cleaned = _clean(spark, base_dir)
-    hosts = write_table(hosts_dimension(cleaned), f"{_run_folder(spark, 'hosts_dimension')}/hosts")
+    hosts = write_table(hosts_dimension(cleaned), f"{run_folder(spark, 'hosts_dimension')}/hosts")
     missing = missing_hosts(cleaned, hosts).count()
     if missing:
         raise RuntimeError(f"{missing} cleaned listings have no row in the hosts table")
