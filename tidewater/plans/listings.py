@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import strict_iso_date
 from tidewater.operators.distributions import histogram
+from tidewater.operators.nearby import nearest_by_spot
 from tidewater.operators.ordering import exact_quantiles, midranks, running_totals, surrogate_keys
 from tidewater.session import output_root
 from tidewater.sources import read_table
@@ -346,6 +347,25 @@ def price_midranks(cleaned: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- correlation
 
 
+def comparable_prices(cleaned: DataFrame, k: int = 20) -> DataFrame:
+    """Each listing's price against the median of the ``k`` nearest others of its room type.
+
+    Distances count in whole metres, ties go to the smaller id, and listings at the same spot
+    are comparable too. A listing without any comparable has NULL for all but their count.
+    """
+    spot = ["room_type", "latitude", "longitude"]
+    near = nearest_by_spot(cleaned.select("id", *spot, "price"), "room_type", k + 1)
+    others = F.slice(F.filter("near", lambda x: x["id"] != F.col("id")), 1, k)
+    found = cleaned.select("id", "price", *spot).join(near, spot).withColumn("__near", others)
+    n = F.size("__near")
+    ordered = F.array_sort(F.transform("__near", lambda x: x["price"]))
+    middle = (F.get("__prices", F.floor((n - 1) / 2).cast("int")) + F.get("__prices", F.floor(n / 2).cast("int"))) / 2
+    return found.withColumn("__prices", ordered).withColumn("median_price", F.when(n > 0, middle)).select(
+        "id", "room_type", "price", n.alias("comparables"),
+        F.when(n > 0, F.element_at("__near", -1)["metres"]).alias("radius_m"), "median_price",
+        F.when(F.col("median_price") != 0, F.col("price") / F.col("median_price")).alias("price_ratio"))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values are present.
 
@@ -522,6 +542,11 @@ def price_midranks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_midranks(_clean(spark, base_dir))
 
 
+def comparable_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price of each listing against the nearest listings of its room type."""
+    return comparable_prices(_clean(spark, base_dir))
+
+
 def listings_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run :func:`listings_correlation` on the tables under ``base_dir``."""
     return listings_correlation(_clean(spark, base_dir))
@@ -780,3 +805,18 @@ SELECT c.id, c.name, c.host_id, c.latitude, c.longitude, c.room_type, c.price,
 FROM cleaned c LEFT JOIN neighbourhoods n
   ON n.neighbourhood_group = c.neighbourhood_group AND n.neighbourhood = c.neighbourhood
 """
+
+COMPARABLE_PRICES_SQL = f"""
+WITH {CLEANED_CTE_SQL},
+d AS (SELECT a.id, a.room_type, a.price, b.id AS other, b.price AS other_price,
+             CAST(floor(0.5 + 2 * 6371000 * asin(least(1, sqrt(
+               power(sin(radians(b.latitude - a.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * power(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS BIGINT) AS metres
+      FROM cleaned a LEFT JOIN cleaned b ON a.room_type = b.room_type AND a.id <> b.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY metres, other) AS place FROM d),
+s AS (SELECT id, room_type, price, CAST(count(other) AS INTEGER) AS comparables, max(metres) AS radius_m,
+             median(other_price) AS median_price
+      FROM r WHERE place <= 20 GROUP BY id, room_type, price)
+SELECT *, price / nullif(median_price, 0) AS price_ratio FROM s
+"""
