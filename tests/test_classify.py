@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.compare import assert_same
+from tests.conftest import duck_for
 from tidewater.operators import neighbors as N
 from tidewater.plans import classify as C
 
@@ -91,3 +93,20 @@ def test_estimator_matches_function(spark, small_dir):
     empty = spark.createDataFrame([], "point_id long, features array<double>, label string")
     with pytest.raises(ValueError):
         AdaptiveKNNClassifier().fit(empty)
+
+
+def test_tuning_matches_reference_sql(spark, small_dir):
+    assert_same(C.tune_adaptive_knn_job(spark, small_dir), duck_for(small_dir).sql(C.TUNE_ADAPTIVE_KNN_SQL))
+
+
+def test_search_skips_the_own_fold(spark):
+    rng = np.random.default_rng(2)
+    x, fold = rng.normal(size=(300, 3)), rng.integers(0, 3, 300)
+    x[:100] = x[0]
+    fold[:100] = 0
+    df = spark.createDataFrame([(i, v.tolist(), "A", int(f)) for i, (v, f) in enumerate(zip(x, fold))],
+                               "point_id long, features array<double>, label string, fold int")
+    found = N.knn_join(df, df, 4, apart="fold").toPandas().sort_values("rank")
+    for i, near in found.groupby("query_id").neighbor_id:
+        d = np.where(fold == fold[i], np.inf, np.sqrt(((x - x[i]) ** 2).sum(1)))
+        assert list(near) == list(np.lexsort((np.arange(300), d))[:4])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
+from tests.conftest import duck_for
 from tidewater.operators.logit import fit_logits
 from tidewater.plans import experiment as X
 
@@ -164,3 +167,22 @@ def test_covariate_balance_matches_brute_force(spark, sf_dir):
         assert got.loc[c, "statistic"] == pytest.approx(u) and got.loc[c, "p_value"] == pytest.approx(p, rel=1e-7)
         assert got.loc[c, "median_a"] == pytest.approx(np.median(a))
         assert got.loc[c, "median_b"] == pytest.approx(np.median(b))
+
+
+def test_process_steps_match_reference_sql(spark, sf_dir):
+    assert_same(X.process_steps_by_arm_job(spark, sf_dir), duck_for(sf_dir).sql(X.PROCESS_STEPS_BY_ARM_SQL))
+
+
+def test_process_steps_of_one_visit(spark):
+    # Made-up visit: it goes back once, repeats a step, and two steps share an instant.
+    at = lambda second: dt.datetime(2023, 4, 1, 0, 0, second)
+    steps = [("start", 0), ("step_1", 5), ("start", 7), ("step_1", 9), ("step_2", 9), ("step_2", 12), ("help", 13)]
+    log = spark.createDataFrame([(1, "x", "v", name, at(s)) for name, s in steps],
+                                "client_id long, visitor_id string, visit_id string, process_step string, date_time timestamp_ntz")
+    arms = spark.createDataFrame([(1, "Test"), (2, "Control"), (3, None)], "client_id long, variation string")
+    found = {(r[0], r[1]): tuple(r)[2:] for r in X.process_steps_by_arm(log, arms).collect()}
+    assert found["Test", "start"] == (1, None, None, 0)
+    assert found["Test", "step_1"] == (1, 1.0, 5.0, 1)
+    assert found["Test", "step_2"] == (1, 1.0, 4.0, 1)
+    assert found["Test", "step_3"] == (0, 0.0, None, 0) and found["Test", "confirm"] == (0, None, None, 0)
+    assert found["Control", "start"] == (0, None, None, 0) and len(found) == 10

@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewater.plans import classify, dashboard, experiment, listings, price_studies, shop
+from tidewater.plans import classify, customers, dashboard, experiment, listings, price_studies, shop
 from tidewater.session import build_session
 from tidewater.streaming import events
 
-MODULES = (shop, listings, dashboard, price_studies, experiment, classify, events)
+MODULES = (shop, customers, listings, dashboard, price_studies, experiment, classify, events)
 
 
 def available_jobs() -> dict:

@@ -25,7 +25,7 @@ The approximate join shrinks the bound of the second pass, so it visits fewer ce
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -96,13 +96,13 @@ def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index,
         for pdf in _slices(batches):
             d = _pairwise(_stack(pdf["features"]), pivots)
             cell = np.argmin(d, axis=1)
-            out = pdf[["point_id", "features", "label"]].copy()
+            out = pdf[["point_id", "features", "label", "fold"]].copy()
             out["cell"] = cell.astype("int32")
             out["pivot_distance"] = d[np.arange(len(cell)), cell]
             yield out
 
-    cells = train.select("point_id", "features", "label").mapInPandas(
-        assign, "point_id long, features array<double>, label string, cell int, pivot_distance double")
+    cells = train.select("point_id", "features", "label", "fold").mapInPandas(
+        assign, "point_id long, features array<double>, label string, fold int, cell int, pivot_distance double")
     cells = cut_lineage(cells)
     counts = np.zeros(len(pivots))
     radii = np.zeros(len(pivots))
@@ -113,7 +113,7 @@ def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index,
 
 
 def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
-    """(query_id, features, cell) rows: home cells, or cells the bound cannot rule out."""
+    """(query_id, features, fold, cell) rows: home cells, or cells the bound cannot rule out."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _slices(batches):
@@ -130,10 +130,11 @@ def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
                 yield pd.DataFrame({
                     "query_id": pdf["query_id"].to_numpy()[rows],
                     "features": pdf["features"].to_numpy()[rows],
+                    "fold": pdf["fold"].to_numpy()[rows],
                     "cell": cells.astype("int32"),
                 })
 
-    return queries.mapInPandas(route, "query_id long, features array<double>, cell int")
+    return queries.mapInPandas(route, "query_id long, features array<double>, fold int, cell int")
 
 
 def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, block: int) -> DataFrame:
@@ -149,10 +150,10 @@ def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, bloc
     n_qb = F.element_at(qb_lit, F.col("cell") + 1)
     train_side = cells.select(
         "cell", F.pmod(F.xxhash64("point_id"), n_tb).cast("int").alias("tb"),
-        F.explode(F.sequence(F.lit(0), n_qb - 1)).alias("qb"), "point_id", "features", "label")
+        F.explode(F.sequence(F.lit(0), n_qb - 1)).alias("qb"), "point_id", "features", "label", "fold")
     query_side = routed.select(
         "cell", F.explode(F.sequence(F.lit(0), n_tb - 1)).alias("tb"),
-        F.pmod(F.xxhash64("query_id"), n_qb).cast("int").alias("qb"), "query_id", "features")
+        F.pmod(F.xxhash64("query_id"), n_qb).cast("int").alias("qb"), "query_id", "features", "fold")
 
     def topk(tdf: pd.DataFrame, qdf: pd.DataFrame) -> pd.DataFrame:
         if tdf.empty or qdf.empty:
@@ -166,10 +167,12 @@ def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, bloc
         tlab = tdf["label"].to_numpy()
         q = _stack(qdf["features"])
         qid = qdf["query_id"].to_numpy()
+        tfold, qfold = tdf["fold"].to_numpy(), qdf["fold"].to_numpy()
         kk = min(k, len(tid))
         parts = []
         for s in range(0, len(qid), 64):
             d = _pairwise(q[s:s + 64], t)
+            d[qfold[s:s + 64, None] == tfold] = np.inf
             # Training rows are in id order, so a stable sort breaks distance ties by id.
             idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
             parts.append(pd.DataFrame({
@@ -178,7 +181,8 @@ def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, bloc
                 "distance": np.take_along_axis(d, idx, axis=1).ravel(),
                 "label": tlab[idx].ravel(),
             }))
-        return pd.concat(parts, ignore_index=True)
+        found = pd.concat(parts, ignore_index=True)
+        return found[found["distance"] < np.inf]
 
     return train_side.groupBy("cell", "tb", "qb").cogroup(
         query_side.groupBy("cell", "tb", "qb")).applyInPandas(topk, _CAND_SCHEMA)
@@ -192,18 +196,23 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 
 
 def knn_join(train: DataFrame, queries: DataFrame, k: int, exact: bool = True, block: int = 2048,
-             max_pivots: int = 4096, bound_scale: float = 0.75) -> DataFrame:
+             max_pivots: int = 4096, bound_scale: float = 0.75, apart: str | None = None) -> DataFrame:
     """The k training points nearest to each query, rank 1 nearest (ties by training id).
 
     ``train``: point_id, features, label. ``queries``: point_id, features.
     With ``exact=False`` the second pass only visits cells that could hold a point within
     ``bound_scale`` times the first-pass bound: fewer cells, and neighbours near the edge
     of the k-ball may be missed. Distances reported are always exact.
+    ``apart`` names an integer column of both inputs, such as a fold number: a query then skips
+    the training points that share its value.
     Raises ``ValueError`` when the training set is empty.
     """
-    index, cells = _build_index(train, block, max_pivots)
-    q = queries.select(F.col("point_id").alias("query_id"), "features")
-    home = _route(q, index, k, "home")
+    folds = (F.col(apart), F.col(apart)) if apart else (F.lit(0), F.lit(1))
+    index, cells = _build_index(train.withColumn("fold", folds[0].cast("int")), block, max_pivots)
+    q = queries.select(F.col("point_id").alias("query_id"), "features", folds[1].cast("int").alias("fold"))
+    # Some of the points in a query's first cells may be ones to skip.
+    home_k = 2 * k if apart else k
+    home = _route(q, index, home_k, "home")
     first = cut_lineage(_block_topk(cells, home, index, k, block))
     top_first = _rank(first, k)
     scale = 1.0 if exact else float(bound_scale)
@@ -212,35 +221,41 @@ def knn_join(train: DataFrame, queries: DataFrame, k: int, exact: bool = True, b
     theta = theta.select("query_id", F.when(F.col("__found") >= k, F.col("theta") * scale)
                          .otherwise(F.lit(float("inf"))).alias("theta"))
     bounded = q.join(theta, "query_id")
-    second = _block_topk(cells, _route(bounded, index, k, "bound"), index, k, block)
+    second = _block_topk(cells, _route(bounded, index, home_k, "bound"), index, k, block)
     return _rank(first.unionByName(second), k)
 
 
 # ---------------------------------------------------------------- adaptive classifier
 
 
-def local_density(neighbors: DataFrame, base_k: int = 3, max_k: int = 20) -> DataFrame:
-    """Density over the first ``base_k`` neighbours and the neighbour count it implies."""
-    per_q = neighbors.groupBy("query_id").agg(
+def local_density(neighbors: DataFrame, base_k: int | Column = 3, max_k: int | Column = 20,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Density over the first ``base_k`` neighbours and the neighbour count it implies.
+
+    With ``by``, each query is looked at once per value of these columns; the two settings may be among them.
+    """
+    per_q = neighbors.groupBy("query_id", *by).agg(
         F.avg(F.when(F.col("rank") <= base_k, 1.0 / (F.col("distance") + EPS_WEIGHT))).alias("density"),
         F.count(F.lit(1)).alias("__found"))
     k = F.floor(base_k * (1 + F.log1p(1.0 / (F.col("density") + EPS_WEIGHT))))
     k = F.least(F.greatest(k, F.lit(base_k)), F.lit(max_k))
     k = F.least(k, F.col("__found"))
-    return per_q.select("query_id", "density", k.cast("int").alias("adaptive_k"))
+    return per_q.select("query_id", *by, "density", k.cast("int").alias("adaptive_k"))
 
 
-def weighted_vote(neighbors: DataFrame, ks: DataFrame, k_col: str = "adaptive_k") -> DataFrame:
+def weighted_vote(neighbors: DataFrame, ks: DataFrame, k_col: str = "adaptive_k",
+                  by: Sequence[str] = ()) -> DataFrame:
     """Label with the largest sum of 1 / (d + 1e-5) among each query's first k neighbours.
 
     Ties go to the label with the nearest member, then to the smaller label.
     """
-    j = neighbors.join(ks.select("query_id", k_col), "query_id").where(F.col("rank") <= F.col(k_col))
-    scores = j.groupBy("query_id", k_col, "label").agg(
+    keys = ["query_id", *by]
+    j = neighbors.join(ks.select(*keys, k_col), keys).where(F.col("rank") <= F.col(k_col))
+    scores = j.groupBy(*keys, k_col, "label").agg(
         F.sum(1.0 / (F.col("distance") + EPS_WEIGHT)).alias("__score"), F.min("rank").alias("__best"))
-    w = Window.partitionBy("query_id").orderBy(F.desc("__score"), F.asc("__best"), F.asc("label"))
+    w = Window.partitionBy(*keys).orderBy(F.desc("__score"), F.asc("__best"), F.asc("label"))
     return scores.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).select(
-        "query_id", F.col(k_col).cast("int").alias("k"), F.col("label").alias("prediction"))
+        *keys, F.col(k_col).cast("int").alias("k"), F.col("label").alias("prediction"))
 
 
 def majority_vote(neighbors: DataFrame, k: int = 5) -> DataFrame:

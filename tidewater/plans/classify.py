@@ -8,8 +8,9 @@ invalid points are reported and left out.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import md5_bucket
@@ -81,6 +82,30 @@ def classification_report(pred: DataFrame, truth: str = "label", predicted: str
     return out.drop("__all") if not by else out
 
 
+def tune_adaptive_knn(labelled: DataFrame, base_ks: Sequence[int] = (1, 3, 5, 7), max_ks: Sequence[int] = (10, 20),
+                      folds: int = 5, seed: int = 42) -> DataFrame:
+    """Cross-validated accuracy of the adaptive classifier for each pair of settings, best first.
+
+    One neighbour search serves all folds and settings: a point skips those of its own fold, and
+    every setting votes over the first of the same neighbours.
+    """
+    dealt = labelled.withColumn("fold", (md5_bucket(seed, "point_id") % folds).cast("int"))
+    near = N.knn_join(dealt, dealt, max(max_ks), apart="fold")
+    by = ["base_k", "max_k"]
+    settings = F.explode(F.array(*[
+        F.struct(F.lit(b).alias("base_k"), F.lit(m).alias("max_k")) for b in base_ks for m in max_ks]))
+    tried = cut_lineage(near.withColumn("s", settings).select("*", "s.*").drop("s").where("rank <= max_k"))
+    ks = N.local_density(tried, F.col("base_k"), F.col("max_k"), by)
+    votes = N.weighted_vote(tried, ks, by=by)
+    truth = labelled.select(F.col("point_id").alias("query_id"), "label")
+    scores = votes.join(truth, "query_id").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    rated = scores.withColumn("accuracy", F.col("correct") / F.col("points"))
+    # One row per setting, so a single ordered window is enough.
+    order = Window.orderBy(F.desc("accuracy"), *by)
+    return rated.select(*by, "points", "correct", "accuracy", F.row_number().over(order).alias("rank"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -136,6 +161,12 @@ def _holdout_predictions(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     return part_train, test
 
 
+def tune_adaptive_knn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the adaptive classifier's settings."""
+    labelled, _, _ = split_points(_points(spark, base_dir))
+    return tune_adaptive_knn(labelled)
+
+
 def classification_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the tables under ``base_dir`` and run the classification metrics job."""
     part_train, test = _holdout_predictions(spark, base_dir)
@@ -318,3 +349,28 @@ SELECT acc.model, acc.density_group, acc.test_points, acc.accuracy, avg(f.precis
 FROM acc JOIN f USING (model, density_group)
 GROUP BY acc.model, acc.density_group, acc.test_points, acc.accuracy
 """
+
+TUNE_ADAPTIVE_KNN_SQL = """
+WITH v AS (SELECT point_id, features, label,
+                  CAST('0x' || substr(md5('42:' || point_id), 1, 8) AS BIGINT) % 5 AS fold
+           FROM feature_points
+           WHERE label IS NOT NULL AND features IS NOT NULL AND len(features) = 20
+             AND len(list_filter(features, lambda x: x IS NULL)) = 0),
+d AS (SELECT q.point_id, q.label AS truth, t.label, t.point_id AS other,
+             list_distance(q.features, t.features) AS distance
+      FROM v q JOIN v t ON q.fold <> t.fold),
+r AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY distance, other) AS place FROM d),
+s AS (SELECT * FROM r, unnest([1, 3, 5, 7]) b(base_k), unnest([10, 20]) m(max_k) WHERE place <= max_k),
+k AS (SELECT *, avg(CASE WHEN place <= base_k THEN 1 / (distance + 1e-5) END)
+                OVER (PARTITION BY point_id, base_k, max_k) AS density FROM s),
+w AS (SELECT base_k, max_k, point_id, truth, label, sum(1 / (distance + 1e-5)) AS weight, min(place) AS first
+      FROM k WHERE place <= least(greatest(floor(base_k * (1 + ln(1 + 1 / (density + 1e-5)))), base_k), max_k)
+      GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY base_k, max_k, point_id ORDER BY weight DESC, first, label) AS o
+      FROM w),
+a AS (SELECT base_k, max_k, count(*) AS points, count(*) FILTER (WHERE truth = label) AS correct
+      FROM p WHERE o = 1 GROUP BY ALL)
+SELECT *, correct / points AS accuracy,
+       CAST(row_number() OVER (ORDER BY correct / points DESC, base_k, max_k) AS INTEGER) AS rank
+FROM a
+"""

@@ -12,14 +12,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import hash_split
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import grouped_histogram, qq_normal
 from tidewater.operators.logit import fit_logits
-from tidewater.operators.ordering import exact_quantiles, running_totals, value_counts
+from tidewater.operators.ordering import exact_median, exact_quantiles, running_totals, value_counts
 from tidewater.plans.listings import describe_columns, write_table
 from tidewater.session import cut_lineage, output_root
 from tidewater.sources import SCHEMAS, read_table
@@ -32,6 +32,7 @@ COVARIATES = ["clnt_age", "clnt_tenure_yr", "num_accts", "bal", "calls_6_mnth",
 BALANCE_COVARIATES = ["clnt_age", "clnt_tenure_yr", "bal", "num_accts", "calls_6_mnth",
                       "logons_6_mnth"]
 GOAL_STEP = "confirm"
+STEPS = ("start", "step_1", "step_2", "step_3", "confirm")
 
 
 # ---------------------------------------------------------------- log and cohort
@@ -74,6 +75,38 @@ def experiment_cohort(log: DataFrame, arms: DataFrame, profiles: DataFrame) -> D
     return j.select(*COHORT_COLUMNS)
 
 
+def process_steps_by_arm(log: DataFrame, arms: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Visits per arm and process step, the time from the step before, and how often visits turn back.
+
+    A setback is a row followed by one of the same or an earlier step in the same visit; rows of the
+    same instant follow the order of the steps.
+    """
+    assigned = arms.where(F.col("variation").isNotNull()).select("client_id", "variation").distinct()
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("process_step"))
+    rows = log.distinct().withColumn("step", step).where("step > 0").join(assigned, "client_id")
+    visit = ["variation", "client_id", "visit_id"]
+    following = F.lead("step").over(Window.partitionBy(*visit).orderBy("date_time", "step"))
+    reached = rows.select(*visit, "step", "date_time", (following <= F.col("step")).alias("__back")).groupBy(
+        *visit, "step").agg(F.min("date_time").alias("__first"), F.count_if("__back").alias("__setbacks"))
+    before = F.lag(F.struct("step", "__first")).over(Window.partitionBy(*visit).orderBy("step"))
+    timed = cut_lineage(reached.withColumn("__before", before).select(
+        "variation", "step", "__setbacks",
+        F.when(F.col("__before.step") == F.col("step") - 1,
+               F.timestamp_diff("MICROSECOND", F.col("__before.__first"), F.col("__first")) / 1e6).alias("seconds")))
+    key = ["variation", "step"]
+    counts = timed.groupBy(*key).agg(F.count(F.lit(1)).alias("visits"), F.sum("__setbacks").alias("setbacks"))
+    medians = exact_median(timed.where("seconds >= 0"), "seconds", key, "median_seconds")
+    grid = assigned.select("variation").distinct().select(
+        "variation", F.posexplode(F.array(*map(F.lit, steps))).alias("__at", "process_step")).withColumn(
+        "step", (F.col("__at") + 1).cast("long"))
+    filled = grid.join(counts, key, "left").join(medians, key, "left").withColumn(
+        "visits", F.coalesce("visits", F.lit(0)))
+    earlier = F.lag("visits").over(Window.partitionBy("variation").orderBy("step"))
+    return filled.select(
+        "variation", "process_step", "visits", F.try_divide("visits", earlier).alias("step_rate"), "median_seconds",
+        F.coalesce("setbacks", F.lit(0)).alias("setbacks"))
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, base_dir, "web_log"), read_table(spark, base_dir, "experiment_arms"),
             read_table(spark, base_dir, "client_profiles"))
@@ -318,6 +351,12 @@ def experiment_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(merged, f"{folder}/log")
 
 
+def process_steps_by_arm_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, times and setbacks per arm and process step."""
+    log, arms, _ = _inputs(spark, base_dir)
+    return process_steps_by_arm(log, arms)
+
+
 def client_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run :func:`client_conversion` on the tables under ``base_dir``."""
     log, arms, _ = _inputs(spark, base_dir)
@@ -439,3 +478,28 @@ SELECT gendr, age_band, variation, clients, converted, p AS rate,
          / (1 + z * z / clients) AS ci_upper
 FROM r
 """
+
+PROCESS_STEPS_BY_ARM_SQL = """
+WITH o AS (SELECT unnest(['start', 'step_1', 'step_2', 'step_3', 'confirm']) AS process_step,
+                  unnest([1, 2, 3, 4, 5]) AS step),
+l AS (SELECT DISTINCT w.*, step, variation FROM web_log w JOIN o USING (process_step)
+      JOIN (SELECT DISTINCT client_id, variation FROM experiment_arms) USING (client_id)
+      WHERE variation IS NOT NULL),
+f AS (SELECT *, lead(step) OVER (PARTITION BY client_id, visit_id, variation ORDER BY date_time, step) AS following
+      FROM l),
+v AS (SELECT variation, client_id, visit_id, step, min(date_time) AS first,
+             count(*) FILTER (WHERE following <= step) AS setbacks FROM f GROUP BY ALL),
+t AS (SELECT v.*, epoch_us(v.first) / 1e6 - epoch_us(b.first) / 1e6 AS seconds
+      FROM v LEFT JOIN v b ON b.variation = v.variation AND b.client_id = v.client_id AND b.visit_id = v.visit_id
+                          AND b.step = v.step - 1),
+s AS (SELECT variation, step, count(*) AS visits, median(seconds) FILTER (WHERE seconds >= 0) AS median_seconds,
+             sum(setbacks) AS setbacks FROM t GROUP BY ALL),
+g AS (SELECT variation, process_step, step, coalesce(visits, 0) AS visits, median_seconds,
+             coalesce(setbacks, 0) AS setbacks
+      FROM (SELECT DISTINCT variation FROM experiment_arms WHERE variation IS NOT NULL) CROSS JOIN o
+      LEFT JOIN s USING (variation, step))
+SELECT variation, process_step, visits,
+       visits / nullif(lag(visits) OVER (PARTITION BY variation ORDER BY step), 0) AS step_rate,
+       median_seconds, setbacks
+FROM g
+"""

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from tidewater.functions.distributions import jzs_bayes_factor_col, welch_power_col
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import box_stats, kde_1d, kde_2d, qq_normal, violin_stats
-from tidewater.plans.listings import CLEANED_CTE_SQL, _clean, density_segments, host_size_segments
+from tidewater.operators.regression import least_squares
+from tidewater.plans.listings import (
+    CLEANED_CTE_SQL,
+    LOCALITY,
+    _clean,
+    density_segments,
+    host_size_segments,
+    neighbourhood_counts,
+)
 from tidewater.session import cut_lineage
 
 STUDY_COLUMNS = ["test", "group_a", "group_b", "statistic", "dof", "p_value", "effect"]
@@ -317,6 +325,31 @@ def _job(fn, reuse: bool = False):
     return run
 
 
+def price_drivers(cleaned: DataFrame) -> DataFrame:
+    """Linear regression of log price on location, room type, reviews, density and host size.
+
+    One row per term; ``price_effect`` is the relative change of the price with one more of the term.
+    """
+    hosts = cleaned.groupBy("host_id").agg(F.count(F.lit(1)).alias("host_listings"))
+    rows = cleaned.where("price > 0").join(neighbourhood_counts(cleaned), LOCALITY).join(hosts, "host_id")
+    terms = {
+        f"{column}_{level}": (F.col(column) == level).cast("int")
+        for column in ("neighbourhood_group", "room_type")
+        for level in S.levels(cleaned.where("price > 0"), column)[1:]
+    }
+    terms |= {
+        "log_reviews": F.log1p("number_of_reviews"),
+        "log_density": F.ln("neighbourhood_listings"),
+        "log_host_size": F.ln("host_listings"),
+    }
+    fit = least_squares(rows, F.ln("price"), terms)
+    columns = "term string, coef double, std_err double, t double, ci_low double, ci_high double"
+    return cleaned.sparkSession.createDataFrame(fit.rows(), columns).select(
+        "*", F.expm1("coef").alias("price_effect"), F.lit(fit.n).cast("long").alias("n"),
+        F.lit(fit.r2).cast("double").alias("r2"))
+
+
+price_drivers_job = _job(price_drivers, reuse=True)
 price_box_stats_job = _job(price_box_stats)
 price_qq_normal_job = _job(price_qq_normal)
 price_density_curve_job = _job(price_density_curve)
