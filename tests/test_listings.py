@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
 from tidewater.plans import dashboard as D
 from tidewater.plans import listings as L
+from tidewater.sources import read_table
 
 CASES = [
     ("clean_listings", L.clean_listings_job, L.CLEAN_LISTINGS_SQL),
@@ -49,3 +51,20 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, job, sql):
     base = os.path.join(data_root(), folder)
     assert_same(job(spark, base), duck_for(base).sql(sql))
+
+
+def test_star_schema_takes_the_smallest_of_repeated_neighbourhoods(spark, small_dir):
+    cleaned = L.clean_listings(read_table(spark, small_dir, "listings"))
+    places = read_table(spark, small_dir, "neighbourhoods")
+    twice = places.union(places.withColumn("neigh_id", F.col("neigh_id") + 1000))
+    fact, _, locality = L.star_schema(cleaned, twice)
+    assert fact.count() == cleaned.count() and fact.agg(F.max("neigh_id")).first()[0] < 1000
+    assert locality.count() == cleaned.select(*L.LOCALITY).distinct().count()
+
+
+def test_slice_filters_reach_the_scan(spark, small_dir):
+    raw = read_table(spark, small_dir, "listings")
+    part = L.clean_listings(D.slice_listings(raw, ["Private room"]))
+    plan = part._jdf.queryExecution().toString()
+    assert "EqualTo(room_type,Private room)" in plan or "In(room_type, [Private room])" in plan
+    assert part.count() == L.clean_listings(raw).where("room_type = 'Private room'").count()

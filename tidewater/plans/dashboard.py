@@ -1,7 +1,7 @@
 """Dashboard tables over cleaned listings: KPIs, top hosts, price breakdown, monthly trend.
 
 :func:`dashboard_slice` refreshes all four for a chosen set of room types and districts;
-the filters are applied before any aggregation, so they reach the Parquet scan.
+its job filters before copies are removed, so that the filters reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.listings import CLEANED_CTE_SQL, _clean, write_table
+from tidewater.plans.listings import CLEANED_CTE_SQL, _clean, clean_listings, write_table
 from tidewater.session import output_root
+from tidewater.sources import read_table
 
 
 def dashboard_kpis(cleaned: DataFrame) -> DataFrame:
@@ -114,7 +115,9 @@ def dashboard_slice_job(spark: SparkSession, base_dir: str, room_types: Sequence
                         districts: Sequence[str] = ()) -> DataFrame:
     """Refresh the dashboard tables for a slice (empty lists: every room type and district)."""
     folder = f"{output_root(spark)}/tidewater/dashboard_slice/{uuid.uuid4().hex}"
-    return dashboard_slice(spark, _clean(spark, base_dir), folder, room_types, districts)
+    # Copies of a listing are equal, so the slice can be taken before they are removed.
+    part = slice_listings(read_table(spark, base_dir, "listings"), room_types, districts)
+    return dashboard_slice(spark, clean_listings(part), folder)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -192,10 +192,10 @@ def star_schema(cleaned: DataFrame, neighbourhoods: DataFrame) -> tuple[DataFram
 
     The fact table keeps every listing column except the host name and the two locality
     names, and gains ``neigh_id`` from the neighbourhood reference table (exact match of
-    district and neighbourhood, NULL when absent). Locality holds the reference rows in
-    use; hosts is one row per distinct (host_id, host_name).
+    district and neighbourhood, the smallest if several, NULL when absent). Locality holds
+    the reference rows in use; hosts is one row per distinct (host_id, host_name).
     """
-    ref = neighbourhoods.select("neigh_id", *LOCALITY)
+    ref = neighbourhoods.groupBy(*LOCALITY).agg(F.min("neigh_id").alias("neigh_id"))
     fact = cleaned.join(ref, LOCALITY, "left").select(
         *[c for c in cleaned.columns if c not in ("host_name", *LOCALITY)], "neigh_id"
     )
@@ -584,12 +584,13 @@ def locality_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hosts_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the hosts table, check every cleaned listing's host is in it, return it."""
+    """Write the hosts table and the ids of cleaned listings whose host it lacks; return the former."""
     cleaned = _clean(spark, base_dir)
-    hosts = write_table(hosts_dimension(cleaned), f"{run_folder(spark, 'hosts_dimension')}/hosts")
-    missing = missing_hosts(cleaned, hosts).count()
-    if missing:
-        raise RuntimeError(f"{missing} cleaned listings have no row in the hosts table")
+    folder = run_folder(spark, "hosts_dimension")
+    hosts = write_table(hosts_dimension(cleaned), f"{folder}/hosts")
+    missing = write_table(missing_hosts(cleaned, hosts).select("id", "host_id", "host_name"), f"{folder}/missing_hosts")
+    if not missing.isEmpty():
+        raise RuntimeError(f"cleaned listings without a row in the hosts table: {folder}/missing_hosts")
     return hosts
 
 
@@ -802,7 +803,8 @@ WITH {CLEANED_CTE_SQL}
 SELECT c.id, c.name, c.host_id, c.latitude, c.longitude, c.room_type, c.price,
        c.minimum_nights, c.number_of_reviews, c.last_review, c.reviews_per_month,
        c.calculated_host_listings_count, c.availability_365, n.neigh_id
-FROM cleaned c LEFT JOIN neighbourhoods n
+FROM cleaned c LEFT JOIN (SELECT neighbourhood_group, neighbourhood, min(neigh_id) AS neigh_id
+                           FROM neighbourhoods GROUP BY ALL) n
   ON n.neighbourhood_group = c.neighbourhood_group AND n.neighbourhood = c.neighbourhood
 """
 
