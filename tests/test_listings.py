@@ -62,9 +62,9 @@ def test_star_schema_takes_the_smallest_of_repeated_neighbourhoods(spark, small_
     assert locality.count() == cleaned.select(*L.LOCALITY).distinct().count()
 
 
-def test_slice_filters_reach_the_scan(spark, small_dir):
+def test_slice_filters_reach_the_scan(spark, small_dir, capsys):
     raw = read_table(spark, small_dir, "listings")
     part = L.clean_listings(D.slice_listings(raw, ["Private room"]))
-    plan = part._jdf.queryExecution().toString()
-    assert "EqualTo(room_type,Private room)" in plan or "In(room_type, [Private room])" in plan
+    part.explain("formatted")
+    assert "EqualTo(room_type,Private room)" in capsys.readouterr().out
     assert part.count() == L.clean_listings(raw).where("room_type = 'Private room'").count()
