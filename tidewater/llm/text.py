@@ -16,6 +16,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than ASCII white space. ``bytes.split()`` cuts alike."""
 
 
+MAX_LABELLED = 50_000
+"""Labelled documents, about, that a classifier learns from."""
+
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -66,10 +69,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``docs`` with an integer column ``label`` for those whose label is known and undisputed.
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_LABELLED) -> DataFrame:
+    """Rows ``doc_id``, ``text`` and ``label`` of documents whose label is known and undisputed.
 
-    Repeated labels of one document count once; a document labelled both 0 and 1 has none.
+    Repeated labels of one document count once; a document labelled both 0 and 1 has none. Of more
+    than ``most`` labels about that many are drawn by hash, so that they can be sent to all tasks and
+    no text is shuffled.
     """
     known = (
         labels.groupBy(F.col("doc_id").alias("labelled_id"))
@@ -77,4 +82,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .filter("low = high")
         .select("labelled_id", F.col("low").cast("int").alias("label"))
     )
-    return docs.join(known, docs["doc_id"] == known["labelled_id"]).drop("labelled_id")
+    texts = docs.select("doc_id", "text")
+    share = F.xxhash64("labelled_id", F.lit("labelled")) / F.lit(2.0**64) + 0.5
+    drawn = known.filter(share < F.lit(most / max(known.count(), 1)))
+    return texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["labelled_id"]).drop("labelled_id")

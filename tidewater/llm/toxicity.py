@@ -54,6 +54,8 @@ MAX_TERMS = 50_000
 MAX_FITTED = 20_000
 """Labelled documents, about, on which the final curve is fitted."""
 CACHED_WORDS = 300_000
+COUNTED_WORDS = 1_000_000
+"""Distinct words that a task counts before it hands them on."""
 
 
 @dataclass
@@ -162,30 +164,38 @@ class TermReader:
 
 
 def fit_characters(docs: DataFrame) -> CharacterModel:
-    """Count characters over the plain words of all texts."""
-
-    def characters(words: Counter[bytes]) -> pa.RecordBatch:
-        plain: Counter[str] = Counter()
-        for word, n in words.items():
-            inner = word.decode("utf-8", "replace").lower().strip(OUTER + "!")
-            if inner.isalpha():
-                plain[inner] += n
-        found = character_counts(plain)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["key", "n"]
-        )
+    """Count characters over the plain words of all texts, each distinct word once."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
+
+        def told() -> pa.RecordBatch:
+            columns = [pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+
         for batch in batches:
             for text in utf8(batch["text"]):
                 words.update(text.lower().split())
-            if len(words) > CACHED_WORDS:
-                yield characters(words)
+            if len(words) > COUNTED_WORDS:
+                yield told()
                 words.clear()
-        yield characters(words)
+        yield told()
+
+    def count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            plain: Counter[str] = Counter()
+            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
+                inner = word.decode("utf-8", "replace").lower().strip(OUTER + "!")
+                if inner.isalpha():
+                    plain[inner] += n
+            found.update(character_counts(plain))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["key", "n"]
+        )
 
-    counted = docs.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words = docs.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = words.mapInArrow(count_characters, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rare = counted.filter("n >= 5 or length(key) < 3").collect()
     return CharacterModel({r["key"]: r["n"] for r in rare})
 
@@ -298,7 +308,7 @@ def fit_toxicity(docs: DataFrame, known: DataFrame) -> ToxicityModel:
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt on two of three folds of the labelled ones."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
     known = labelled(docs.filter(~held_out), read_table(spark, tables_dir, "labels"), "toxic")
     model = fit_toxicity(docs, known.select("doc_id", "text", "label"))
