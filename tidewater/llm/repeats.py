@@ -37,9 +37,10 @@ PASSAGE = 100
 GRAM = 37
 """Length of the strings whose hashes deal the windows out."""
 WINDOWS = PASSAGE - GRAM + 1
-"""Strings of that length in a window, a power of two."""
-STRETCH = 60
-"""Windows in a stretch at most; its text is then shorter than 160 bytes, which saves a round of sorting."""
+"""Strings of that length in a window, a power of two; also the most windows in a stretch.
+
+One string can be the smallest of so many windows in a row. Shorter stretches would cut them in two and make
+single passages look repeated."""
 CHUNK = 1 << 17
 INDEX_BYTES = 200_000
 """Text indexed at a time; more only if a single hash has more."""
@@ -82,10 +83,10 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
             width *= 2
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         size = np.diff(np.append(first, len(low)))
-        pieces = -(-size // STRETCH)
+        pieces = -(-size // WINDOWS)
         inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(first, pieces) + STRETCH * inner
-        size = np.minimum(np.repeat(size, pieces) - STRETCH * inner, STRETCH)
+        start = np.repeat(first, pieces) + WINDOWS * inner
+        size = np.minimum(np.repeat(size, pieces) - WINDOWS * inner, WINDOWS)
         found.append((start + at, size, low[start].view(np.int64), np.logical_or.reduceat(again, start)))
     if not found:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
@@ -129,6 +130,13 @@ def run_index(text: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarra
         rank = np.empty(n, np.int32)
         rank[order] = dense
         ranks.append((width, rank))
+        if left.max() < 2 * width:  # one round is left, and only for strings that are still alike
+            same = dense[1:] == dense[:-1]
+            alike = np.append(False, same) | np.append(same, False)
+            some = order[alike]
+            after = np.where(left[some] >= width, rank[np.minimum(some + width, n - 1)], stop[some])
+            order[alike] = some[np.argsort(rank[some] * np.int64(n + 1) + after)]
+            break
         after = np.append(rank[width:], np.zeros(width, np.int32))
         key = rank * np.int64(n + 1) + np.where(left >= width, after, stop)
         width *= 2
