@@ -148,7 +148,8 @@ class PairEncoder:
             words = set(words).difference(plain)
         for word in words:
             ids = self.any_length.encode(word, add_special_tokens=False).ids
-            pieces = self.pieces.encode(word[1:], num_threads=1)
+            # The space put before a text only shows if the text isn't empty.
+            pieces = self.pieces.encode(word[1:], num_threads=1) or [self.pieces.piece_to_id("\u2581")]
             same = b"".join(map(self.piece_bytes.__getitem__, pieces)) == word.encode()
             self.known[word] = array("I", ids).tobytes(), array("I", pieces if same else ()).tobytes()
 
