@@ -13,7 +13,6 @@ its own beginning. A text that is null or has no letter has no language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,6 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 
 from tidewater.llm.text import fold, read_table, text_function
 
-OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+OTHER_THAN_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+"""Marks belong to the letters they stand on, as vowels do in many scripts."""
 BLOCK = 8192
 STRETCH = 50
 """Words of a text that are looked at together to tell whether they repeat."""
@@ -53,8 +54,12 @@ class Dictionaries:
 
 
 def letters_only(text: str) -> bytes:
-    """Lower-case words with single spaces for all else, which tells nothing of the language."""
-    return OTHER_THAN_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    """Lower-case words with single spaces for all else, which tells nothing of the language.
+
+    Empty if there is no letter.
+    """
+    words = OTHER_THAN_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 @lru_cache(maxsize=2)

@@ -80,10 +80,11 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         """Add words to those known; letters and the signs after them are looked up apart."""
         parts = {w: (body, w[len(body) :]) for w in words if (body := w.rstrip(SIGNS)) and len(body) < len(w)}
-        split = {w: p for w, p in parts.items() if p[0].decode("utf-8", "replace").isalpha()}
+        split = {w: p for w, p in parts.items() if p[0].decode("utf-8", "replace").lower().isalpha()}
         missing = words.difference(split).union(*split.values()).difference(self.known)
         texts = {w: w.decode("utf-8", "replace") for w in missing}
-        plain = [w for w, text in texts.items() if text.isalpha()]
+        # In lower case some letters turn into a letter and a mark, which joins the sign after it.
+        plain = [w for w, text in texts.items() if text.lower().isalpha()]
         ids = np.array(self.tokenizer.encode(" ".join(map(texts.get, plain)), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
         if len(ends) == len(plain):
