@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from tidewater.session import cut_lineage
 
 EARTH_RADIUS = 6_371_000.0
-CROWDED = 4_000
+CROWDED = 400
+"""Places in the fullest cell of the first round, at most."""
+BLOCK = 4_000
 """Places that are searched in one go."""
+GROUP = 200_000
+"""Places, about, in a group of blocks that one task reads at a time."""
 FIRST_WIDTH = 16.0
 GROWTH = 4
 _AXES = ("x", "y", "z")
@@ -63,30 +67,30 @@ def _near_cells(width: float) -> Column:
     return F.flatten(F.flatten(cells))
 
 
-def _closest(k: int):
-    """The k places of a block closest to each search, by whole metres and then by id."""
+def _closest(k: int, keys: list[str]):
+    """The k places of a block closest to each search, by whole metres and then by id; many blocks at once."""
 
     def search(asked: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
         places = places.sort_values("id")
-        there = places[list(_AXES)].to_numpy()
-        found = []
-        for at in range(0, len(asked) if len(places) else 0, 256):
-            part = asked.iloc[at:at + 256]
-            here = part[list(_AXES)].to_numpy()
-            square = sum((here[:, [i]] - there[:, i]) ** 2 for i in range(3))
-            arc = 2 * EARTH_RADIUS * np.arcsin(np.minimum(np.sqrt(square) / (2 * EARTH_RADIUS), 1))
-            metres = np.floor(arc + 0.5).astype("int64")
-            best = np.argsort(metres, axis=1, kind="stable")[:, :k]
-            found.append(pd.DataFrame({
-                "spot": np.repeat(part["spot"].to_numpy(), best.shape[1]),
-                "metres": np.take_along_axis(metres, best, axis=1).ravel(),
-                "id": places["id"].to_numpy()[best].ravel(),
-                "price": places["price"].to_numpy()[best].ravel(),
-            }))
-        if not found:
-            return pd.DataFrame({"spot": [], "metres": [], "id": [], "price": []}).astype(
-                {"spot": "int64", "metres": "int64", "id": "int64", "price": "float64"})
-        return pd.concat(found, ignore_index=True)
+        here, there = asked[list(_AXES)].to_numpy(), places[list(_AXES)].to_numpy()
+        blocks = places.groupby(keys, sort=False).indices if len(places) else {}
+        found = [(np.zeros(0, "int64"),) * 3]
+        for key, rows in asked.groupby(keys, sort=False).indices.items() if len(asked) else ():
+            near = blocks.get(key, ())
+            for at in range(0, len(rows) if len(near) else 0, 256):
+                some = rows[at:at + 256]
+                square = sum((here[some, i][:, None] - there[near, i]) ** 2 for i in range(3))
+                arc = 2 * EARTH_RADIUS * np.arcsin(np.minimum(np.sqrt(square) / (2 * EARTH_RADIUS), 1))
+                # Places are in the order of their ids, so one number ranks them by distance and id.
+                rank = np.floor(arc + 0.5).astype("int64") * len(near) + np.arange(len(near))
+                if k < len(near):
+                    rank = np.partition(rank, k - 1, axis=1)[:, :k]
+                best = rank.ravel()
+                found.append((np.repeat(some, rank.shape[1]), best // len(near), near[best % len(near)]))
+        search_row, metres, place = map(np.concatenate, zip(*found))
+        return pd.DataFrame({
+            "spot": asked["spot"].to_numpy()[search_row], "metres": metres,
+            "id": places["id"].to_numpy()[place], "price": places["price"].to_numpy()[place]})
 
     return search
 
@@ -113,20 +117,22 @@ def nearest_by_spot(rows: DataFrame, by: str, k: int) -> DataFrame:
     waiting, done = spots.select("spot", by, *_AXES), []
     cell = [by, "cx", "cy", "cz"]
     widths = _widths()
+    groups = 8 * places.count() // GROUP + 16
     for width in widths[_first_width(places, by):]:
         own = dict(zip(cell[1:], _cell(width)))
         asked = waiting.withColumns(own)
         near = places.select("id", "price", *_AXES, by, F.explode(_near_cells(width)).alias("c")).select(
             "id", "price", *_AXES, by, "c.*").join(asked.select(*cell).distinct(), cell, "left_semi")
-        blocks = near.groupBy(*cell).agg((F.floor(F.count(F.lit(1)) / CROWDED) + 1).alias("blocks"))
+        blocks = near.groupBy(*cell).agg((F.floor(F.count(F.lit(1)) / BLOCK) + 1).alias("blocks"))
         dealt = near.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         spread = asked.join(blocks, cell).withColumn(
             "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         keys = [*cell, "block"]
         # Both sides stem from the same places; fresh aliases keep their columns apart.
         renewed = spread.select(*(F.col(c).alias(c) for c in [*keys, "spot", *_AXES]))
-        found = renewed.groupBy(*keys).cogroup(
-            dealt.select(*keys, "id", "price", *_AXES).groupBy(*keys)).applyInPandas(_closest(k), _FOUND)
+        group = F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("group")
+        found = renewed.select("*", group).groupBy("group").cogroup(
+            dealt.select(*keys, "id", "price", *_AXES, group).groupBy("group")).applyInPandas(_closest(k, keys), _FOUND)
         best = Window.partitionBy("spot").orderBy("metres", "id")
         lists = cut_lineage(
             found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
