@@ -115,6 +115,48 @@ def test_room_type_study_rows(cleaned):
     assert lv.dof == len(a) + len(b) - 2
 
 
+def test_location_study_rows(cleaned):
+    df, pdf = cleaned
+    got = P.study_location(df).toPandas()
+    focus, rest = (pdf[mask].price.to_numpy().astype(float)
+                   for mask in (pdf.neighbourhood_group == "Westmoor", pdf.neighbourhood_group != "Westmoor"))
+    u, p_greater, _ = _mw(focus, rest)
+    mw = got[got.test == "mann_whitney"].iloc[0]
+    assert mw.statistic == pytest.approx(u) and mw.p_value == pytest.approx(p_greater, rel=1e-6, abs=1e-300)
+    normality = got[got.test == "normality"].set_index("group_a").statistic
+    assert normality["Westmoor"] == pytest.approx(_k2(focus), rel=1e-8)
+    assert normality["rest"] == pytest.approx(_k2(rest), rel=1e-8)
+    districts = pdf.neighbourhood_group.nunique()
+    assert got[got.test == "kruskal"].iloc[0].dof == districts - 1
+    for test in ("pairwise_holm", "pairwise_bonf"):
+        assert (got.test == test).sum() == districts * (districts - 1) // 2
+
+
+def test_popularity_study_rows(cleaned):
+    df, pdf = cleaned
+    got = P.study_popularity(df, cut=20).toPandas()
+    popular, other = (pdf[mask].price.to_numpy().astype(float)
+                      for mask in (pdf.number_of_reviews > 20, pdf.number_of_reviews <= 20))
+    u, _, p_two = _mw(popular, other)
+    mw = got[got.test == "mann_whitney"].iloc[0]
+    assert (mw.group_a, mw.group_b) == ("popular", "other")
+    assert mw.statistic == pytest.approx(u) and mw.p_value == pytest.approx(p_two, rel=1e-6, abs=1e-300)
+    logs = got[got.test == "normality_log"].set_index("group_a").statistic
+    assert logs["popular"] == pytest.approx(_k2(np.log(popular[popular > 0])), rel=1e-8)
+
+
+def test_levene_over_both_factors(cleaned):
+    df, pdf = cleaned
+    got = P.price_levene(df).toPandas().set_index("factor")
+    for factor in ("neighbourhood_group", "room_type"):
+        away = (pdf.price - pdf.groupby(factor).price.transform("median")).abs()
+        means = away.groupby(pdf[factor]).transform("mean")
+        k, n = pdf[factor].nunique(), len(pdf)
+        expected = ((means - away.mean()) ** 2).sum() / (k - 1) / (((away - means) ** 2).sum() / (n - k))
+        assert got.loc[factor, "statistic"] == pytest.approx(expected, rel=1e-8)
+        assert (got.loc[factor, "df1"], got.loc[factor, "df2"]) == (k - 1, n - k)
+
+
 def test_host_scale_study_uses_bonferroni(cleaned):
     df, _ = cleaned
     got = P.study_host_scale(df).toPandas()

@@ -49,6 +49,28 @@ def test_midranks_match_pandas(spark, sample):
     assert len(m) == len(got) and np.allclose(m["midrank"], m["r"])
 
 
+def test_running_totals_split_a_frequent_value_and_keep_the_null_group(spark):
+    rows = [(None if i % 3 == 0 else "a", 7 if i % 10 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, x int, id int")
+    out = O.running_totals(df, ["x", "id"], {"total": F.col("x")}, by=["g"], ranges=6, row_number="rn").toPandas()
+    assert len(out) == len(rows)
+    for _, part in out.groupby("g", dropna=False):
+        part = part.sort_values(["x", "id"])
+        assert (part.total.to_numpy() == part.x.cumsum().to_numpy()).all()
+        assert part.rn.tolist() == list(range(1, len(part) + 1))
+
+
+def test_positions_of_a_frequent_value_and_of_the_null_group(spark):
+    n = 2 * O.POSITIONS_PER_ROW + 5
+    df = spark.range(n).selectExpr("1 AS x", "CAST(NULL AS string) AS g").unionByName(
+        spark.createDataFrame([(0, None), (2, "b")], "x int, g string"))
+    got = O.positions(df, "x", ["g"]).toPandas().sort_values(["g", "position"])
+    assert got[got.g == "b"][["x", "position", "n"]].to_numpy().tolist() == [[2, 1, 1]]
+    rest = got[got.g.isna()]
+    assert rest.position.tolist() == list(range(1, n + 2))
+    assert rest.x.tolist() == [0] + [1] * n and set(rest.n) == {n + 1}
+
+
 @pytest.mark.parametrize("method", ["counts", "ranks"])
 def test_exact_quantiles_interpolate(spark, sample, method):
     df = spark.createDataFrame(sample)

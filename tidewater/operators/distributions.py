@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.distributions import norm_ppf_col
-from tidewater.operators.ordering import attach_row, exact_quantiles, positions, value_counts
+from tidewater.operators.ordering import attach_groups, attach_row, exact_quantiles, positions, value_counts
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -143,14 +143,15 @@ def qq_normal(df: DataFrame, value: str, by: Sequence[str] = (), ordered: str =
     m = (F.when(F.col("position") == F.col("n"), mn)
          .when(F.col("position") == 1, 1.0 - mn)
          .otherwise((i - 0.3175) / (n + 0.365)))
+    # The plotting position is a column of its own first, because the quantile formula names it often.
     pts = pos.select(*by, F.col("position").cast("long").alias("position"),
-                     F.col(value).cast("double").alias(ordered),
-                     norm_ppf_col(m).alias("theoretical"))
+                     F.col(value).cast("double").alias(ordered), m.alias("__m"))
+    pts = pts.withColumn("theoretical", norm_ppf_col("__m")).drop("__m")
     line = pts.groupBy(*by).agg(
         F.regr_slope(ordered, "theoretical").alias("slope"),
         F.regr_intercept(ordered, "theoretical").alias("intercept"),
     )
-    return pts.join(line, by) if by else attach_row(pts, line)
+    return attach_groups(pts, line, by)
 
 
 def kde_1d(

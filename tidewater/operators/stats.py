@@ -26,7 +26,7 @@ from tidewater.functions.distributions import (
     t_ppf_col,
     t_two_sided_col,
 )
-from tidewater.operators.ordering import attach_row, exact_quantiles, running_totals, value_counts
+from tidewater.operators.ordering import attach_groups, attach_row, exact_quantiles, running_totals, value_counts
 
 Z_95 = 1.959963984540054
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -74,17 +74,41 @@ def normality(df: DataFrame, value: Column | str, by: Sequence[str] = (),
     return normality_many(df, {prefix: F.col(value) if isinstance(value, str) else value}, by)
 
 
-def normality_many(df: DataFrame, values: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+def _central_sums(df: DataFrame, values: dict[str, Column], by: Sequence[str], weight: str) -> DataFrame:
+    """Per group and prefix of ``values``: ``n``, ``mean`` and the sums ``s2`` to ``s4`` of powers of
+    the distance from the mean, for rows that each stand for ``weight`` equal ones."""
+    w = F.col(weight)
+    means = []
+    for prefix, v in values.items():
+        n = F.coalesce(F.sum(F.when(v.isNotNull(), w)), F.lit(0))
+        means += [n.alias(f"{prefix}n"), (F.sum(v * w) / F.when(n > 0, n)).alias(f"{prefix}mean")]
+    centred = attach_groups(df, df.groupBy(*by).agg(*means), by)
+    sums = []
+    for prefix, v in values.items():
+        sums += [F.first(f"{prefix}{name}").alias(f"{prefix}{name}") for name in ("n", "mean")]
+        away = v - F.col(f"{prefix}mean")
+        sums += [F.sum(w * F.pow(away, F.lit(k))).alias(f"{prefix}s{k}") for k in (2, 3, 4)]
+    return centred.groupBy(*by).agg(*sums)
+
+
+def normality_many(df: DataFrame, values: dict[str, Column], by: Sequence[str] = (),
+                   weight: str | None = None) -> DataFrame:
     """Several normality tests per group in one aggregation.
 
     ``values`` maps a column-name prefix to the value tested; the result has
-    ``<prefix>n``, ``<prefix>k2`` and ``<prefix>p`` for each.
+    ``<prefix>n``, ``<prefix>k2`` and ``<prefix>p`` for each. ``weight`` names a column
+    saying how many equal rows each row stands for.
     """
-    aggs = []
+    shape = []
     for prefix, v in values.items():
-        aggs += [F.count(v).alias(f"{prefix}n"), F.skewness(v).alias(f"__g1{prefix}"),
-                 F.kurtosis(v).alias(f"__g2{prefix}")]
-    m = df.groupBy(*by).agg(*aggs)
+        if weight:
+            n, s2, s3, s4 = (F.col(f"{prefix}{name}") for name in ("n", "s2", "s3", "s4"))
+            g1 = F.when(s2 > 0, F.sqrt(n) * s3 / F.pow(s2, F.lit(1.5)))
+            g2 = F.when(s2 > 0, n * s4 / (s2 * s2) - 3)
+        else:
+            n, g1, g2 = F.count(v), F.skewness(v), F.kurtosis(v)
+        shape += [n.alias(f"{prefix}n"), g1.alias(f"__g1{prefix}"), g2.alias(f"__g2{prefix}")]
+    m = _central_sums(df, values, by, weight).select(*by, *shape) if weight else df.groupBy(*by).agg(*shape)
     cols = []
     for prefix in values:
         k2 = F.expr(k2_sql(f"`{prefix}n`", f"`__g1{prefix}`", f"`__g2{prefix}`"))
@@ -92,19 +116,24 @@ def normality_many(df: DataFrame, values: dict[str, Column], by: Sequence[str] =
     return m.select(*by, *cols)
 
 
+def _tested(df: DataFrame, value: str, groups: Sequence[str], weight: str | None) -> DataFrame:
+    """The rows a test reads: groups, the value as ``__x`` and the weight; NULL levels are left out."""
+    kept = df.select(*groups, F.col(value).cast("double").alias("__x"), *([weight] if weight else []))
+    return kept.where(F.col(groups[-1]).isNotNull() & F.col("__x").isNotNull())
+
+
 # ---------------------------------------------------------------- variance
 
 
-def levene(df: DataFrame, value: str, group: str) -> DataFrame:
+def levene(df: DataFrame, value: str, group: str, weight: str | None = None) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test across the levels of ``group``.
 
-    Columns: groups, n, statistic, df1, df2, p_value.
+    Columns: groups, n, statistic, df1, df2, p_value. ``weight`` names a column saying how
+    many equal rows each row stands for.
     """
-    x = df.select(group, F.col(value).cast("double").alias("__x")).where(
-        F.col(group).isNotNull() & F.col("__x").isNotNull())
-    med = exact_quantiles(x, "__x", [0.5], [group], ["__med"], method="counts"
+    vc = value_counts(_tested(df, value, [group], weight), "__x", [group], weight=weight)
+    med = exact_quantiles(vc, "__x", [0.5], [group], ["__med"], weight="t", method="counts"
                           if isinstance(df.schema[value].dataType, _INTEGRAL) else "ranks")
-    vc = value_counts(x, "__x", [group])
     z = vc.join(med, group).select(group, "t", F.abs(F.col("__x") - F.col("__med")).alias("__z"))
     g = z.groupBy(group).agg(
         F.sum("t").alias("__n"), (F.sum(F.col("t") * F.col("__z")) / F.sum("t")).alias("__m"))
@@ -140,7 +169,7 @@ def _pair_frame(spark: SparkSession, group: str, pairs: Sequence[tuple]) -> Data
 
 
 def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tuple],
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per pair (a, b) and ``by`` key: n_a, n_b, a's rank sum in the pooled pair, tie term.
 
     Each row of counts per (key, group, value) is routed to the pairs its group is in;
@@ -148,9 +177,8 @@ def rank_sums_by_pair(df: DataFrame, value: str, group: str, pairs: Sequence[tup
     """
     by = list(by)
     spark = df.sparkSession
-    x = df.select(*by, F.col(group).cast("string").alias(group),
-                  F.col(value).cast("double").alias("__x"))
-    vc = value_counts(x.where(F.col(group).isNotNull()), "__x", by + [group])
+    named = df.withColumn(group, F.col(group).cast("string"))
+    vc = value_counts(_tested(named, value, [*by, group], weight), "__x", [*by, group], weight=weight)
     mapping = F.broadcast(_pair_frame(spark, group, pairs))
     routed = vc.join(mapping, group).groupBy(*by, "__pair", "__x").agg(
         F.sum(F.when(F.col("__role") == "a", F.col("t")).otherwise(0)).alias("__ta"),
@@ -201,21 +229,20 @@ def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def mann_whitney(df: DataFrame, value: str, group: str, pairs: Sequence[tuple],
-                 by: Sequence[str] = ()) -> DataFrame:
+                 by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Mann-Whitney U for each (a, b) pair of group levels, pooled midranks per pair."""
-    return mann_whitney_from_sums(rank_sums_by_pair(df, value, group, pairs, by))
+    return mann_whitney_from_sums(rank_sums_by_pair(df, value, group, pairs, by, weight))
 
 
-def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
+def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
+                   weight: str | None = None) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H across the levels of ``group``, per ``by`` key.
 
     Columns: by, groups, n, h, dof, p_value. Several factors can be tested in one pass
     by stacking them under a ``by`` key.
     """
     by = list(by)
-    x = df.select(*by, group, F.col(value).cast("double").alias("__x")).where(
-        F.col(group).isNotNull() & F.col("__x").isNotNull())
-    vc = value_counts(x, "__x", by + [group])
+    vc = value_counts(_tested(df, value, [*by, group], weight), "__x", [*by, group], weight=weight)
     pooled = vc.groupBy(*by, "__x").agg(F.sum("t").alias("__tt"))
     cum = running_totals(pooled, ["__x"], {"__c": F.col("__tt")}, by=by)
     mid = cum.select(*by, "__x", "__tt", (F.col("__c") - (F.col("__tt") - 1) / 2.0).alias("__mr"))
@@ -239,10 +266,15 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()
 # ---------------------------------------------------------------- moments, t-tests, effects
 
 
-def group_moments(df: DataFrame, value: Column | str, group: str) -> DataFrame:
+def group_moments(df: DataFrame, value: Column | str, group: str, weight: str | None = None) -> DataFrame:
     """Count, mean and sample variance of ``value`` per level of ``group``."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return df.where(F.col(group).isNotNull()).groupBy(group).agg(
+    df = df.where(F.col(group).isNotNull())
+    if weight:
+        return _central_sums(df, {"": v}, [group], weight).select(
+            group, F.col("n").alias("__n"), F.col("mean").alias("__m"),
+            F.when(F.col("n") > 1, F.col("s2") / (F.col("n") - 1)).alias("__v"))
+    return df.groupBy(group).agg(
         F.count(v).alias("__n"), F.avg(v).alias("__m"), F.var_samp(v).alias("__v"))
 
 
@@ -269,16 +301,18 @@ def _hedges(d: Column) -> Column:
     return d * (1 - 3.0 / (4 * n - 9))
 
 
-def effect_sizes(df: DataFrame, value: Column | str, group: str, pairs: Sequence[tuple]) -> DataFrame:
+def effect_sizes(df: DataFrame, value: Column | str, group: str, pairs: Sequence[tuple],
+                 weight: str | None = None) -> DataFrame:
     """Cohen's d and Hedges' g for each (a, b) pair of group levels."""
-    pm = _pair_moments(group_moments(df, value, group), group, pairs)
+    pm = _pair_moments(group_moments(df, value, group, weight), group, pairs)
     d = _cohen_d()
     return pm.select("__pair", "group_a", "group_b", d.alias("cohen_d"), _hedges(d).alias("hedges_g"))
 
 
-def welch_ttest(df: DataFrame, value: Column | str, group: str, a: str, b: str) -> DataFrame:
+def welch_ttest(df: DataFrame, value: Column | str, group: str, a: str, b: str,
+                weight: str | None = None) -> DataFrame:
     """Welch's t-test of a against b with 95% interval of the mean difference and Cohen's d."""
-    pm = _pair_moments(group_moments(df, value, group), group, [(a, b)])
+    pm = _pair_moments(group_moments(df, value, group, weight), group, [(a, b)])
     va = F.col("var_a") / F.col("n_a")
     vb = F.col("var_b") / F.col("n_b")
     ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)

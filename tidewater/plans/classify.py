@@ -45,7 +45,7 @@ def holdout_split(labelled: DataFrame, test_size: float = 0.2, seed: int = 42) -
     """
     keyed = labelled.select("point_id", md5_bucket(seed, "point_id").alias("__h"))
     numbered = running_totals(keyed, ["__h", "point_id"], {}, row_number="__rn")
-    n = labelled.agg(F.count(F.lit(1))).scalar()
+    n = numbered.agg(F.count(F.lit(1))).scalar()
     cut = F.ceil(F.lit(float(test_size)) * n)
     return numbered.select("point_id", F.when(F.col("__rn") <= cut, "test").otherwise("train").alias("role"))
 

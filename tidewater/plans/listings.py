@@ -22,7 +22,7 @@ from tidewater.functions.columns import strict_iso_date
 from tidewater.operators.distributions import histogram
 from tidewater.operators.nearby import nearest_by_spot
 from tidewater.operators.ordering import exact_quantiles, midranks, running_totals, surrogate_keys
-from tidewater.session import output_root
+from tidewater.session import cut_lineage, output_root
 from tidewater.sources import read_table
 
 LOCALITY = ["neighbourhood_group", "neighbourhood"]
@@ -310,8 +310,8 @@ def rolling_reviews_by_price(cleaned: DataFrame, window: int = 100, min_reviews:
     """
     busy = cleaned.where(F.col("number_of_reviews") > min_reviews).select(
         "id", "price", "number_of_reviews")
-    pref = running_totals(busy, ["price", "id"], {"__s": F.col("number_of_reviews")},
-                          row_number="row_no")
+    pref = cut_lineage(running_totals(busy, ["price", "id"], {"__s": F.col("number_of_reviews")},
+                                      row_number="row_no"))
     prev = pref.select((F.col("row_no") + window).alias("row_no"), F.col("__s").alias("__sp"))
     j = pref.join(prev, "row_no", "left")
     roll = F.when(F.col("row_no") >= window,
@@ -337,10 +337,10 @@ def price_zscores(cleaned: DataFrame) -> DataFrame:
 def price_midranks(cleaned: DataFrame) -> DataFrame:
     """Average rank of each listing's price overall and within its district."""
     base = cleaned.select("id", "neighbourhood_group", "price")
-    overall = midranks(base, "price", rank="price_rank").select("price", "price_rank")
-    within = midranks(base, "price", ["neighbourhood_group"], rank="group_rank").select(
-        "neighbourhood_group", "price", "group_rank")
-    return base.join(overall, "price", "left").join(within, ["neighbourhood_group", "price"], "left").select(
+    within = midranks(base, "price", ["neighbourhood_group"], rank="group_rank")
+    overall = midranks(within, "price", rank="price_rank", weight="t").drop("t")
+    return base.join(overall, "price", "left").join(
+        within.drop("t"), ["neighbourhood_group", "price"], "left").select(
         "id", "neighbourhood_group", "price", "price_rank", "group_rank")
 
 

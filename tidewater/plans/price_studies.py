@@ -38,6 +38,11 @@ def _log_price() -> Column:
     return F.when(F.col("price") > 0, F.ln(F.col("price")))
 
 
+def price_counts(rows: DataFrame, *groups: str) -> DataFrame:
+    """Listings per price and level of ``groups``, written once: all that the tests of a study read."""
+    return cut_lineage(rows.groupBy(*groups, "price").agg(F.count(F.lit(1)).alias("listings")))
+
+
 def _row(df: DataFrame, test: str, group_a: Column | str | None, group_b: Column | str | None,
          statistic: Column | None = None, dof: Column | None = None, p: Column | None = None,
          effect: Column | None = None) -> DataFrame:
@@ -125,8 +130,9 @@ def price_normality_screen(cleaned: DataFrame, alpha: float = 0.05) -> DataFrame
 
 def price_levene(cleaned: DataFrame) -> DataFrame:
     """Levene tests of equal price variance across districts and across room types."""
-    parts = [S.levene(cleaned, "price", f).select(F.lit(f).alias("factor"), "*")
-             for f in ("neighbourhood_group", "room_type")]
+    factors = ("neighbourhood_group", "room_type")
+    counts = price_counts(cleaned, *factors)
+    parts = [S.levene(counts, "price", f, "listings").select(F.lit(f).alias("factor"), "*") for f in factors]
     return parts[0].unionByName(parts[1])
 
 
@@ -136,8 +142,9 @@ def _ordered_pairs(values: Sequence[str]) -> list[tuple[str, str]]:
 
 def price_mann_whitney(cleaned: DataFrame) -> DataFrame:
     """Mann-Whitney comparison of price for every ordered pair of room types."""
-    pairs = _ordered_pairs(S.levels(cleaned, "room_type"))
-    mw = S.mann_whitney(cleaned, "price", "room_type", pairs)
+    counts = price_counts(cleaned, "room_type")
+    pairs = _ordered_pairs(S.levels(counts, "room_type"))
+    mw = S.mann_whitney(counts, "price", "room_type", pairs, weight="listings")
     return mw.select("group_a", "group_b", F.col("n_a").cast("long"), F.col("n_b").cast("long"),
                      "u", "p_greater", "p_two_sided", "cles", "rbc")
 
@@ -147,13 +154,11 @@ def price_kruskal(cleaned: DataFrame) -> DataFrame:
 
     Both factors are stacked under a ``factor`` key and tested in one pass.
     """
-    seg = host_size_segments(cleaned).select("id", "host_size")
-    rows = cleaned.select("id", "price", "neighbourhood_group").join(seg, "id")
-    stacked = rows.select("price", F.explode(F.array(
-        F.struct(F.lit("neighbourhood_group").alias("factor"), F.col("neighbourhood_group").alias("level")),
-        F.struct(F.lit("host_size").alias("factor"), F.col("host_size").alias("level")),
-    )).alias("s")).select("s.factor", "s.level", "price")
-    return S.kruskal_wallis(stacked, "price", "level", by=["factor"])
+    factors = {"neighbourhood_group": cleaned, "host_size": host_size_segments(cleaned)}
+    stacked = _union([rows.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), "price")
+                      for factor, rows in factors.items()])
+    counts = price_counts(stacked, "factor", "level")
+    return S.kruskal_wallis(counts, "price", "level", by=["factor"], weight="listings")
 
 
 def _unordered_pairs(values: Sequence[str], focus: str | None = None) -> list[tuple[str, str]]:
@@ -169,12 +174,12 @@ def _unordered_pairs(values: Sequence[str], focus: str | None = None) -> list[tu
 
 
 def pairwise_tests(df: DataFrame, value: str, group: str, alternative: str = "greater",
-                   focus: str | None = None) -> DataFrame:
+                   focus: str | None = None, weight: str | None = None) -> DataFrame:
     """Mann-Whitney per unordered pair of levels with Holm and Bonferroni corrections."""
     pairs = _unordered_pairs(S.levels(df, group), focus)
-    mw = S.mann_whitney(df, value, group, pairs)
+    mw = S.mann_whitney(df, value, group, pairs, weight=weight)
     p = "p_greater" if alternative == "greater" else "p_two_sided"
-    eff = S.effect_sizes(df, value, group, pairs).select("__pair", "hedges_g")
+    eff = S.effect_sizes(df, value, group, pairs, weight).select("__pair", "hedges_g")
     j = mw.join(eff, "__pair").select("group_a", "group_b", "u", F.col(p).alias("p_unc"), "hedges_g")
     adj = S.adjust_pvalues(j, "p_unc")
     return adj.select("group_a", "group_b", "u", "p_unc", "p_holm", "p_bonf", "hedges_g")
@@ -183,14 +188,15 @@ def pairwise_tests(df: DataFrame, value: str, group: str, alternative: str = "gr
 def pairwise_price_tests(cleaned: DataFrame, alternative: str = "greater",
                          focus: str = DEFAULT_FOCUS) -> DataFrame:
     """Corrected Mann-Whitney tests of price for each pair of districts, focus first."""
-    return pairwise_tests(cleaned, "price", "neighbourhood_group", alternative, focus)
+    counts = price_counts(cleaned, "neighbourhood_group")
+    return pairwise_tests(counts, "price", "neighbourhood_group", alternative, focus, "listings")
 
 
 def price_welch_ttest(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
     """Welch t-tests of raw and logged price, dense against sparse neighbourhoods."""
-    seg = density_segments(cleaned, log_cut)
-    raw = S.welch_ttest(seg, F.col("price").cast("double"), "density", "high", "low")
-    log = S.welch_ttest(seg.where(F.col("price") > 0), _log_price(), "density", "high", "low")
+    counts = price_counts(density_segments(cleaned, log_cut), "density")
+    raw, log = (S.welch_ttest(counts, value, "density", "high", "low", "listings")
+                for value in (F.col("price"), _log_price()))
     return raw.select(F.lit("raw").alias("scale"), "*").unionByName(
         log.select(F.lit("log").alias("scale"), "*"))
 
@@ -220,11 +226,11 @@ def price_effect_sizes(cleaned: DataFrame) -> DataFrame:
 def _normality_rows(df: DataFrame, group: str,
                     tests: Sequence[str] = ("normality_raw", "normality_log"),
                     groups: Sequence[str] | None = None) -> list[DataFrame]:
-    """K^2 rows per group (one aggregation for all tests); with ``groups`` given, absent
+    """K^2 rows per group of price counts (one aggregation for all tests); with ``groups`` given, absent
     groups get rows of NULLs."""
     values = {f"t{i}_": (_log_price() if test == "normality_log" else F.col("price").cast("double"))
               for i, test in enumerate(tests)}
-    nt = S.normality_many(df, values, [group])
+    nt = S.normality_many(df, values, [group], "listings")
     if groups is not None:
         names = df.sparkSession.createDataFrame([(g,) for g in groups], f"`{group}` string")
         nt = names.join(nt, group, "left")
@@ -233,27 +239,28 @@ def _normality_rows(df: DataFrame, group: str,
 
 
 def _levene_two(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
-    lv = S.levene(df.where(F.col(group).isin(a, b)), "price", group)
+    lv = S.levene(df.where(F.col(group).isin(a, b)), "price", group, "listings")
     return _row(lv, "levene", a, b, F.col("statistic"),
                 F.when(F.col("p_value").isNotNull(), F.col("df2")), F.col("p_value"))
 
 
 def _mw_row(df: DataFrame, group: str, a: str, b: str, alternative: str, test: str = "mann_whitney"
             ) -> DataFrame:
-    mw = S.mann_whitney(df, "price", group, [(a, b)])
+    mw = S.mann_whitney(df, "price", group, [(a, b)], weight="listings")
     p = F.col("p_greater") if alternative == "greater" else F.col("p_two_sided")
     return _row(mw, test, a, b, F.col("u"), None, p, F.col("rbc"))
 
 
 def study_location(cleaned: DataFrame, focus: str = DEFAULT_FOCUS) -> DataFrame:
     """Is ``focus`` dearer than the other districts? One-sided, omnibus and pairwise tests."""
-    seg = cleaned.withColumn(
+    counts = price_counts(cleaned, "neighbourhood_group")
+    sides = counts.withColumn(
         "__side", F.when(F.col("neighbourhood_group") == focus, F.lit(focus)).otherwise(F.lit("rest")))
-    rows = _normality_rows(seg, "__side", ("normality",))
-    rows.append(_mw_row(seg, "__side", focus, "rest", "greater"))
-    kw = S.kruskal_wallis(cleaned, "price", "neighbourhood_group")
+    rows = _normality_rows(sides, "__side", ("normality",))
+    rows.append(_mw_row(sides, "__side", focus, "rest", "greater"))
+    kw = S.kruskal_wallis(counts, "price", "neighbourhood_group", weight="listings")
     rows.append(_row(kw, "kruskal", None, None, F.col("h"), F.col("dof"), F.col("p_value")))
-    pw = pairwise_tests(cleaned, "price", "neighbourhood_group", "greater", focus)
+    pw = pairwise_tests(counts, "price", "neighbourhood_group", "greater", focus, "listings")
     rows.append(_row(pw, "pairwise_holm", F.col("group_a"), F.col("group_b"), F.col("u"), None,
                      F.col("p_holm"), F.col("hedges_g")))
     rows.append(_row(pw, "pairwise_bonf", F.col("group_a"), F.col("group_b"), F.col("u"), None,
@@ -261,8 +268,8 @@ def study_location(cleaned: DataFrame, focus: str = DEFAULT_FOCUS) -> DataFrame:
     return _union(rows)
 
 
-def _two_group_study(seg: DataFrame, group: str, a: str, b: str, alternative: str) -> list[DataFrame]:
-    two = seg.where(F.col(group).isin(a, b))
+def _two_group_study(counts: DataFrame, group: str, a: str, b: str, alternative: str) -> list[DataFrame]:
+    two = counts.where(F.col(group).isin(a, b))
     rows = _normality_rows(two, group, groups=[a, b])
     rows.append(_levene_two(two, group, a, b))
     rows.append(_mw_row(two, group, a, b, alternative))
@@ -271,23 +278,22 @@ def _two_group_study(seg: DataFrame, group: str, a: str, b: str, alternative: st
 
 def study_room_type(cleaned: DataFrame, a: str = "Entire home/apt", b: str = "Shared room") -> DataFrame:
     """Are entire homes dearer than shared rooms? Private rooms are left out."""
-    return _union(_two_group_study(cleaned, "room_type", a, b, "greater"))
+    return _union(_two_group_study(price_counts(cleaned, "room_type"), "room_type", a, b, "greater"))
 
 
 def study_popularity(cleaned: DataFrame, cut: int = 100) -> DataFrame:
     """Do listings with more than ``cut`` reviews differ in price from the rest?"""
     seg = cleaned.withColumn(
         "__pop", F.when(F.col("number_of_reviews") > cut, F.lit("popular")).otherwise(F.lit("other")))
-    return _union(_two_group_study(seg, "__pop", "popular", "other", "two-sided"))
+    return _union(_two_group_study(price_counts(seg, "__pop"), "__pop", "popular", "other", "two-sided"))
 
 
 def study_density(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
     """Do listings in dense neighbourhoods cost more? Rank and Welch tests."""
-    seg = density_segments(cleaned, log_cut)
-    rows = _two_group_study(seg, "density", "high", "low", "two-sided")
-    for scale, frame, value in (("welch_raw", seg, F.col("price").cast("double")),
-                                ("welch_log", seg.where(F.col("price") > 0), _log_price())):
-        w = S.welch_ttest(frame, value, "density", "high", "low")
+    counts = price_counts(density_segments(cleaned, log_cut), "density")
+    rows = _two_group_study(counts, "density", "high", "low", "two-sided")
+    for scale, value in (("welch_raw", F.col("price")), ("welch_log", _log_price())):
+        w = S.welch_ttest(counts, value, "density", "high", "low", "listings")
         rows.append(_row(w, scale, "high", "low", F.col("t"), F.col("dof"), F.col("p_value"),
                          F.col("cohen_d")))
     return _union(rows)
@@ -295,11 +301,11 @@ def study_density(cleaned: DataFrame, log_cut: float = 7.0) -> DataFrame:
 
 def study_host_scale(cleaned: DataFrame) -> DataFrame:
     """Does price differ across host sizes? Normality, Kruskal-Wallis, Bonferroni pairs."""
-    seg = host_size_segments(cleaned)
-    rows = _normality_rows(seg, "host_size")
-    kw = S.kruskal_wallis(seg, "price", "host_size")
+    counts = price_counts(host_size_segments(cleaned), "host_size")
+    rows = _normality_rows(counts, "host_size")
+    kw = S.kruskal_wallis(counts, "price", "host_size", weight="listings")
     rows.append(_row(kw, "kruskal", None, None, F.col("h"), F.col("dof"), F.col("p_value")))
-    pw = pairwise_tests(seg, "price", "host_size", "two-sided")
+    pw = pairwise_tests(counts, "price", "host_size", "two-sided", weight="listings")
     rows.append(_row(pw, "pairwise", F.col("group_a"), F.col("group_b"), F.col("u"), None,
                      F.col("p_bonf"), F.col("hedges_g")))
     return _union(rows)
@@ -356,19 +362,19 @@ price_density_curve_job = _job(price_density_curve)
 price_violin_stats_job = _job(price_violin_stats, reuse=True)
 location_density_map_job = _job(location_density_map)
 approx_price_quantiles_job = _job(approx_price_quantiles)
-price_normality_screen_job = _job(price_normality_screen, reuse=True)
-price_levene_job = _job(price_levene, reuse=True)
-price_mann_whitney_job = _job(price_mann_whitney, reuse=True)
-price_kruskal_job = _job(price_kruskal, reuse=True)
-pairwise_price_tests_job = _job(pairwise_price_tests, reuse=True)
-price_welch_ttest_job = _job(price_welch_ttest, reuse=True)
-welch_report_job = _job(welch_report, reuse=True)
+price_normality_screen_job = _job(price_normality_screen)
+price_levene_job = _job(price_levene)
+price_mann_whitney_job = _job(price_mann_whitney)
+price_kruskal_job = _job(price_kruskal)
+pairwise_price_tests_job = _job(pairwise_price_tests)
+price_welch_ttest_job = _job(price_welch_ttest)
+welch_report_job = _job(welch_report)
 price_effect_sizes_job = _job(price_effect_sizes)
-study_location_job = _job(study_location, reuse=True)
-study_room_type_job = _job(study_room_type, reuse=True)
-study_popularity_job = _job(study_popularity, reuse=True)
-study_density_job = _job(study_density, reuse=True)
-study_host_scale_job = _job(study_host_scale, reuse=True)
+study_location_job = _job(study_location)
+study_room_type_job = _job(study_room_type)
+study_popularity_job = _job(study_popularity)
+study_density_job = _job(study_density)
+study_host_scale_job = _job(study_host_scale)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
