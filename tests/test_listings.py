@@ -68,3 +68,16 @@ def test_slice_filters_reach_the_scan(spark, small_dir, capsys):
     part.explain("formatted")
     assert "EqualTo(room_type,Private room)" in capsys.readouterr().out
     assert part.count() == L.clean_listings(raw).where("room_type = 'Private room'").count()
+
+
+def test_encoded_correlation_matches_pandas(spark, small_dir):
+    cleaned = L.clean_listings(read_table(spark, small_dir, "listings"))
+    pdf = cleaned.toPandas()
+    frame = pdf[L.CORRELATION_COLUMNS].astype(float)
+    for level in sorted(pdf.room_type.dropna().unique())[1:]:
+        frame[f"room_type_{level}"] = (pdf.room_type == level).astype(float)
+    expected = frame.corr()
+    got = L.encoded_correlation(cleaned).toPandas()
+    assert len(got) == len(frame.columns) ** 2
+    for row in got.itertuples():
+        assert row.r == pytest.approx(expected.loc[row.col_a, row.col_b], abs=1e-9)

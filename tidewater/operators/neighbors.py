@@ -3,15 +3,18 @@
 Exact k-nearest-neighbour join without comparing every query with every training point:
 
 1. Pivots: a deterministic sample of training points (the ones with the smallest id
-   hash). Every training point joins the cell of its nearest pivot; per cell we keep
-   its size and radius (largest distance to its pivot). Only these per-cell numbers and
-   the pivots themselves reach the driver, and their count is bounded.
+   hash), as many as the square root of their number, so that cells and pivots grow alike.
+   Every training point joins the cell of its nearest pivot; per cell we keep its size and
+   radius (largest distance to its pivot). Only these per-cell numbers and the pivots
+   themselves reach the driver: for a billion points, 32,000 rows.
 2. First pass: each query visits the cells of its nearest pivots until they hold at
    least k training points. The k-th distance found is an upper bound theta on the
    query's true k-th distance.
-3. Second pass: by the triangle inequality a cell can only hold a point within theta
-   when dist(query, pivot) - radius <= theta. The query visits exactly those cells it
-   has not visited yet. Merging both passes and keeping the k smallest distances per
+3. Second pass: two bounds tell how near a cell's points can be. By the triangle
+   inequality none is nearer than dist(query, pivot) - radius. And all of them lie on their
+   pivot's side of the plane halfway to any other pivot, so none is nearer than that plane;
+   the planes of the query's nearest pivots are tried. The query visits exactly the cells
+   that may hold a point within theta and that it has not visited yet. Merging both passes and keeping the k smallest distances per
    query (ties by training id) gives the exact answer.
 
 Within a cell the work is a NumPy distance block: cells are split into blocks of at most
@@ -35,6 +38,7 @@ from pyspark.sql import functions as F
 from tidewater.session import cut_lineage
 
 EPS_WEIGHT = 1e-5
+PLANES = 8
 NEIGHBOR_SCHEMA = "query_id long, rank int, neighbor_id long, distance double, label string"
 _CAND_SCHEMA = "query_id long, neighbor_id long, distance double, label string"
 
@@ -46,8 +50,11 @@ def valid_points(points: DataFrame, dims: int = 20, features: str = "features")
 
 
 def _pairwise(q: np.ndarray, t: np.ndarray) -> np.ndarray:
-    diff = q[:, None, :] - t[None, :, :]
-    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    """Distances between the rows of q and t, added up one dimension at a time to save memory."""
+    squares = np.zeros((len(q), len(t)))
+    for a, b in zip(q.T, t.T):
+        squares += np.square(a[:, None] - b)
+    return np.sqrt(squares)
 
 
 def _stack(col: pd.Series) -> np.ndarray:
@@ -64,16 +71,26 @@ def _slices(batches: Iterator[pd.DataFrame], rows: int = 64) -> Iterator[pd.Data
 class _Index:
     """Pivots and per-cell statistics of a training set (all bounded in size)."""
 
-    def __init__(self, pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, block: int):
+    def __init__(self, pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray):
         self.pivots = pivots
         self.counts = counts
         self.radii = radii
-        self.tblocks = np.maximum(1, np.ceil(counts / block)).astype(int)
 
     def order(self, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         d = _pairwise(q, self.pivots)
         return d, np.argsort(d, axis=1, kind="stable")
 
+    def nearest_possible(self, d: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Per query row and cell, a distance that no point of the cell can undercut."""
+        bound = d - self.radii
+        for near in order[:, :PLANES].T:
+            apart = _pairwise(self.pivots[near], self.pivots)
+            own = np.take_along_axis(d, near[:, None], axis=1)
+            # Less a margin for rounding, which grows as the two pivots get close.
+            gap = (np.square(d) - np.square(own)) / 2 - 1e-12 * np.square(d)
+            np.maximum(bound, np.divide(gap, apart, out=np.full_like(gap, -np.inf), where=apart > 0), out=bound)
+        return bound
+
     def home_mask(self, order: np.ndarray, k: int) -> np.ndarray:
         """Per query row, the cells visited first: nearest non-empty cells until >= k points."""
         sorted_counts = self.counts[order]
@@ -84,11 +101,11 @@ class _Index:
         return mask
 
 
-def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index, DataFrame]:
+def _build_index(train: DataFrame) -> tuple[_Index, DataFrame]:
     n_train = train.count()
     if n_train == 0:
         raise ValueError("the training set is empty")
-    p = int(min(max_pivots, max(1, round(math.sqrt(n_train)))))
+    p = max(1, round(math.sqrt(n_train)))
     rows = train.select("point_id", "features").orderBy(F.xxhash64("point_id"), "point_id").limit(p).collect()
     pivots = np.asarray([r["features"] for r in rows], dtype="float64")
 
@@ -109,7 +126,7 @@ def _build_index(train: DataFrame, block: int, max_pivots: int) -> tuple[_Index,
     for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pivot_distance").alias("r")).collect():
         counts[r["cell"]] = r["n"]
         radii[r["cell"]] = r["r"]
-    return _Index(pivots, counts, radii, block), cells
+    return _Index(pivots, counts, radii), cells
 
 
 def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
@@ -124,7 +141,7 @@ def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
             else:
                 theta = pdf["theta"].to_numpy(dtype="float64")
                 slack = theta * (1 + 1e-9) + 1e-12
-                chosen = (d - index.radii[None, :] <= slack[:, None]) & (index.counts[None, :] > 0) & ~home
+                chosen = (index.nearest_possible(d, order) <= slack[:, None]) & (index.counts[None, :] > 0) & ~home
             rows, cells = np.nonzero(chosen)
             if rows.size:
                 yield pd.DataFrame({
@@ -137,23 +154,21 @@ def _route(queries: DataFrame, index: _Index, k: int, mode: str) -> DataFrame:
     return queries.mapInPandas(route, "query_id long, features array<double>, fold int, cell int")
 
 
-def _block_topk(cells: DataFrame, routed: DataFrame, index: _Index, k: int, block: int) -> DataFrame:
+def _block_counts(rows: DataFrame, name: str, block: int) -> DataFrame:
+    """Per cell of ``rows``, the number of blocks of at most about ``block`` rows (one row per pivot at most)."""
+    return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+
+def _block_topk(cells: DataFrame, routed: DataFrame, k: int, block: int) -> DataFrame:
     """k nearest training points per (query, visited cell), computed in bounded blocks."""
     routed = cut_lineage(routed)
-    qcount = np.zeros(len(index.pivots))
-    for r in routed.groupBy("cell").count().collect():
-        qcount[r["cell"]] = r["count"]
-    qblocks = np.maximum(1, np.ceil(qcount / block)).astype(int)
-    tb_lit = F.array(*[F.lit(int(v)) for v in index.tblocks])
-    qb_lit = F.array(*[F.lit(int(v)) for v in qblocks])
-    n_tb = F.element_at(tb_lit, F.col("cell") + 1)
-    n_qb = F.element_at(qb_lit, F.col("cell") + 1)
-    train_side = cells.select(
-        "cell", F.pmod(F.xxhash64("point_id"), n_tb).cast("int").alias("tb"),
-        F.explode(F.sequence(F.lit(0), n_qb - 1)).alias("qb"), "point_id", "features", "label", "fold")
-    query_side = routed.select(
-        "cell", F.explode(F.sequence(F.lit(0), n_tb - 1)).alias("tb"),
-        F.pmod(F.xxhash64("query_id"), n_qb).cast("int").alias("qb"), "query_id", "features", "fold")
+    blocks = F.broadcast(_block_counts(cells, "n_tb", block).join(_block_counts(routed, "n_qb", block), "cell"))
+    train_side = cells.join(blocks, "cell").select(
+        "cell", F.pmod(F.xxhash64("point_id"), "n_tb").cast("int").alias("tb"),
+        F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1)).alias("qb"), "point_id", "features", "label", "fold")
+    query_side = routed.join(blocks, "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("n_tb") - 1)).alias("tb"),
+        F.pmod(F.xxhash64("query_id"), "n_qb").cast("int").alias("qb"), "query_id", "features", "fold")
 
     def topk(tdf: pd.DataFrame, qdf: pd.DataFrame) -> pd.DataFrame:
         if tdf.empty or qdf.empty:
@@ -196,7 +211,7 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 
 
 def knn_join(train: DataFrame, queries: DataFrame, k: int, exact: bool = True, block: int = 2048,
-             max_pivots: int = 4096, bound_scale: float = 0.75, apart: str | None = None) -> DataFrame:
+             bound_scale: float = 0.75, apart: str | None = None) -> DataFrame:
     """The k training points nearest to each query, rank 1 nearest (ties by training id).
 
     ``train``: point_id, features, label. ``queries``: point_id, features.
@@ -208,12 +223,12 @@ def knn_join(train: DataFrame, queries: DataFrame, k: int, exact: bool = True, b
     Raises ``ValueError`` when the training set is empty.
     """
     folds = (F.col(apart), F.col(apart)) if apart else (F.lit(0), F.lit(1))
-    index, cells = _build_index(train.withColumn("fold", folds[0].cast("int")), block, max_pivots)
+    index, cells = _build_index(train.withColumn("fold", folds[0].cast("int")))
     q = queries.select(F.col("point_id").alias("query_id"), "features", folds[1].cast("int").alias("fold"))
     # Some of the points in a query's first cells may be ones to skip.
     home_k = 2 * k if apart else k
     home = _route(q, index, home_k, "home")
-    first = cut_lineage(_block_topk(cells, home, index, k, block))
+    first = cut_lineage(_block_topk(cells, home, k, block))
     top_first = _rank(first, k)
     scale = 1.0 if exact else float(bound_scale)
     theta = top_first.groupBy("query_id").agg(
@@ -221,7 +236,7 @@ def knn_join(train: DataFrame, queries: DataFrame, k: int, exact: bool = True, b
     theta = theta.select("query_id", F.when(F.col("__found") >= k, F.col("theta") * scale)
                          .otherwise(F.lit(float("inf"))).alias("theta"))
     bounded = q.join(theta, "query_id")
-    second = _block_topk(cells, _route(bounded, index, home_k, "bound"), index, k, block)
+    second = _block_topk(cells, _route(bounded, index, home_k, "bound"), k, block)
     return _rank(first.unionByName(second), k)
 
 

@@ -353,7 +353,8 @@ def adjust_pvalues(df: DataFrame, p: str) -> DataFrame:
 # ---------------------------------------------------------------- contingency and proportions
 
 
-def chi_square(df: DataFrame, row: str, col: str, by: Sequence[str] = ()) -> DataFrame:
+def chi_square(df: DataFrame, row: str, col: str, by: Sequence[str] = (),
+               weight: str | None = None) -> DataFrame:
     """Chi-square test of independence over the full grid of levels, empty cells included.
 
     Yates' continuity correction applies at one degree of freedom. NULL values of
@@ -363,7 +364,8 @@ def chi_square(df: DataFrame, row: str, col: str, by: Sequence[str] = ()) -> Dat
     x = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     if not by:
         x = x.withColumn("__all", F.lit(0))
-    cells = x.groupBy(*keys, row, col).agg(F.count(F.lit(1)).alias("__o"))
+    seen = F.sum(weight) if weight else F.count(F.lit(1))
+    cells = x.groupBy(*keys, row, col).agg(seen.alias("__o"))
     rows_t = cells.groupBy(*keys, row).agg(F.sum("__o").alias("__r"))
     cols_t = cells.groupBy(*keys, col).agg(F.sum("__o").alias("__c"))
     tot = cells.groupBy(*keys).agg(
@@ -383,20 +385,22 @@ def chi_square(df: DataFrame, row: str, col: str, by: Sequence[str] = ()) -> Dat
 
 
 def proportions_ztest(df: DataFrame, outcome: str, group: str, a: str, b: str,
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Pooled two-proportion z-test of a minus b, two-sided. Columns: by, z_stat, p_value."""
     by = list(by)
-    y = F.col(outcome).cast("int")
+    w = F.col(weight) if weight else F.lit(1)
+    y = F.col(outcome).cast("int") * w
     agg = df.where(F.col(group).isin(a, b)).groupBy(*by).agg(
         F.sum(F.when(F.col(group) == a, y)).alias("__xa"),
-        F.count(F.when(F.col(group) == a, F.lit(1))).alias("__na"),
+        F.coalesce(F.sum(F.when(F.col(group) == a, w)), F.lit(0)).alias("__na"),
         F.sum(F.when(F.col(group) == b, y)).alias("__xb"),
-        F.count(F.when(F.col(group) == b, F.lit(1))).alias("__nb"),
+        F.coalesce(F.sum(F.when(F.col(group) == b, w)), F.lit(0)).alias("__nb"),
     )
-    pa = F.col("__xa") / F.col("__na")
-    pb = F.col("__xb") / F.col("__nb")
-    pp = (F.col("__xa") + F.col("__xb")) / (F.col("__na") + F.col("__nb"))
-    se = F.sqrt(pp * (1 - pp) * (1.0 / F.col("__na") + 1.0 / F.col("__nb")))
+    na, nb = (F.when(F.col(name) > 0, F.col(name)) for name in ("__na", "__nb"))
+    pa = F.col("__xa") / na
+    pb = F.col("__xb") / nb
+    pp = (F.col("__xa") + F.col("__xb")) / (na + nb)
+    se = F.sqrt(pp * (1 - pp) * (1.0 / na + 1.0 / nb))
     z = F.when((F.col("__na") > 0) & (F.col("__nb") > 0) & (se > 0), (pa - pb) / se)
     out = agg.select(*by, z.alias("z_stat"))
     return out.withColumn("p_value", _at_most_one(2.0 * norm_sf_col(F.abs(F.col("z_stat")))))

@@ -19,7 +19,7 @@ from tidewater.functions.columns import hash_split
 from tidewater.operators import stats as S
 from tidewater.operators.distributions import grouped_histogram, qq_normal
 from tidewater.operators.logit import fit_logits
-from tidewater.operators.ordering import exact_median, exact_quantiles, running_totals, value_counts
+from tidewater.operators.ordering import exact_median, exact_quantiles, midranks
 from tidewater.plans.listings import describe_columns, write_table
 from tidewater.session import cut_lineage, output_root
 from tidewater.sources import SCHEMAS, read_table
@@ -183,45 +183,54 @@ def covariate_histograms(cohort: DataFrame, bins: int = 30) -> DataFrame:
 def aa_tests(cohort: DataFrame, seeds: Sequence[int] | int, control: str = "Control") -> DataFrame:
     """A/A tests of the control arm for every seed at once: (round, metric, statistic, p).
 
-    A client's half depends only on (seed, client_id). The pooled midranks of each
-    covariate do not depend on the split, so they are computed once; each round then
-    needs only the rank sum of its first half, gathered in one aggregation keyed by
-    (round, covariate).
+    A client's half depends only on (seed, client_id), and the pooled midranks of a
+    covariate do not depend on the split. So each client becomes one row with its ranks,
+    which is repeated once per round and summed by round, half and gender; all tests read
+    that small table.
     """
     if isinstance(seeds, int):
         seeds = list(range(1, seeds + 1))
-    seeds = list(seeds)
     ctrl = cohort.where(F.col("variation") == control)
-    lo, hi = min(seeds), max(seeds)
-    seed_filter = F.col("round").isin(*seeds) if len(seeds) != hi - lo + 1 else F.lit(True)
-
-    def with_rounds(df: DataFrame) -> DataFrame:
-        out = df.withColumn("round", F.explode(F.sequence(F.lit(lo), F.lit(hi)))).where(seed_filter)
-        return out.withColumn("half", hash_split(F.col("round"), F.col("client_id"), ["AA_1", "AA_2"]))
-
-    # Numeric covariates: midranks once per (covariate, value), then rank sums per round.
-    long = _long_covariates(ctrl, BALANCE_COVARIATES, ["client_id"]).where(F.col("value").isNotNull())
-    vc = value_counts(long, "value", ["covariate"])
-    cum = running_totals(vc, ["value"], {"__c": F.col("t")}, by=["covariate"])
-    mid = cum.select("covariate", "value", "t", (F.col("__c") - (F.col("t") - 1) / 2.0).alias("__mr"))
+    long = _long_covariates(ctrl, BALANCE_COVARIATES, ["client_id", "gendr", "converted"])
+    mid = midranks(long, "value", ["covariate"])
     tt = F.col("t").cast("double")
     pool = mid.groupBy("covariate").agg(F.sum("t").alias("__n"), F.sum(tt * tt * tt - tt).alias("tie_term"))
-    ranked = long.join(mid.select("covariate", "value", "__mr"), ["covariate", "value"])
-    per_round = with_rounds(ranked).groupBy("round", "covariate").agg(
-        F.sum(F.when(F.col("half") == "AA_1", 1).otherwise(0)).alias("n_a"),
-        F.sum(F.when(F.col("half") == "AA_1", F.col("__mr")).otherwise(0.0)).alias("rank_sum_a"))
-    sums = per_round.join(pool, "covariate").select(
-        "round", "covariate", "n_a", (F.col("__n") - F.col("n_a")).alias("n_b"), "rank_sum_a",
-        "tie_term")
-    mw = S.mann_whitney_from_sums(sums).select(
-        "round", F.col("covariate").alias("metric"), F.col("u").alias("statistic"),
-        F.col("p_two_sided").alias("p_value"))
-    split = with_rounds(ctrl.select("client_id", "gendr", "converted"))
-    chi = S.chi_square(split, "half", "gendr", by=["round"]).select(
+
+    def of(covariate: str, value: Column | str) -> Column:
+        return F.when(F.col("covariate") == covariate, F.col(value) if isinstance(value, str) else value)
+
+    first = BALANCE_COVARIATES[0]
+    clients = long.join(mid, ["covariate", "value"], "left").groupBy("client_id", "gendr").agg(
+        F.count(of(first, F.lit(1))).alias("clients"),
+        F.sum(of(first, F.col("converted").cast("int"))).alias("conversions"),
+        *[F.count(of(c, "midrank")).alias(f"n_{c}") for c in BALANCE_COVARIATES],
+        *[F.sum(of(c, "midrank")).alias(f"ranks_{c}") for c in BALANCE_COVARIATES])
+    sums = [name for name in clients.columns if name not in ("client_id", "gendr")]
+    rounds = clients.withColumn("round", F.explode(F.array(*[F.lit(seed) for seed in seeds]))).withColumn(
+        "half", hash_split(F.col("round"), F.col("client_id"), ["AA_1", "AA_2"]))
+    cells = cut_lineage(rounds.groupBy("round", "half", "gendr").agg(*[F.sum(c).alias(c) for c in sums]))
+
+    chi = S.chi_square(cells, "half", "gendr", by=["round"], weight="clients").select(
         "round", F.lit("gendr").alias("metric"), "statistic", "p_value")
-    z = S.proportions_ztest(split, "converted", "half", "AA_1", "AA_2", by=["round"]).select(
+    outcomes = cells.select("round", "half", F.explode(F.array(
+        F.struct(F.lit(1).alias("converted"), F.col("conversions").alias("clients")),
+        F.struct(F.lit(0).alias("converted"), (F.col("clients") - F.col("conversions")).alias("clients")),
+    )).alias("s")).select("round", "half", "s.*")
+    z = S.proportions_ztest(outcomes, "converted", "half", "AA_1", "AA_2", by=["round"], weight="clients").select(
         "round", F.lit("converted").alias("metric"), F.col("z_stat").alias("statistic"), "p_value")
-    return chi.unionByName(mw).unionByName(z)
+
+    ranks = cells.select("round", "half", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("covariate"), F.col(f"n_{c}").alias("n"), F.col(f"ranks_{c}").alias("ranks"))
+        for c in BALANCE_COVARIATES])).alias("s")).select("round", "half", "s.*")
+    in_first = F.col("half") == "AA_1"
+    first_half = ranks.groupBy("round", "covariate").agg(
+        F.sum(F.when(in_first, F.col("n")).otherwise(0)).alias("n_a"),
+        F.sum(F.when(in_first, F.col("ranks")).otherwise(0.0)).alias("rank_sum_a"))
+    mw = S.mann_whitney_from_sums(first_half.join(pool, "covariate").select(
+        "round", "covariate", "n_a", (F.col("__n") - F.col("n_a")).alias("n_b"), "rank_sum_a", "tie_term"))
+    return chi.unionByName(z).unionByName(mw.select(
+        "round", F.col("covariate").alias("metric"), F.col("u").alias("statistic"),
+        F.col("p_two_sided").alias("p_value")))
 
 
 def aa_test(cohort: DataFrame, seed: int = 1) -> DataFrame:
