@@ -9,12 +9,13 @@ searched with it. A pattern without any mandatory trigram, such as a run of hexa
 digits, is searched in all texts.
 
 Everything runs as DataFrame expressions. Spans count code points, with the end excluded. Null
-texts count as empty and have no spans.
+texts count as empty and have no spans. Repeated rows are searched and returned one by one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -62,6 +63,8 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 TRIGRAM_CASES = 64
 """Alternatives that a derived query may have; what would add more is left out of the query."""
+BLOCK = 1000
+"""Characters of a text that are kept together while it is masked."""
 NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)"
 
 
@@ -124,28 +127,43 @@ def candidates(text: Column, rules: tuple[Rule, ...]) -> tuple[Column, dict[str,
     return reduce(lambda a, b: a.bitwiseOR(b), postings, F.lit(0)).cast("long"), wanted
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array of at least one combined with all before it.
+
+    Every pass combines elements twice as far apart as the last one, so that an array of n takes
+    n log n steps; appending to a growing result would copy it n times.
+    """
+
+    def further(found: Column, distance: Column) -> Column:
+        before = F.concat(
+            F.transform(F.slice(found, 1, distance), lambda _: F.lit(None).cast("int")),
+            F.slice(found, 1, F.size(found) - distance),
+        )
+        return F.zip_with(found, before, lambda x, y: F.when(y.isNull(), x).otherwise(combine(x, y)))
+
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))).cast("int"))
+    return F.aggregate(powers, values, lambda found, k: further(found, F.pow(F.lit(2), k).cast("int")))
+
+
 def _rule_spans(text: str, rule: Rule, rank: int) -> Column:
     """Spans of one rule: leftmost matches without overlap, from the lengths of what lies between."""
     lengths = lambda parts: F.transform(parts, F.length)
     matches = lambda group: lengths(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)))
-    pairs = F.zip_with(matches(0), matches(rule.group), lambda a, b: F.struct(a.alias("size"), b.alias("told")))
-    steps = F.zip_with(
-        lengths(F.split(text, rule.pattern)), pairs, lambda gap, m: F.struct(gap.alias("gap"), m.alias("match"))
+    between = lengths(F.split(text, rule.pattern))
+    steps = F.zip_with(between, matches(0), lambda gap, size: gap + F.coalesce(size, F.lit(0)))
+    ends = _running(steps, lambda x, y: x + y)
+    sizes = F.zip_with(matches(0), matches(rule.group), lambda size, told: F.struct(size.alias("size"), told.alias("told")))
+    found = F.zip_with(ends, sizes, lambda end, match: F.struct(end.alias("end"), match.alias("match")))
+    return F.transform(
+        F.filter(found, lambda x: x["match"]["told"] >= rule.least),
+        lambda x: F.struct(
+            (x["end"] - x["match"]["size"]).alias("start"),
+            F.lit(rank).alias("rank"),
+            x["end"].alias("end"),
+            F.lit(rule.kind).alias("kind"),
+        ),
     )
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["match"]["size"], F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")
-        )
-        counts = x["match"]["told"] >= rule.least
-        found = F.when(counts, F.array_append(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("found"))
-    return F.aggregate(steps, nothing, step, lambda state: state["found"])
-
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Rows ``document`` (the input row) and ``spans``, sorted by start and then by rule.
@@ -169,18 +187,26 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans count as one."""
     found = find_secrets(docs).withColumn("text", F.col("document.text"))
-    masked = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda s, x: F.when(
-            x["start"] >= s["at"],
-            F.struct(
-                x["end"].alias("at"),
-                F.concat(s["text"], F.col("text").substr(s["at"] + 1, x["start"] - s["at"]), F.lit(mask)).alias("text"),
-            ),
-        ).otherwise(F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["text"].alias("text"))),
-        lambda s: F.concat(s["text"], F.col("text").substr(s["at"] + 1, F.length("text"))),
+    reached = _running(F.transform("spans", lambda x: x["end"]), F.greatest)
+    before = F.concat(F.array(F.lit(0)), reached)
+    gaps = F.filter(
+        F.zip_with("spans", before, lambda x, at: F.struct(at.alias("at"), x["start"].alias("start"))),
+        lambda x: x["start"] >= x["at"],
+    )
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        there = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.array_join(there, "").substr(start - first * BLOCK + 1, end - start)
+
+    # What stands before each span that starts behind all earlier ones, and a mask; then the rest.
+    # Characters are looked up by block, as finding one in a long text means reading up to it.
+    blocks = F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    pieces = F.transform(
+        blocks, lambda b: F.array_join(F.transform(gaps, lambda x: F.concat(between(b, x["at"], x["start"]), F.lit(mask))), "")
     )
+    rest = F.col("text").substr(F.element_at(reached, -1) + 1, F.length("text"))
+    masked = F.concat(pieces[0], rest)
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
     return found.select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
