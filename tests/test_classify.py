@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same
@@ -110,3 +111,27 @@ def test_search_skips_the_own_fold(spark):
     for i, near in found.groupby("query_id").neighbor_id:
         d = np.where(fold == fold[i], np.inf, np.sqrt(((x - x[i]) ** 2).sum(1)))
         assert list(near) == list(np.lexsort((np.arange(300), d))[:4])
+
+
+def test_search_in_many_cells_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(N, "GROUP", 3_000)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(8_000, 6)) * rng.choice([0.1, 1, 5], size=(8_000, 1)) + 1e4
+    x[:2_000] = x[0]
+    q = np.concatenate([x[::400], rng.normal(size=(20, 6)) + 1e4])
+    frame = lambda a: spark.createDataFrame(
+        pd.DataFrame({"point_id": np.arange(len(a)), "features": a.tolist(), "label": "A"}))
+    searched = N.knn_join(frame(x), frame(q), 7)
+    found = searched.toPandas().sort_values("rank")
+    assert found.groupby("query_id").size().tolist() == [7] * len(q)
+    for i, near in found.groupby("query_id").neighbor_id:
+        d = np.sqrt(sum((a - b) ** 2 for a, b in zip(x.T, q[i])))
+        assert list(near) == list(np.lexsort((np.arange(len(x)), d))[:7])
+
+
+def test_a_group_of_many_cells_returns_k_rows_per_query():
+    rng = np.random.default_rng(4)
+    table = lambda name, n, fold: pa.table({
+        name: np.arange(n), "features": rng.normal(size=(n, 20)).tolist(), "label": ["A"] * n, "fold": [fold] * n})
+    found = N._nearest(20, 1.0)(table("point_id", 5_000, 0), table("query_id", 300, 1))
+    assert found.num_rows == 300 * 20

@@ -17,7 +17,7 @@ from tidewater.functions.columns import md5_bucket
 from tidewater.operators import neighbors as N
 from tidewater.operators.ordering import running_totals
 from tidewater.plans.listings import write_table
-from tidewater.session import cut_lineage, output_root
+from tidewater.session import output_root
 from tidewater.sources import read_table
 
 DIMENSIONS = 20
@@ -94,9 +94,9 @@ def tune_adaptive_knn(labelled: DataFrame, base_ks: Sequence[int] = (1, 3, 5, 7)
     by = ["base_k", "max_k"]
     settings = F.explode(F.array(*[
         F.struct(F.lit(b).alias("base_k"), F.lit(m).alias("max_k")) for b in base_ks for m in max_ks]))
-    tried = cut_lineage(near.withColumn("s", settings).select("*", "s.*").drop("s").where("rank <= max_k"))
+    tried = near.withColumn("s", settings).select("*", "s.*").drop("s").where("rank <= max_k")
     ks = N.local_density(tried, F.col("base_k"), F.col("max_k"), by)
-    votes = N.weighted_vote(tried, ks, by=by)
+    votes = N.weighted_vote(near, ks, by=by)
     truth = labelled.select(F.col("point_id").alias("query_id"), "label")
     scores = votes.join(truth, "query_id").groupBy(*by).agg(
         F.count(F.lit(1)).alias("points"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
@@ -185,7 +185,7 @@ def compare_classifiers_job(spark: SparkSession, base_dir: str, base_k: int = 3,
     part_train, test = _holdout_predictions(spark, base_dir)
     q = test.select("point_id", "features")
     truth = test.select("point_id", "label", "density_group")
-    nb = cut_lineage(N.knn_join(part_train, q, max(max_k, fixed_k)))
+    nb = N.knn_join(part_train, q, max(max_k, fixed_k))
     nb_adaptive = nb.where(F.col("rank") <= max_k)
     adaptive = N.weighted_vote(nb_adaptive, N.local_density(nb_adaptive, base_k, max_k))
     adaptive = adaptive.select(F.col("query_id").alias("point_id"), "prediction").withColumn(
