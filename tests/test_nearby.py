@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
+from tidewater.operators import nearby
 from tidewater.operators.nearby import EARTH_RADIUS, nearest_by_spot
 from tidewater.plans import listings
 
@@ -40,3 +42,12 @@ def test_crowded_spots_poles_and_date_line(spark):
 def test_a_listing_alone_has_no_comparables(spark):
     df = spark.createDataFrame([(1, "room", 50, 1.0, 2.0)], "id long, room_type string, price long, latitude double, longitude double")
     assert [tuple(r) for r in listings.comparable_prices(df).collect()] == [(1, "room", 50, 0, None, None, None)]
+
+
+def test_a_block_returns_one_row_per_search():
+    """All neighbours of a search travel together, the nearest first."""
+    places = pd.DataFrame({"block": 0, "id": [1, 2, 3], "price": [5.0, 6.0, 7.0], "x": [0.0, 30.0, 10.0], "y": 0.0, "z": 0.0})
+    asked = pd.DataFrame({"block": 0, "blocks": 1, "spot": [1, 2], "x": [0.0, 30.0], "y": 0.0, "z": 0.0})
+    found = nearby._closest(2, ["block"])(asked, places)
+    assert [list(ids) for ids in found["id"]] == [[1, 3], [2, 3]]
+    assert [list(metres) for metres in found["metres"]] == [[0, 10], [0, 20]]

@@ -8,7 +8,7 @@ cells four times as wide. The first width is chosen so that no cell is crowded.
 
 Rows at one spot share a search, and only the k smallest ids of a spot can be among anyone's
 neighbours, so a crowded spot costs no more than a quiet one. Cells with many places are searched in
-blocks, each of which returns its k best.
+blocks, each of which returns its k best; only their results are brought together by another shuffle.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ GROUP = 200_000
 FIRST_WIDTH = 16.0
 GROWTH = 4
 _AXES = ("x", "y", "z")
-_FOUND = "spot long, metres long, id long, price double"
+_FOUND = "spot long, blocks long, metres array<long>, id array<long>, price array<double>"
 
 
 def _widths() -> list[float]:
@@ -74,7 +74,8 @@ def _closest(k: int, keys: list[str]):
         places = places.sort_values("id")
         here, there = asked[list(_AXES)].to_numpy(), places[list(_AXES)].to_numpy()
         blocks = places.groupby(keys, sort=False).indices if len(places) else {}
-        found = [(np.zeros(0, "int64"),) * 3]
+        ids, prices = places["id"].to_numpy(), places["price"].to_numpy()
+        searches, found = [np.zeros(0, "int64")], ([], [], [])
         for key, rows in asked.groupby(keys, sort=False).indices.items() if len(asked) else ():
             near = blocks.get(key, ())
             for at in range(0, len(rows) if len(near) else 0, 256):
@@ -85,12 +86,15 @@ def _closest(k: int, keys: list[str]):
                 rank = np.floor(arc + 0.5).astype("int64") * len(near) + np.arange(len(near))
                 if k < len(near):
                     rank = np.partition(rank, k - 1, axis=1)[:, :k]
-                best = rank.ravel()
-                found.append((np.repeat(some, rank.shape[1]), best // len(near), near[best % len(near)]))
-        search_row, metres, place = map(np.concatenate, zip(*found))
+                rank.sort(axis=1)
+                place = near[rank % len(near)]
+                searches.append(some)
+                for lists, values in zip(found, (rank // len(near), ids[place], prices[place])):
+                    lists.extend(values)
+        row = np.concatenate(searches)
         return pd.DataFrame({
-            "spot": asked["spot"].to_numpy()[search_row], "metres": metres,
-            "id": places["id"].to_numpy()[place], "price": places["price"].to_numpy()[place]})
+            "spot": asked["spot"].to_numpy()[row], "blocks": asked["blocks"].to_numpy()[row],
+            **dict(zip(("metres", "id", "price"), found))})
 
     return search
 
@@ -129,14 +133,17 @@ def nearest_by_spot(rows: DataFrame, by: str, k: int) -> DataFrame:
             "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         keys = [*cell, "block"]
         # Both sides stem from the same places; fresh aliases keep their columns apart.
-        renewed = spread.select(*(F.col(c).alias(c) for c in [*keys, "spot", *_AXES]))
+        renewed = spread.select(*(F.col(c).alias(c) for c in [*keys, "blocks", "spot", *_AXES]))
         group = F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("group")
-        found = renewed.select("*", group).groupBy("group").cogroup(
+        found = cut_lineage(renewed.select("*", group).groupBy("group").cogroup(
             dealt.select(*keys, "id", "price", *_AXES, group).groupBy("group")).applyInPandas(_closest(k, keys), _FOUND)
+            .select("spot", "blocks", F.arrays_zip("metres", "id", "price").alias("near")))
         best = Window.partitionBy("spot").orderBy("metres", "id")
-        lists = cut_lineage(
-            found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+        merged = cut_lineage(
+            found.where("blocks > 1").select("spot", F.inline("near"))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
             .groupBy("spot").agg(F.sort_array(F.collect_list(F.struct("metres", "id", "price"))).alias("near")))
+        lists = found.where("blocks = 1").select("spot", "near").unionByName(merged)
         # Rounding moves a place by half a metre at most; the chord is shorter than the arc.
         reach = 2 * EARTH_RADIUS * np.arcsin(min(width / 2 / (2 * EARTH_RADIUS), 1.0)) - 1
         complete = F.lit(width == widths[-1]) | (
